@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.operators import customers as cust
+from martlake.operators import explore
 from martlake.operators import fact as factmod
 from martlake.operators import views
 from martlake.sources.raw import RawTables, read_exports
@@ -84,3 +85,96 @@ def customers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
     return cust.market_coverage(raw["customers"], raw["state_regions"])
+
+
+# ---------------------------------------------------------------- exploration
+def _features(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return views.customer_features(factmod.order_lines(raw), raw["customers"], raw["state_regions"])
+
+
+def _product_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return views.product_features(factmod.order_lines(raw), raw["products"], raw["category_labels"])
+
+
+def customer_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.customer_kpis(_features(spark, source_dir))
+
+
+def orders_per_customer_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.equal_width_histogram(spark, _features(spark, source_dir), "total_orders", 50)
+
+
+def customer_revenue_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.equal_width_histogram(spark, _features(spark, source_dir), "total_revenue", 50)
+
+
+def customer_region_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.customer_region_distribution(_features(spark, source_dir))
+
+
+def customer_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.customer_tier_distribution(_features(spark, source_dir))
+
+
+def product_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.product_kpis(_product_features(spark, source_dir))
+
+
+def product_price_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.equal_width_histogram(spark, _product_features(spark, source_dir), "avg_price", 50)
+
+
+def product_orders_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.product_orders_vs_revenue(_product_features(spark, source_dir))
+
+
+def top_categories_by_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.top_categories_by_products(_product_features(spark, source_dir))
+
+
+def top_categories_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    catalog = views.product_catalog(raw["products"], raw["category_labels"])
+    return explore.top_categories_by_revenue(factmod.order_lines(raw), catalog)
+
+
+def monthly_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.monthly_order_volume(fact_lines(spark, source_dir))
+
+
+def hourly_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.hourly_order_volume(fact_lines(spark, source_dir))
+
+
+def order_value_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    values = explore.delivered_order_values(fact_lines(spark, source_dir))
+    return explore.equal_width_histogram(spark, values, "order_value", 50)
+
+
+def items_per_order_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    values = explore.delivered_order_values(fact_lines(spark, source_dir))
+    return explore.equal_width_histogram(spark, values, "lines", 20)
+
+
+def delivered_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return explore.delivered_order_items(factmod.order_lines(raw), raw["products"])
+
+
+def order_time_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.order_time_parts(fact_lines(spark, source_dir))
+
+
+def delivery_date_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.delivery_date_keys(fact_lines(spark, source_dir), "2020-01-01", "2025-12-31")
+
+
+def delivery_performance_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.delivery_performance_monthly(fact_lines(spark, source_dir))
+
+
+def region_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return explore.region_monthly_revenue(factmod.order_lines(raw), raw["customers"], raw["state_regions"])

@@ -23,19 +23,22 @@ from martlake.sources.raw import RawTables
 LINE_KEY = ["order_id", "order_item_id"]
 
 
+LINE_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
+
+
 def distinct_lines(order_items: DataFrame) -> DataFrame:
     """One row per (order_id, order_item_id); repeated export rows count once.
 
-    Rows equal in the key are copies, so de-duplicating on the key equals whole-row
-    distinct. Partitioning on ``order_id`` alone keeps the later join with headers free of
-    another shuffle.
+    Rows equal in the key are copies, so a whole-row distinct over the needed columns
+    equals a key de-duplication but runs as a hash aggregate. Partitioning on
+    ``order_id`` alone lets the later join with headers reuse this shuffle.
     """
-    return order_items.repartition("order_id").dropDuplicates(LINE_KEY)
+    return order_items.select(*LINE_COLUMNS).repartition("order_id").distinct()
 
 
 def distinct_orders(order_headers: DataFrame) -> DataFrame:
-    """One row per order_id; repeated header rows are copies."""
-    return order_headers.dropDuplicates(["order_id"])
+    """One row per order_id; repeated header rows are copies (whole-row distinct)."""
+    return order_headers.distinct()
 
 
 def order_lines(
@@ -44,7 +47,7 @@ def order_lines(
 ) -> DataFrame:
     """Fact lines with order attributes and parsed times.
 
-    Columns: order_id, order_item_id, product_id, seller_id, shipping_limit_date, price,
+    Columns: order_id, order_item_id, product_id, seller_id, price,
     freight_value, total_value (price + freight, NULL if either is NULL), customer_id,
     order_status, purchase_time, approved_time, carrier_time, delivered_time,
     estimated_time.
@@ -62,7 +65,6 @@ def order_lines(
         "order_item_id",
         "product_id",
         "seller_id",
-        "shipping_limit_date",
         "price",
         "freight_value",
         (F.col("price") + F.col("freight_value")).alias("total_value"),
