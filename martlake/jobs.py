@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlake import schemas
 from martlake.operators import customers as cust
-from martlake.operators import explore
+from martlake.operators import explore, quality
 from martlake.operators import fact as factmod
 from martlake.operators import views
 from martlake.sources.raw import RawTables, read_exports
@@ -178,3 +179,46 @@ def delivery_performance_monthly(spark: SparkSession, source_dir: str) -> DataFr
 def region_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
     return explore.region_monthly_revenue(factmod.order_lines(raw), raw["customers"], raw["state_regions"])
+
+
+# ---------------------------------------------------------------- quality
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return quality.quality_report(raw, factmod.order_lines(raw))
+
+
+def quality_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return quality.quality_revenue_summary(raw, factmod.order_lines(raw))
+
+
+def quality_ascii_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_ascii_names(load(spark, source_dir))
+
+
+def quality_contact_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_contact_formats(load(spark, source_dir))
+
+
+def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.constraint_violations(load(spark, source_dir))
+
+
+def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.foreign_key_orphans(load(spark, source_dir))
+
+
+def raw_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_extract_profile(load(spark, source_dir), list(schemas.EXPORTS))
+
+
+def installments_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.installments_per_order(load(spark, source_dir)["order_payments"])
+
+
+def review_times_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.review_times(load(spark, source_dir)["order_reviews"])
+
+
+def standardize_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.standardize_names(load(spark, source_dir))
