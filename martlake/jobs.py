@@ -8,12 +8,15 @@ centroids). Jobs that write tables put them under the session's checkpoint folde
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import customers as cust
-from martlake.operators import explore, quality
+from martlake.operators import explore, quality, warehouse
 from martlake.operators import fact as factmod
 from martlake.operators import views
+from martlake.plans import etl, tables
+from martlake.session import scratch_path
 from martlake.sources.raw import RawTables, read_exports
 
 
@@ -222,3 +225,64 @@ def review_times_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.standardize_names(load(spark, source_dir))
+
+
+# ---------------------------------------------------------------- warehouse loads
+def _fresh_warehouse(spark: SparkSession) -> str:
+    return scratch_path(spark, "warehouse")
+
+
+def etl_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every export into a new warehouse and return the stored fact lines."""
+    wh = _fresh_warehouse(spark)
+    summary = etl.run_etl(spark, source_dir, wh)
+    if summary.status != "success":
+        raise RuntimeError(f"load failed: {summary.error}")
+    return etl.stored_fact(spark, wh)
+
+
+def dim_customer_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    rows = warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"])
+    stored = tables.insert_new_members(spark, rows, tables.table_path(wh, "dim_customer"), ["customer_id"],
+                                       "customer_key", tables.new_load_id())
+    return stored.select("customer_key", "customer_id", "customer_unique_id", "customer_city",
+                         "customer_state", "customer_region")
+
+
+def dim_product_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    rows = warehouse.product_dimension_rows(raw["products"], raw["category_labels"])
+    stored = tables.insert_new_members(spark, rows, tables.table_path(wh, "dim_product"), ["product_id"],
+                                       "product_key", tables.new_load_id())
+    return stored.select("product_key", "product_id", "product_category_l1", "product_volume_cm3",
+                         "product_density_g_cm3", "price_range")
+
+
+def dim_seller_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    rows = warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"])
+    stored = tables.insert_new_members(spark, rows, tables.table_path(wh, "dim_seller"), ["seller_id"],
+                                       "seller_key", tables.new_load_id())
+    return stored.select("seller_key", "seller_id", "seller_region", "seller_tier", "seller_rating")
+
+
+def location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return warehouse.location_dimension(raw["customers"], raw["sellers"], raw["state_regions"]).select(
+        "location_key", "zip_code_prefix", "city", "state", "region")
+
+
+def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load orders purchased before 2024; the second load appends only unseen orders."""
+    raw = load(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    rows = warehouse.fact_rows(factmod.order_lines(raw), raw.get("order_payments")).withColumn(
+        "purchase_month", F.coalesce(F.date_format("purchase_time", "yyyy-MM"), F.lit("unknown")))
+    first = rows.where(F.col("purchase_time") < F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    etl.load_fact(spark, first, wh, tables.new_load_id())
+    second = etl.load_fact(spark, rows, wh, tables.new_load_id())
+    return second.select("order_id", "order_item_id", "price", "total_value")
