@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import customers as cust
-from martlake.operators import explore, quality, warehouse
+from martlake.operators import explore, quality, rfm, segments, warehouse
 from martlake.operators import fact as factmod
 from martlake.operators import views
-from martlake.plans import etl, tables
-from martlake.session import scratch_path
+from martlake.plans import etl, segmentation, tables
+from martlake.session import checkpoint_root, scratch_path
 from martlake.sources.raw import RawTables, read_exports
 
 
@@ -286,3 +286,79 @@ def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     etl.load_fact(spark, first, wh, tables.new_load_id())
     second = etl.load_fact(spark, rows, wh, tables.new_load_id())
     return second.select("order_id", "order_item_id", "price", "total_value")
+
+
+# ---------------------------------------------------------------- RFM and segments
+def _measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return rfm.rfm_measures(fact_lines(spark, source_dir)).checkpoint()
+
+
+def _scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.scored_buyers(spark, fact_lines(spark, source_dir))
+
+
+def _segmented(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.segmented_buyers(spark, _scores(spark, source_dir))
+
+
+def frequency_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rfm.frequency_rank(_measures(spark, source_dir)).select("customer_id", "frequency", "frequency_rank")
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rfm.rfm_scores(_measures(spark, source_dir))
+
+
+def rfm_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rfm.rfm_ranges(rfm.rfm_measures(fact_lines(spark, source_dir)))
+
+
+def rfm_scores_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    measures = _measures(spark, source_dir)
+    scored = rfm.rfm_scores(measures, monetary_edges=rfm.approximate_monetary_edges(measures))
+    return scored.select("customer_id", "monetary", "recency_score", "frequency_score", "monetary_score", "rfm_score")
+
+
+def kmeans_elbow(spark: SparkSession, source_dir: str) -> DataFrame:
+    triples = segments.weighted_triples(_scores(spark, source_dir))
+    return segments.elbow(segments.cluster_triples(triples, list(range(2, 11))))
+
+
+def segmentation_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segments every scored buyer and stores them with resolved customer keys."""
+    raw = load(spark, source_dir)
+    segmented = _segmented(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    dim = tables.insert_new_members(
+        spark, warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
+        tables.table_path(wh, "dim_customer"), ["customer_id"], "customer_key", tables.new_load_id())
+    segmentation.store_segments(spark, segmented, dim, tables.table_path(wh, "ml_customer_segments"))
+    return segmented.select("customer_id", *segments.SCORE_COLUMNS, "rfm_score", "segment_name")
+
+
+def cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.cluster_profile(_segmented(spark, source_dir))
+
+
+def segment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_distribution(_segmented(spark, source_dir))
+
+
+def segment_rfm_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_rfm_means(_segmented(spark, source_dir))
+
+
+def segment_writeback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes a new customer-dimension snapshot with segments filled; returns id and segment."""
+    raw = load(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    dim = warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"])
+    path = tables.table_path(wh, "dim_customer_snapshots")
+    tables.overwrite_snapshot(dim.withColumn("customer_segment", F.lit(None).cast("string")), path, "0")
+    previous = spark.read.parquet(f"{path}/snapshot=0")
+    segmented = _segmented(spark, source_dir).select("customer_id", F.col("segment_name").alias("new_segment"))
+    updated = previous.join(segmented, "customer_id", "left").withColumn(
+        "customer_segment", F.coalesce("new_segment", "customer_segment")).drop("new_segment")
+    target = tables.overwrite_snapshot(updated, path, "1")
+    return spark.read.parquet(target).select("customer_id", "customer_segment")
