@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import customers as cust
-from martlake.operators import explore, quality, rfm, segments, warehouse
+from martlake.operators import baskets, explore, predict, quality, rfm, segments, warehouse
 from martlake.operators import fact as factmod
 from martlake.operators import views
-from martlake.plans import etl, segmentation, tables
+from martlake.plans import etl, models, segmentation, tables
 from martlake.session import checkpoint_root, scratch_path
 from martlake.sources.raw import RawTables, read_exports
 
@@ -362,3 +362,74 @@ def segment_writeback(spark: SparkSession, source_dir: str) -> DataFrame:
         "customer_segment", F.coalesce("new_segment", "customer_segment")).drop("new_segment")
     target = tables.overwrite_snapshot(updated, path, "1")
     return spark.read.parquet(target).select("customer_id", "customer_segment")
+
+
+# ---------------------------------------------------------------- models
+CHURN_CUTOFF = "2024-06-01 00:00:00"
+CLV_CUTOFF = "2024-01-01 00:00:00"
+
+
+def churn_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    return predict.churn_training_set(fact_lines(spark, source_dir), CHURN_CUTOFF)
+
+
+def _churn(spark: SparkSession, source_dir: str):
+    checkpoint_root(spark)
+    training = predict.churn_training_set(fact_lines(spark, source_dir), CHURN_CUTOFF).checkpoint()
+    model = predict.fit_churn(training)
+    return training, model, predict.churn_predictions(training, model)
+
+
+def churn_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn probabilities; also writes the prediction table with model-level feature importance."""
+    _, model, pred = _churn(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    models.store_churn_predictions(pred, predict.feature_importance(model),
+                                   tables.table_path(wh, "ml_churn_predictions"))
+    return pred
+
+
+def _clv(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    training = predict.clv_training_set(fact_lines(spark, source_dir), CLV_CUTOFF).checkpoint()
+    fitted, _, _ = predict.fit_clv(training)
+    return predict.clv_predictions(training, fitted, predict.retention_rate(training)).checkpoint()
+
+
+def clv_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime-value predictions; also writes the prediction table."""
+    pred = _clv(spark, source_dir)
+    wh = _fresh_warehouse(spark)
+    models.store_clv_predictions(pred, tables.table_path(wh, "ml_clv_predictions"))
+    return pred.select("customer_id", "current_clv", "predicted_clv_12m", "predicted_clv_24m", "clv_tier")
+
+
+def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    training, _, pred = _churn(spark, source_dir)
+    churn = predict.classification_metrics(pred, training)
+    clv = predict.regression_metrics(_clv(spark, source_dir))
+    return churn.unionByName(clv)
+
+
+def customer_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    segmented = _segmented(spark, source_dir)
+    _, _, pred = _churn(spark, source_dir)
+    return models.customer_insights(fact_lines(spark, source_dir), segmented, pred)
+
+
+# ---------------------------------------------------------------- baskets
+def market_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product rules from delivered orders; also writes the rule table."""
+    checkpoint_root(spark)
+    b = baskets.baskets(fact_lines(spark, source_dir), None, "product_id").checkpoint()
+    rules = baskets.association_rules(b, min_support=0.00005, min_confidence=0.05, min_count=5).checkpoint()
+    wh = _fresh_warehouse(spark)
+    baskets.rules_table(rules).write.mode("overwrite").parquet(tables.table_path(wh, "ml_market_basket_rules"))
+    return rules
+
+
+def category_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    raw = load(spark, source_dir)
+    b = baskets.baskets(factmod.order_lines(raw), raw["products"], "product_category_name").checkpoint()
+    return baskets.association_rules(b, min_support=0.001, min_confidence=0.01, min_count=5)
