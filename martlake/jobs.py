@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import customers as cust
-from martlake.operators import baskets, explore, predict, quality, rfm, segments, warehouse
+from martlake.operators import baskets, explore, generate, predict, quality, rfm, segments, warehouse
 from martlake.operators import fact as factmod
 from martlake.operators import views
 from martlake.plans import etl, models, segmentation, tables
 from martlake.session import checkpoint_root, scratch_path
 from martlake.sources.raw import RawTables, read_exports
+from martlake.sources.sinks import write_csv
 
 
 def load(spark: SparkSession, source_dir: str) -> RawTables:
@@ -433,3 +434,18 @@ def category_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
     b = baskets.baskets(factmod.order_lines(raw), raw["products"], "product_category_name").checkpoint()
     return baskets.association_rules(b, min_support=0.001, min_confidence=0.01, min_count=5)
+
+
+# ---------------------------------------------------------------- generators
+def generate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """5,000 invented customers (seed 42), also written as header CSV files."""
+    rows = generate.generate_customers(spark, load(spark, source_dir)["customers"], n=5000, seed=42)
+    write_csv(rows, scratch_path(spark, "generated-customers"))
+    return rows
+
+
+def generate_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """500 invented sellers (seed 42), also written as header CSV files."""
+    rows = generate.generate_sellers(spark, load(spark, source_dir)["sellers"], n=500, seed=42)
+    write_csv(rows, scratch_path(spark, "generated-sellers"))
+    return rows
