@@ -449,3 +449,34 @@ def generate_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = generate.generate_sellers(spark, load(spark, source_dir)["sellers"], n=500, seed=42)
     write_csv(rows, scratch_path(spark, "generated-sellers"))
     return rows
+
+
+def product_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return explore.product_price_bands(factmod.order_lines(raw), raw["products"])
+
+
+def product_unique_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return views.product_unique_customers_approx(fact_lines(spark, source_dir))
+
+
+# ---------------------------------------------------------------- load reports
+def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar covering every purchase, delivery and estimated date of the fact lines."""
+    fact = fact_lines(spark, source_dir)
+    bounds = fact.agg(
+        F.least(F.min(F.to_date("purchase_time")), F.min(F.to_date("delivered_time"))).alias("lo"),
+        F.greatest(F.max(F.to_date("purchase_time")), F.max(F.to_date("delivered_time")),
+                   F.max(F.to_date("estimated_time"))).alias("hi"),
+    ).first()
+    return warehouse.date_dimension(spark, bounds["lo"], bounds["hi"])
+
+
+def dropped_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct order lines a load drops, per reason (unknown order, product, seller, customer)."""
+    return etl.dropped_lines(load(spark, source_dir))
+
+
+def conflicting_ids_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer, seller and product ids sent with differing rows."""
+    return etl.conflicting_members(load(spark, source_dir))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from martlake.functions import elapsed_days, yyyymmdd_key
 from martlake.operators.customers import CUSTOMER_ROW_SQL, assign_tier, customer_profile
 from martlake.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from martlake.operators.keys import exact_quantiles
+from martlake.operators.rfm import bin_by_edges
 from martlake.operators.fact import FACT_LINES_SQL
 from martlake.operators.views import CUSTOMER_FEATURES_SQL, PRODUCT_FEATURES_SQL
 
@@ -396,3 +398,30 @@ SELECT g.customer_region, strftime(f.purchase_time, '%Y-%m') AS order_month,
 FROM fact f JOIN customer_geo g USING (customer_id)
 WHERE f.purchase_time IS NOT NULL
 GROUP BY 1, 2"""
+
+
+PRICE_BANDS = ["Low", "Medium", "High", "Premium"]
+
+
+def product_price_bands(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Band every product by quartile of its mean selling price; unsold products stay Medium.
+
+    Quartile edges are exact interpolated quantiles over sold products' mean prices,
+    computed with distributed running counts; only the three edges reach the driver.
+    """
+    sold = fact.groupBy("product_id").agg(mean_of("price").alias("avg_price"))
+    edges = exact_quantiles(sold, "avg_price", [0.25, 0.5, 0.75])
+    band = F.element_at(F.array(*[F.lit(b) for b in PRICE_BANDS]), bin_by_edges(F.col("avg_price"), edges))
+    ids = products.select("product_id").distinct()
+    return ids.join(sold, "product_id", "left").select(
+        "product_id", "avg_price", F.coalesce(band, F.lit("Medium")).alias("price_range"))
+
+
+PRODUCT_PRICE_BANDS_SQL = FACT_LINES_SQL + """
+, s AS (SELECT product_id, sum(price)::DOUBLE / count(price) AS avg_price FROM fact GROUP BY product_id)
+, e AS (SELECT quantile_cont(avg_price, [0.25, 0.5, 0.75]) AS q FROM s)
+SELECT p.product_id, s.avg_price,
+    CASE WHEN s.avg_price IS NULL THEN 'Medium'
+         ELSE ['Low', 'Medium', 'High', 'Premium'][1 + (q[1] < s.avg_price)::INT + (q[2] < s.avg_price)::INT
+                                                    + (q[3] < s.avg_price)::INT] END AS price_range
+FROM (SELECT DISTINCT product_id FROM products) p LEFT JOIN s USING (product_id), e"""

@@ -256,3 +256,18 @@ SELECT days.full_date, dayname(days.full_date) AS day_name, monthname(days.full_
 FROM days LEFT JOIN daily ON days.full_date = daily.d
 ORDER BY days.full_date
 """
+
+
+def product_unique_customers_approx(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per sold product: approximate distinct buyers (HLL sketch) and exact distinct orders.
+
+    The sketch has a fixed size (at most 2^lg_config_k registers) and merges map-side,
+    so a very popular product costs no more memory than any other; it counts exactly
+    while a product has few buyers. Orders are counted exactly after collapsing lines
+    to (product, order) rows, which reuses the order partitioning of the fact lines.
+    """
+    per_order = fact.groupBy("product_id", "order_id").agg(F.first("customer_id").alias("customer_id"))
+    return per_order.groupBy("product_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("unique_customers"),
+        F.count("*").alias("total_orders"),
+    )

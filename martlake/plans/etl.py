@@ -210,3 +210,15 @@ FROM d LEFT JOIN pay p USING (order_id)"""
 FACT_INCREMENTAL_LOAD_SQL = factmod.FACT_LINES_SQL + """
 SELECT order_id, order_item_id, price, total_value FROM fact
 WHERE order_id NOT IN (SELECT order_id FROM fact WHERE purchase_time < TIMESTAMP '2024-01-01 00:00:00')"""
+
+DROPPED_LINES_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_items)
+SELECT 'unknown_order' AS reason, count(*) AS lines FROM l
+    WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL)
+UNION ALL SELECT 'unknown_product', count(*) FROM l
+    WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+UNION ALL SELECT 'unknown_seller', count(*) FROM l
+    WHERE seller_id IS NULL OR seller_id NOT IN (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL)
+UNION ALL SELECT 'unknown_customer', count(*) FROM l WHERE order_id IN (
+    SELECT order_id FROM order_headers WHERE customer_id IS NULL
+        OR customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL))"""

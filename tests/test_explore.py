@@ -34,3 +34,23 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_oracle(spark, sf_dir, duck, job, sql, ordered):
     assert_same_rows(job(spark, sf_dir), duck, sql, ordered=ordered)
+
+
+def test_price_bands(spark, sf_dir, duck):
+    assert_same_rows(jobs.product_price_bands(spark, sf_dir), duck, ex.PRODUCT_PRICE_BANDS_SQL)
+
+
+def test_unique_customers_approx(spark, sf_dir):
+    approx = {r["product_id"]: r for r in jobs.product_unique_customers_approx(spark, sf_dir).collect()}
+    exact = {r["product_id"]: r for r in jobs.product_features(spark, sf_dir).collect()}
+    assert approx.keys() == exact.keys()
+    within = 0
+    for pid, e in exact.items():
+        a = approx[pid]
+        assert a["total_orders"] == e["total_orders"]
+        err = abs(a["unique_customers"] - e["unique_customers"]) / e["unique_customers"]
+        assert err <= 0.15
+        if e["unique_customers"] <= 10:
+            assert a["unique_customers"] == e["unique_customers"]
+        within += err <= 0.05
+    assert within >= 0.95 * len(exact)

@@ -143,3 +143,16 @@ def test_delivery_delay_and_density_edges(spark):
     dens = {r["product_id"]: r["product_density_g_cm3"]
             for r in warehouse.product_dimension_rows(prods, labels).collect()}
     assert dens == {"a": Decimal("1.0000"), "b": Decimal("0.0000"), "c": Decimal("0.0000"), "d": None}
+
+
+def test_dropped_lines_report(spark, sf_dir, duck):
+    assert_same_rows(jobs.dropped_lines_report(spark, sf_dir), duck, etl.DROPPED_LINES_REPORT_SQL)
+
+
+def test_date_dimension_covers_fact(spark, sf_dir):
+    cal = jobs.date_dimension(spark, sf_dir)
+    days = [r["full_date"] for r in cal.select("full_date").orderBy("full_date").collect()]
+    assert len(days) == len(set(days)) and (days[-1] - days[0]).days + 1 == len(days)
+    fact_days = jobs.fact_lines(spark, sf_dir).where("purchase_time IS NOT NULL").select(
+        F.to_date("purchase_time").alias("d")).distinct().collect()
+    assert {r["d"] for r in fact_days} <= set(days)
