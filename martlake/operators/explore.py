@@ -15,6 +15,7 @@ from martlake.operators.customers import CUSTOMER_ROW_SQL, assign_tier, customer
 from martlake.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from martlake.operators.keys import exact_quantiles
 from martlake.operators.rfm import bin_by_edges
+from martlake.session import materialize
 from martlake.operators.fact import FACT_LINES_SQL
 from martlake.operators.views import CUSTOMER_FEATURES_SQL, PRODUCT_FEATURES_SQL
 
@@ -32,7 +33,13 @@ def equal_width_histogram(spark: SparkSession, values: DataFrame, column: str, b
     bin = least(bins, 1 + floor(bins * (x - lo) / (hi - lo))); a constant column is
     widened by 0.5 on each side. Every bin 1..bins is returned, empty ones with count 0.
     """
-    x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    # Counts per distinct value are computed once (and checkpointed): both the limits and
+    # the bins read them, so the upstream plan runs a single time.
+    x = (
+        values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+        .groupBy("x").agg(F.count("*").alias("n"))
+    )
+    x = materialize(x)
     limits = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     lo, hi = limits["lo"], limits["hi"]
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
@@ -46,9 +53,10 @@ def equal_width_histogram(spark: SparkSession, values: DataFrame, column: str, b
     n = F.lit(float(bins))
     lo_c, hi_c = F.lit(float(lo)), F.lit(float(hi))
     binned = x.select(
-        F.least(F.lit(bins), (F.lit(1) + F.floor(n * (F.col("x") - lo_c) / (hi_c - lo_c))).cast("int")).alias("bin")
+        F.least(F.lit(bins), (F.lit(1) + F.floor(n * (F.col("x") - lo_c) / (hi_c - lo_c))).cast("int")).alias("bin"),
+        "n",
     )
-    counts = binned.groupBy("bin").agg(F.count("*").alias("count"))
+    counts = binned.groupBy("bin").agg(F.sum("n").alias("count"))
     width = (hi_c - lo_c) / n
     return (
         all_bins.join(counts, "bin", "left")

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.session import materialize
+
 
 def _buckets_for(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -124,7 +126,8 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
     collected. Returns floats (None for an empty column).
     """
     values = df.select(F.col(column).alias("__v")).where(F.col("__v").isNotNull())
-    counted = values.groupBy("__v").agg(F.count("*").alias("__c"))
+    # The (value, count) table is scanned several times below; materialise it once.
+    counted = materialize(values.groupBy("__v").agg(F.count("*").alias("__c")))
     total_row = counted.agg(F.sum("__c").alias("n")).first()
     n = int(total_row["n"] or 0)
     if n == 0:

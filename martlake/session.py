@@ -61,3 +61,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the checkpoint folder (reliable; survives executor loss)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
