@@ -14,6 +14,7 @@ from martlake import schemas
 from martlake.operators import customers as cust
 from martlake.operators import baskets, explore, generate, predict, quality, rfm, segments, warehouse
 from martlake.operators import fact as factmod
+from martlake.operators.joins import check_sizes
 from martlake.operators import views
 from martlake.plans import etl, models, segmentation, tables
 from martlake.session import checkpoint_root, scratch_path
@@ -21,9 +22,15 @@ from martlake.sources.raw import RawTables, read_exports
 from martlake.sources.sinks import write_csv
 
 
+# Tables that are joined as dimensions or lookups; their broadcast size checks run together.
+DIMENSION_TABLES = ["customers", "products", "sellers", "state_regions", "category_labels"]
+
+
 def load(spark: SparkSession, source_dir: str) -> RawTables:
-    """The seven exports and two lookups of ``source_dir``."""
-    return read_exports(spark, source_dir)
+    """The seven exports and two lookups of ``source_dir``, with dimension sizes checked."""
+    raw = read_exports(spark, source_dir)
+    check_sizes([raw[n] for n in DIMENSION_TABLES if n in raw])
+    return raw
 
 
 def fact_lines(spark: SparkSession, source_dir: str) -> DataFrame:

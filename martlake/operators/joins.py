@@ -26,10 +26,25 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     known = _checked.setdefault(df, {})
     if max_rows not in known:
-        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+        known[max_rows] = df.select(F.lit(1).alias("one")).limit(max_rows + 1).count() <= max_rows
     return known[max_rows]
 
 
+def check_sizes(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
+    """Run the bounded row counts of several tables in one Spark job and remember them."""
+    pending = [df for df in frames if max_rows not in _checked.get(df, {})]
+    if not pending:
+        return
+    parts = [df.select(F.lit(1).alias("one")).limit(max_rows + 1).select(F.lit(i).alias("t"))
+             for i, df in enumerate(pending)]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionAll(part)
+    counts = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count("*").alias("n")).collect()}
+    for i, df in enumerate(pending):
+        _checked.setdefault(df, {})[max_rows] = counts.get(i, 0) <= max_rows
+
+
 def keep_known(
     df: DataFrame,
     column: str,
