@@ -124,7 +124,7 @@ def customers_by_tier(customers: DataFrame, tier: str) -> DataFrame:
     return (
         customers.where(F.col("customer_tier") == F.lit(tier))
         .select("customer_id", "customer_tier")
-        .dropDuplicates(["customer_id"])
+        .distinct()
     )
 
 
@@ -133,7 +133,7 @@ def customers_by_city(customers: DataFrame, city: str) -> DataFrame:
     return (
         customers.where(F.col("customer_city") == F.lit(city))
         .select("customer_id", "customer_city")
-        .dropDuplicates(["customer_id"])
+        .distinct()
     )
 
 

@@ -37,8 +37,12 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
 
 
 def distinct_orders(order_headers: DataFrame) -> DataFrame:
-    """One row per order_id; repeated header rows are copies (whole-row distinct)."""
-    return order_headers.distinct()
+    """One row per order_id; repeated header rows are copies (whole-row distinct).
+
+    Partitioned on ``order_id`` first (ids are unique per order, so no skew) so that a
+    sort-merge join with the lines needs no further shuffle of either side.
+    """
+    return order_headers.repartition("order_id").distinct()
 
 
 def order_lines(
@@ -56,10 +60,13 @@ def order_lines(
         raw["order_headers"], "customer_id", raw["customers"], max_broadcast_rows=max_broadcast_rows
     )
     orders = distinct_orders(headers)
-    lines = distinct_lines(raw["order_items"])
-    joined = lines.join(orders, "order_id", "inner")
-    joined = keep_known(joined, "product_id", raw["products"], max_broadcast_rows=max_broadcast_rows)
-    joined = keep_known(joined, "seller_id", raw["sellers"], max_broadcast_rows=max_broadcast_rows)
+    # Product and seller checks come first: when a dimension is too large to broadcast,
+    # each check shuffles the lines by its own key, and the order_id shuffle of the
+    # de-duplication is then the last one, shared by the header join and order-level
+    # aggregates downstream.
+    items = keep_known(raw["order_items"], "product_id", raw["products"], max_broadcast_rows=max_broadcast_rows)
+    items = keep_known(items, "seller_id", raw["sellers"], max_broadcast_rows=max_broadcast_rows)
+    joined = distinct_lines(items).join(orders, "order_id", "inner")
     return joined.select(
         "order_id",
         "order_item_id",

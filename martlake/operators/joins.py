@@ -13,8 +13,9 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension side broadcast to every executor (rows of a few short columns).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest dimension side broadcast to every executor: key-only rows of short ids, so about
+# a few tens of MB per executor at the bound.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 # Answers are remembered per DataFrame object (weakly), so a table checked once in a job

@@ -111,7 +111,8 @@ def product_sales(fact: DataFrame) -> DataFrame:
 
 def product_catalog(products: DataFrame, category_labels: DataFrame) -> DataFrame:
     """One row per product id with its category and level-1 label."""
-    one = products.select("product_id", "product_category_name").dropDuplicates(["product_id"])
+    # Rows equal in product_id are copies, so a distinct leaves one row per id.
+    one = products.select("product_id", "product_category_name").distinct()
     return lookup(one, category_labels, "product_category_name", "category_code", {"category_l1": "product_category_l1"})
 
 

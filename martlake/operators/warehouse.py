@@ -60,7 +60,8 @@ def product_dimension_rows(products: DataFrame, category_labels: DataFrame) -> D
     NULL). Density is weight over the unrounded volume when the volume is positive, 0
     when it is missing, zero or negative, rounded half up to 4 decimals.
     """
-    one = products.dropDuplicates(["product_id"])
+    # Rows equal in product_id are copies, so a whole-row distinct leaves one row per id.
+    one = products.distinct()
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
     density = (
         F.when(volume.isNull() | (volume <= 0), F.lit(0))
