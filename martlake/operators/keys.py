@@ -23,10 +23,15 @@ from pyspark.sql import functions as F
 from martlake.session import materialize
 
 
+# Upper bound on range buckets: the bucket expression is a binary search with one branch
+# per boundary, which must stay small enough for generated code.
+MAX_BUCKETS = 1024
+
+
 def _buckets_for(df: DataFrame, buckets: int | None) -> int:
     if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return min(buckets, MAX_BUCKETS)
+    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), MAX_BUCKETS)
 
 
 def _offsets(counts: DataFrame, bucket: str, weight: str) -> DataFrame:

@@ -13,21 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martlake.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from martlake.operators.views import daily_sales
 
 
-def refresh_days(spark: SparkSession, touched: DataFrame, fact_path: str, daily_path: str,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
-    """Recompute and overwrite the daily rows of the ``touched`` sale dates."""
-    days = touched.select("sale_date").where(F.col("sale_date").isNotNull()).distinct()
-    if days.isEmpty():
+def refresh_days(spark: SparkSession, touched: DataFrame, fact_path: str, daily_path: str) -> None:
+    """Recompute and overwrite the daily rows of the ``touched`` sale dates.
+
+    The touched dates are collected (at most one per calendar day of the data's span);
+    their months filter the fact partitions, so only those months' files are read.
+    """
+    days = [r["sale_date"] for r in
+            touched.select("sale_date").where(F.col("sale_date").isNotNull()).distinct().collect()]
+    if not days:
         return
-    if row_count_at_most(days, max_broadcast_rows):
-        days = F.broadcast(days)
-    fact = spark.read.parquet(fact_path)
-    lines = fact.withColumn("sale_date", F.to_date("purchase_time")).join(days, "sale_date", "left_semi")
-    totals = daily_sales(lines.drop("sale_date")).select("sale_date", "total_orders", "line_count", "total_revenue")
+    months = sorted({d.strftime("%Y-%m") for d in days})
+    fact = (
+        spark.read.parquet(fact_path)
+        .where(F.col("purchase_month").isin(months))
+        .where(F.to_date("purchase_time").isin(days))
+    )
+    totals = daily_sales(fact).select(
+        F.col("sale_date"), "total_orders", "line_count", "total_revenue")
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sale_date").parquet(daily_path))
 

@@ -21,7 +21,7 @@ from martlake import schemas
 from martlake.functions import parse_time
 
 SINK_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
-                "total_value", "customer_id", "order_status", "purchase_time"]
+                "total_value", "customer_id", "order_status", "purchase_time", "purchase_month"]
 
 
 def fact_line_stream(
@@ -53,7 +53,7 @@ def fact_line_stream(
         (F.col("price") + F.col("freight_value")).alias("total_value"),
         "customer_id", "order_status",
         parse_time("order_purchase_timestamp").alias("purchase_time"),
-    )
+    ).withColumn("purchase_month", F.date_format("purchase_time", "yyyy-MM"))
 
 
 def start_fact_ingest(
@@ -63,9 +63,14 @@ def start_fact_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Write the streaming fact lines to a Parquet table with exactly-once file commits."""
+    """Write the streaming fact lines to a Parquet table with exactly-once file commits.
+
+    The table is partitioned by purchase month, so refreshing some days reads only
+    their months.
+    """
     writer = (
         lines.writeStream.format("parquet")
+        .partitionBy("purchase_month")
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
