@@ -163,7 +163,7 @@ def fit_clv(training: DataFrame, seed: int = 42):
         if kind == "ratio":
             r = ratio_of(data)
             return lambda df: df.withColumn("raw", F.col("current_d") * F.lit(r))
-        est = (GBTRegressor(labelCol="target", featuresCol="features", maxIter=20, maxDepth=4, seed=seed,
+        est = (GBTRegressor(labelCol="target", featuresCol="features", maxIter=12, maxDepth=3, seed=seed,
                             predictionCol="raw")
                if kind == "gbt" else
                LinearRegression(labelCol="target", featuresCol="features", predictionCol="raw", regParam=0.0))

@@ -55,13 +55,23 @@ def frequency_rank(measures: DataFrame) -> DataFrame:
     return ordered_running_total(measures, ["frequency", "customer_id"], "frequency_rank")
 
 
+def few_value_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> list:
+    """Exact interpolated quantiles with Spark's ``percentile``, for columns with few distinct values.
+
+    The aggregate keeps one (value, count) entry per distinct value, so it is used only
+    where the domain is small (recency in days is bounded by the calendar span).
+    """
+    row = df.agg(F.percentile(F.col(column), list(probabilities)).alias("q")).first()
+    return [None if v is None else float(v) for v in (row["q"] or [None] * len(probabilities))]
+
+
 def rfm_scores(measures: DataFrame, monetary_edges: Sequence[float] | None = None) -> DataFrame:
     """Quintile scores: recency 5..1 (recent is 5), frequency by rank, monetary 1..5; their sum.
 
     ``measures`` should be materialised (it is scanned several times). Pass
     ``monetary_edges`` to use precomputed (for example approximate) monetary edges.
     """
-    recency_edges = exact_quantiles(measures, "recency", QUINTILES)
+    recency_edges = few_value_quantiles(measures, "recency", QUINTILES)
     if monetary_edges is None:
         monetary_edges = exact_quantiles(measures, "monetary", QUINTILES)
     ranked = frequency_rank(measures)
