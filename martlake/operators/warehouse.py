@@ -183,6 +183,8 @@ def fact_rows(fact: DataFrame, payments: DataFrame | None) -> DataFrame:
     shaped = fact.select(
         "*",
         yyyymmdd_key(F.to_date("purchase_time")).alias("order_date_key"),
+        F.coalesce(yyyymmdd_key(F.to_date("delivered_time")), yyyymmdd_key(F.to_date("purchase_time")))
+        .alias("delivery_date_key"),
         delay.alias("delivery_delay_days"),
         F.when(delay <= 0, 1).otherwise(0).alias("is_delivered_ontime"),
         F.when(delay < 0, 1).otherwise(0).alias("is_fast_delivery"),

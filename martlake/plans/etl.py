@@ -18,7 +18,8 @@ from martlake.operators import fact as factmod
 from martlake.operators import quality, warehouse
 from martlake.operators.joins import drop_known
 from martlake.operators.keys import assign_keys
-from martlake.plans.tables import insert_new_members, new_load_id, read_if_exists, table_path
+from martlake import schemas
+from martlake.plans.tables import conform, insert_new_members, new_load_id, read_if_exists, table_path
 from martlake.sources.raw import RawTables, read_exports
 
 log = logging.getLogger(__name__)
@@ -75,12 +76,22 @@ def conflicting_members(raw: RawTables) -> DataFrame:
     return out
 
 
+def _conformed(rows: DataFrame, table: str) -> DataFrame:
+    # Keys are assigned at insert time, so the key column is left out here.
+    schema = schemas.WAREHOUSE[table]
+    keyless = type(schema)([f for f in schema.fields if not f.name.endswith("_key") or f.name == "location_key"])
+    return conform(rows, keyless, schemas.DEFAULTS)
+
+
 def load_dimensions(spark: SparkSession, raw: RawTables, wh: str, load_id: str) -> None:
-    insert_new_members(spark, warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
+    insert_new_members(spark, _conformed(warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
+                                         "dim_customer"),
                        table_path(wh, "dim_customer"), ["customer_id"], "customer_key", load_id)
-    insert_new_members(spark, warehouse.product_dimension_rows(raw["products"], raw["category_labels"]),
+    insert_new_members(spark, _conformed(warehouse.product_dimension_rows(raw["products"], raw["category_labels"]),
+                                         "dim_product"),
                        table_path(wh, "dim_product"), ["product_id"], "product_key", load_id)
-    insert_new_members(spark, warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"]),
+    insert_new_members(spark, _conformed(warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"]),
+                                         "dim_seller"),
                        table_path(wh, "dim_seller"), ["seller_id"], "seller_key", load_id)
     _load_locations(spark, raw, wh, load_id)
 
@@ -134,13 +145,15 @@ def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: st
     sellers = spark.read.parquet(table_path(wh, "dim_seller")).select("seller_id", "seller_key")
     keyed = rows.join(customers, "customer_id", "left").join(products, "product_id", "left") \
         .join(sellers, "seller_id", "left")
-    return keyed.select(
+    shaped = keyed.select(
         *FACT_COLUMNS, "customer_key", "product_key", "seller_key",
         F.lit(1).cast("bigint").alias("location_key"),
         "carrier_time",
         F.floor("processing_hours").cast("int").alias("processing_time_hours"),
         F.coalesce(F.date_format("purchase_time", "yyyy-MM"), F.lit("unknown")).alias("purchase_month"),
     )
+    return conform(shaped, type(schemas.FACT_SALES)([f for f in schemas.FACT_SALES.fields if f.name != "sales_key"]),
+                   schemas.DEFAULTS)
 
 
 def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str, key: list[str] | None = None) -> DataFrame:

@@ -77,3 +77,39 @@ def overwrite_snapshot(df: DataFrame, path: str, snapshot: str) -> str:
     target = f"{path.rstrip('/')}/snapshot={snapshot}"
     df.write.mode("overwrite").parquet(target)
     return target
+
+
+def conform(df: DataFrame, schema, defaults: dict | None = None, now_columns=("created_date", "updated_date")) -> DataFrame:
+    """Shape ``df`` to a declared table schema: cast present columns, fill omitted ones.
+
+    Omitted audit columns get the load time, other omitted columns their default
+    (``defaults``) or NULL. Columns not in the schema are kept after the declared ones.
+    """
+    defaults = defaults or {}
+    present = set(df.columns)
+    now = F.current_timestamp().cast("timestamp_ntz")
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in now_columns:
+            cols.append(now.alias(field.name))
+        elif field.name in defaults:
+            cols.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    extra = [c for c in df.columns if c not in {f.name for f in schema.fields}]
+    return df.select(*cols, *extra)
+
+
+def register_warehouse(spark: SparkSession, warehouse: str, names=None) -> list[str]:
+    """Register every stored warehouse table as a temporary view of the same name for SQL."""
+    registered = []
+    for name in names or ["dim_customer", "dim_product", "dim_seller", "dim_date", "dim_location",
+                          "fact_sales", "ml_customer_segments", "ml_churn_predictions",
+                          "ml_clv_predictions", "ml_market_basket_rules"]:
+        df = read_if_exists(spark, table_path(warehouse, name))
+        if df is not None:
+            df.createOrReplaceTempView(name)
+            registered.append(name)
+    return registered

@@ -156,3 +156,27 @@ def test_date_dimension_covers_fact(spark, sf_dir):
     fact_days = jobs.fact_lines(spark, sf_dir).where("purchase_time IS NOT NULL").select(
         F.to_date("purchase_time").alias("d")).distinct().collect()
     assert {r["d"] for r in fact_days} <= set(days)
+
+
+def test_warehouse_is_queryable_with_sql(spark, sf_dir):
+    wh = _fresh("sql-")
+    assert etl.run_etl(spark, sf_dir, wh).status == "success"
+    names = tables.register_warehouse(spark, wh)
+    assert {"dim_customer", "dim_product", "dim_seller", "dim_date", "dim_location", "fact_sales"} <= set(names)
+    joined = spark.sql(
+        "SELECT count(*) AS n, count(c.customer_key) AS keyed FROM fact_sales f "
+        "LEFT JOIN dim_customer c ON f.customer_key = c.customer_key").first()
+    assert joined["n"] == joined["keyed"] > 0
+    dims = spark.sql("SELECT * FROM dim_product").columns
+    assert {"product_category_l2", "is_active", "created_date", "updated_date"} <= set(dims)
+    cal = spark.sql("SELECT count(*) FROM fact_sales f LEFT ANTI JOIN dim_date d ON f.delivery_date_key = d.date_key "
+                    "WHERE f.delivery_date_key IS NOT NULL").first()[0]
+    assert cal == 0
+
+
+def test_conform_fills_defaults(spark):
+    from martlake import schemas
+
+    df = spark.createDataFrame([("p1", "audio")], "product_id string, product_category_name string")
+    out = tables.conform(df, schemas.DIM_PRODUCT, schemas.DEFAULTS).first()
+    assert out["is_active"] is True and out["product_key"] is None and out["created_date"] is not None
