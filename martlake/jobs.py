@@ -487,3 +487,16 @@ def dropped_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def conflicting_ids_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer, seller and product ids sent with differing rows."""
     return etl.conflicting_members(load(spark, source_dir))
+
+
+def register_views(spark: SparkSession, source_dir: str) -> list[str]:
+    """Register the exports and the three reporting views as temporary SQL views."""
+    raw = load(spark, source_dir)
+    for name, df in raw.frames.items():
+        df.createOrReplaceTempView(name)
+    fact = factmod.order_lines(raw)
+    views.customer_analytics(fact, raw["customers"], raw["state_regions"]).createOrReplaceTempView("customer_analytics")
+    views.product_performance(fact, raw["products"], raw["category_labels"]).createOrReplaceTempView(
+        "product_performance")
+    views.time_series_sales(fact).createOrReplaceTempView("time_series_sales")
+    return [*raw.frames, "customer_analytics", "product_performance", "time_series_sales"]

@@ -180,3 +180,22 @@ def test_conform_fills_defaults(spark):
     df = spark.createDataFrame([("p1", "audio")], "product_id string, product_category_name string")
     out = tables.conform(df, schemas.DIM_PRODUCT, schemas.DEFAULTS).first()
     assert out["is_active"] is True and out["product_key"] is None and out["created_date"] is not None
+
+
+def test_stopped_load_restarts_cleanly(spark, sf_dir, duck):
+    wh = _fresh("restart-")
+    raw = jobs.load(spark, sf_dir)
+    # A run that stopped right after writing its dimensions.
+    etl.load_dimensions(spark, raw, wh, "stopped")
+    n_customers = spark.read.parquet(f"{wh}/dim_customer").count()
+    summary = etl.run_etl(spark, sf_dir, wh)
+    assert summary.status == "success", summary.error
+    assert spark.read.parquet(f"{wh}/dim_customer").count() == n_customers
+    assert_same_rows(etl.stored_fact(spark, wh), duck, etl.ETL_LOAD_SQL)
+
+
+def test_reporting_views_in_sql(spark, sf_dir):
+    names = jobs.register_views(spark, sf_dir)
+    assert {"customers", "order_items", "customer_analytics", "product_performance", "time_series_sales"} <= set(names)
+    n = spark.sql("SELECT count(*) FROM customer_analytics WHERE total_orders > 0").first()[0]
+    assert n == jobs.customer_features(spark, sf_dir).count()
