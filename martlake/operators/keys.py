@@ -91,6 +91,7 @@ def ordered_running_total(
     buckets: int | None = None,
     sample_per_bucket: int = 50,
     seed: int = 7,
+    num_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_column`` = running total of ``weight_column`` (default 1) in ascending order.
 
@@ -101,7 +102,7 @@ def ordered_running_total(
     """
     cols = list(order_columns)
     b = _buckets_for(df, buckets)
-    n = df.count()
+    n = df.count() if num_rows is None else num_rows
     if n == 0:
         return df.withColumn(out_column, F.lit(None).cast("bigint"))
     target = b * sample_per_bucket
@@ -133,7 +134,7 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
     values = df.select(F.col(column).alias("__v")).where(F.col("__v").isNotNull())
     # The (value, count) table is scanned several times below; materialise it once.
     counted = materialize(values.groupBy("__v").agg(F.count("*").alias("__c")))
-    total_row = counted.agg(F.sum("__c").alias("n")).first()
+    total_row = counted.agg(F.sum("__c").alias("n"), F.count("*").alias("d")).first()
     n = int(total_row["n"] or 0)
     if n == 0:
         return [None for _ in probabilities]
@@ -143,7 +144,7 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
         pos = (n - 1) * Fraction(str(p))
         positions.append((pos, math.floor(pos), math.ceil(pos)))
     wanted = sorted({i for _, lo, hi in positions for i in (lo, hi)})
-    cum = ordered_running_total(counted, ["__v"], "__cum", "__c", buckets=buckets)
+    cum = ordered_running_total(counted, ["__v"], "__cum", "__c", buckets=buckets, num_rows=int(total_row["d"]))
     # A value covers 0-based positions cum - count .. cum - 1.
     hit = None
     for i in wanted:

@@ -50,9 +50,9 @@ def rank_score(rank: Column, n: int, bins: int = 5) -> Column:
     return F.greatest(F.lit(1), F.ceil(F.lit(bins) * (rank - 1) / F.lit(n - 1))).cast("int")
 
 
-def frequency_rank(measures: DataFrame) -> DataFrame:
+def frequency_rank(measures: DataFrame, num_rows: int | None = None) -> DataFrame:
     """Unique rank 1..n of buyers by (frequency, customer_id)."""
-    return ordered_running_total(measures, ["frequency", "customer_id"], "frequency_rank")
+    return ordered_running_total(measures, ["frequency", "customer_id"], "frequency_rank", num_rows=num_rows)
 
 
 def few_value_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> list:
@@ -74,8 +74,8 @@ def rfm_scores(measures: DataFrame, monetary_edges: Sequence[float] | None = Non
     recency_edges = few_value_quantiles(measures, "recency", QUINTILES)
     if monetary_edges is None:
         monetary_edges = exact_quantiles(measures, "monetary", QUINTILES)
-    ranked = frequency_rank(measures)
     n = measures.count()
+    ranked = frequency_rank(measures, num_rows=n)
     recency_score = (F.lit(6) - bin_by_edges(F.col("recency"), recency_edges)).cast("int")
     scored = ranked.select(
         "customer_id", "recency", "frequency", "monetary",

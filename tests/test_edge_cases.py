@@ -9,7 +9,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.functions import calendar_days, elapsed_days, elapsed_hours, parse_time
