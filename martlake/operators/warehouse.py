@@ -19,7 +19,7 @@ from martlake.functions import (
     yyyymmdd_key,
 )
 from martlake.functions.draws import pick_by_cumulative_share
-from martlake.operators.customers import with_region
+from martlake.operators.customers import CUSTOMER_ROW_SQL, one_row_per_customer, with_region
 from martlake.operators.joins import lookup
 from martlake.operators.keys import assign_keys
 
@@ -43,13 +43,8 @@ def one_row_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- dimension rows
 def customer_dimension_rows(customers: DataFrame, state_regions: DataFrame) -> DataFrame:
-    """One row per customer id with region from the lookup (exact state match)."""
-    cols = [
-        "customer_unique_id", "customer_name", "customer_phone", "customer_email",
-        "customer_zip_code_prefix", "customer_city", "customer_state", "customer_tier",
-        "is_active", "created_date",
-    ]
-    one = one_row_per_key(customers, "customer_id", cols)
+    """One row per customer id (the same row every report uses) with region from the lookup."""
+    one = one_row_per_customer(customers).drop("customer_region")
     return with_region(one, state_regions, "customer_state", "customer_region")
 
 
@@ -196,15 +191,9 @@ def fact_rows(fact: DataFrame, payments: DataFrame | None) -> DataFrame:
 
 
 # ---------------------------------------------------------------- DuckDB oracles (keys excluded)
-DIM_CUSTOMER_SQL = """
-SELECT c.customer_id, c.customer_unique_id, c.customer_city, c.customer_state, r.region_name AS customer_region
-FROM (SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY
-            customer_unique_id NULLS FIRST, customer_name NULLS FIRST, customer_phone NULLS FIRST,
-            customer_email NULLS FIRST, customer_zip_code_prefix NULLS FIRST, customer_city NULLS FIRST,
-            customer_state NULLS FIRST, customer_tier NULLS FIRST, is_active NULLS FIRST,
-            created_date NULLS FIRST) AS rn FROM customers) WHERE rn = 1) c
-LEFT JOIN state_regions r ON c.customer_state = r.state_code"""
+DIM_CUSTOMER_SQL = "WITH " + CUSTOMER_ROW_SQL + """
+SELECT g.customer_id, c.customer_unique_id, g.customer_city, g.customer_state, g.customer_region
+FROM customer_geo g JOIN customer_row c USING (customer_id)"""
 
 DIM_PRODUCT_SQL = """
 SELECT p.product_id, l.category_l1 AS product_category_l1,

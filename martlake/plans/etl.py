@@ -140,15 +140,26 @@ def load_calendar(spark: SparkSession, fact: DataFrame, wh: str, load_id: str,
 def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: str) -> DataFrame:
     """Fact rows with the dimensions' surrogate keys resolved from the stored dimensions."""
     rows = warehouse.fact_rows(fact, raw.get("order_payments"))
-    customers = spark.read.parquet(table_path(wh, "dim_customer")).select("customer_id", "customer_key")
+    customers = spark.read.parquet(table_path(wh, "dim_customer")).select(
+        "customer_id", "customer_key", "customer_zip_code_prefix", "customer_city", "customer_state")
+    places = spark.read.parquet(table_path(wh, "dim_location")).select(
+        "location_key", "zip_code_prefix", "city", "state")
+    # The buyer's place; places match with NULL-safe equality, unknown places get key 1.
+    located = customers.join(
+        places,
+        customers["customer_zip_code_prefix"].eqNullSafe(places["zip_code_prefix"])
+        & customers["customer_city"].eqNullSafe(places["city"])
+        & customers["customer_state"].eqNullSafe(places["state"]),
+        "left",
+    ).select("customer_id", "customer_key", F.coalesce("location_key", F.lit(1)).cast("bigint").alias("location_key"))
     products = spark.read.parquet(table_path(wh, "dim_product")).select("product_id", "product_key")
     sellers = spark.read.parquet(table_path(wh, "dim_seller")).select("seller_id", "seller_key")
-    keyed = rows.join(customers, "customer_id", "left").join(products, "product_id", "left") \
+    keyed = rows.join(located, "customer_id", "left").join(products, "product_id", "left") \
         .join(sellers, "seller_id", "left")
     shaped = keyed.select(
         *FACT_COLUMNS, "customer_key", "product_key", "seller_key",
-        F.lit(1).cast("bigint").alias("location_key"),
-        "carrier_time",
+        F.coalesce("location_key", F.lit(1)).cast("bigint").alias("location_key"),
+        "delivery_date_key", "carrier_time",
         F.floor("processing_hours").cast("int").alias("processing_time_hours"),
         F.coalesce(F.date_format("purchase_time", "yyyy-MM"), F.lit("unknown")).alias("purchase_month"),
     )

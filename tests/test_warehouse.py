@@ -199,3 +199,12 @@ def test_reporting_views_in_sql(spark, sf_dir):
     assert {"customers", "order_items", "customer_analytics", "product_performance", "time_series_sales"} <= set(names)
     n = spark.sql("SELECT count(*) FROM customer_analytics WHERE total_orders > 0").first()[0]
     assert n == jobs.customer_features(spark, sf_dir).count()
+
+
+def test_fact_location_keys_resolve(spark, sf_dir):
+    wh = _fresh("loc-")
+    assert etl.run_etl(spark, sf_dir, wh).status == "success"
+    fact = spark.read.parquet(f"{wh}/fact_sales")
+    loc = spark.read.parquet(f"{wh}/dim_location")
+    assert fact.join(loc, "location_key", "left_anti").count() == 0
+    assert fact.where("location_key > 1").count() > 0
