@@ -17,8 +17,11 @@ def build_session(
     """Create (or reuse) a session with adaptive execution and skew handling on.
 
     On a cluster leave ``master`` unset so the launcher decides; the settings here only
-    switch on Spark features (AQE partition coalescing, skew-join splitting, UTC session
-    time) that every job in the package relies on.
+    switch on Spark features that every job relies on: AQE partition coalescing toward
+    128 MB shuffle partitions (set ``spark.sql.shuffle.partitions`` generously and let AQE
+    coalesce), skew-join splitting for hot sellers, products and customers, UTC session
+    time, and the RocksDB state store so streaming join and de-duplication state is kept
+    off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +30,9 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
