@@ -65,6 +65,10 @@ def insert_new_members(
         if order == "__order":
             new = new.drop("__order")
     stamped = new.withColumn("load_id", F.lit(load_id)).withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
+    if partition_by:
+        # Adaptive rebalancing before a partitioned write: few files per partition value,
+        # while a very large value (a busy month) is still split across several tasks.
+        stamped = stamped.hint("rebalance", *partition_by)
     writer = stamped.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
