@@ -47,6 +47,7 @@ def customer_profile(customers: DataFrame, state_regions: DataFrame) -> DataFram
     return with_region(base, state_regions, "customer_state", "customer_region")
 
 
+# Seeded customer tiers and their shares (Bronze 40%, Silver 30%, Gold 20%, Platinum 10%).
 TIER_LABELS = ["Bronze", "Silver", "Gold", "Platinum"]
 TIER_SHARES = [0.4, 0.3, 0.2, 0.1]
 

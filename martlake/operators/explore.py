@@ -408,6 +408,7 @@ WHERE f.purchase_time IS NOT NULL
 GROUP BY 1, 2"""
 
 
+# Price bands by quartile of mean selling price, lowest first.
 PRICE_BANDS = ["Low", "Medium", "High", "Premium"]
 
 

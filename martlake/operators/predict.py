@@ -23,6 +23,7 @@ from martlake.operators.keys import exact_quantiles, ordered_running_total
 from martlake.operators.rfm import bin_by_edges
 
 CHURN_FEATURES = ["frequency", "monetary_d", "recency_days", "tenure_days"]
+# Churn risk levels by upper probability bound (Critical above 0.75) and lifetime-value tiers by quartile.
 RISK_LEVELS = [(0.25, "Low"), (0.5, "Medium"), (0.75, "High")]
 CLV_TIERS = ["Low", "Medium", "High", "Top"]
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SCORE_COLUMNS = ["recency_score", "frequency_score", "monetary_score"]
+# Names of the four customer segments.
 SEGMENT_NAMES = {
     "vip": "VIP Customers",
     "at_risk": "At Risk Customers",

@@ -23,6 +23,7 @@ from martlake.operators.customers import CUSTOMER_ROW_SQL, one_row_per_customer,
 from martlake.operators.joins import lookup
 from martlake.operators.keys import assign_keys
 
+# Seeded seller tiers and their shares (Basic 60%, Premium 30%, Enterprise 10%).
 SELLER_TIERS = ["Basic", "Premium", "Enterprise"]
 SELLER_TIER_SHARES = [0.6, 0.3, 0.1]
 
