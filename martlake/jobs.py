@@ -14,7 +14,7 @@ from martlake import schemas
 from martlake.operators import customers as cust
 from martlake.operators import baskets, explore, generate, predict, quality, rfm, segments, warehouse
 from martlake.operators import fact as factmod
-from martlake.operators.joins import check_sizes
+from martlake.operators.joins import defer_size_checks
 from martlake.operators import views
 from martlake.plans import etl, models, segmentation, tables
 from martlake.session import checkpoint_root, scratch_path
@@ -27,9 +27,9 @@ DIMENSION_TABLES = ["customers", "products", "sellers", "state_regions", "catego
 
 
 def load(spark: SparkSession, source_dir: str) -> RawTables:
-    """The seven exports and two lookups of ``source_dir``, with dimension sizes checked."""
+    """The seven exports and two lookups of ``source_dir``; dimension sizes are checked together on first use."""
     raw = read_exports(spark, source_dir)
-    check_sizes([raw[n] for n in DIMENSION_TABLES if n in raw])
+    defer_size_checks([raw[n] for n in DIMENSION_TABLES if n in raw])
     return raw
 
 

@@ -23,8 +23,24 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 _checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
 
 
+# Tables whose checks are deferred: each maps to (weak references to) its whole group, so
+# the first decision that needs one of them checks the group in a single job.
+_deferred: "weakref.WeakKeyDictionary[DataFrame, list]" = weakref.WeakKeyDictionary()
+
+
+def defer_size_checks(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
+    """Check these tables together, in one job, when the first of them is needed."""
+    refs = [weakref.ref(df) for df in frames]
+    for df in frames:
+        _deferred[df] = (refs, max_rows)
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    if max_rows not in _checked.get(df, {}) and df in _deferred:
+        refs, group_rows = _deferred[df]
+        if group_rows == max_rows:
+            check_sizes([f for f in (r() for r in refs) if f is not None], max_rows)
     known = _checked.setdefault(df, {})
     if max_rows not in known:
         known[max_rows] = df.select(F.lit(1).alias("one")).limit(max_rows + 1).count() <= max_rows

@@ -173,3 +173,14 @@ def test_recency_as_of(spark, raw):
     m = {r["customer_id"]: r for r in rfm.rfm_measures(factmod.order_lines(raw), "2024-01-02 12:00:00").collect()}
     assert m["c1"]["recency"] == 0 and m["c1"]["frequency"] == 2
     assert m["c2"]["recency"] > 1000 and m["c2"]["monetary"] == D("20.00")
+
+
+def test_deferred_size_checks_run_once_for_the_group(spark):
+    from martlake.operators import joins
+
+    a = spark.range(3).withColumnRenamed("id", "k")
+    b = spark.range(5).withColumnRenamed("id", "k")
+    joins.defer_size_checks([a, b], max_rows=4)
+    assert joins.row_count_at_most(a, 4) is True
+    assert 4 in joins._checked[b] and joins._checked[b][4] is False
+    assert joins.row_count_at_most(b, 4) is False
