@@ -208,3 +208,17 @@ def test_fact_location_keys_resolve(spark, sf_dir):
     loc = spark.read.parquet(f"{wh}/dim_location")
     assert fact.join(loc, "location_key", "left_anti").count() == 0
     assert fact.where("location_key > 1").count() > 0
+
+
+def test_load_from_header_csv_exports(spark, sf_dir, duck):
+    from martlake.schemas import ALL_TABLES
+
+    src = tempfile.mkdtemp(prefix="csv-exports-")
+    for name in ALL_TABLES:
+        # Columns are written in reverse order to show they are bound by header name.
+        df = spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet"))
+        df.select(*reversed(df.columns)).write.option("header", True).csv(os.path.join(src, f"{name}.csv"))
+    wh = _fresh("csv-etl-")
+    summary = etl.run_etl(spark, src, wh, fmt="csv")
+    assert summary.status == "success", summary.error
+    assert_same_rows(etl.stored_fact(spark, wh), duck, etl.ETL_LOAD_SQL)
