@@ -8,6 +8,7 @@ all lines).
 
 from __future__ import annotations
 
+import threading
 import weakref
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 # Answers are remembered per DataFrame object (weakly), so a table checked once in a job
 # is not counted again by the next join that uses it.
 _checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+# Jobs may be planned from several threads at once (concurrent loads).
+_lock = threading.RLock()
 
 
 # Tables whose checks are deferred: each maps to (weak references to) its whole group, so
@@ -31,24 +34,31 @@ _deferred: "weakref.WeakKeyDictionary[DataFrame, list]" = weakref.WeakKeyDiction
 def defer_size_checks(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
     """Check these tables together, in one job, when the first of them is needed."""
     refs = [weakref.ref(df) for df in frames]
-    for df in frames:
-        _deferred[df] = (refs, max_rows)
+    with _lock:
+        for df in frames:
+            _deferred[df] = (refs, max_rows)
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    if max_rows not in _checked.get(df, {}) and df in _deferred:
-        refs, group_rows = _deferred[df]
-        if group_rows == max_rows:
-            check_sizes([f for f in (r() for r in refs) if f is not None], max_rows)
-    known = _checked.setdefault(df, {})
-    if max_rows not in known:
-        known[max_rows] = df.select(F.lit(1).alias("one")).limit(max_rows + 1).count() <= max_rows
-    return known[max_rows]
+    with _lock:
+        if max_rows not in _checked.get(df, {}) and df in _deferred:
+            refs, group_rows = _deferred[df]
+            if group_rows == max_rows:
+                check_sizes([f for f in (r() for r in refs) if f is not None], max_rows)
+        known = _checked.setdefault(df, {})
+        if max_rows not in known:
+            known[max_rows] = df.select(F.lit(1).alias("one")).limit(max_rows + 1).count() <= max_rows
+        return known[max_rows]
 
 
 def check_sizes(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
     """Run the bounded row counts of several tables in one Spark job and remember them."""
+    with _lock:
+        _check_sizes(frames, max_rows)
+
+
+def _check_sizes(frames: list[DataFrame], max_rows: int) -> None:
     pending = [df for df in frames if max_rows not in _checked.get(df, {})]
     if not pending:
         return

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,17 +84,36 @@ def _conformed(rows: DataFrame, table: str) -> DataFrame:
     return conform(rows, keyless, schemas.DEFAULTS)
 
 
+def run_concurrently(*steps) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        for future in futures:
+            future.result()
+
+
+def dimension_steps(spark: SparkSession, raw: RawTables, wh: str, load_id: str) -> list:
+    """The four independent dimension loads of one run."""
+    return [
+        lambda: insert_new_members(
+            spark, _conformed(warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
+                              "dim_customer"),
+            table_path(wh, "dim_customer"), ["customer_id"], "customer_key", load_id),
+        lambda: insert_new_members(
+            spark, _conformed(warehouse.product_dimension_rows(raw["products"], raw["category_labels"]),
+                              "dim_product"),
+            table_path(wh, "dim_product"), ["product_id"], "product_key", load_id),
+        lambda: insert_new_members(
+            spark, _conformed(warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"]),
+                              "dim_seller"),
+            table_path(wh, "dim_seller"), ["seller_id"], "seller_key", load_id),
+        lambda: _load_locations(spark, raw, wh, load_id),
+    ]
+
+
 def load_dimensions(spark: SparkSession, raw: RawTables, wh: str, load_id: str) -> None:
-    insert_new_members(spark, _conformed(warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
-                                         "dim_customer"),
-                       table_path(wh, "dim_customer"), ["customer_id"], "customer_key", load_id)
-    insert_new_members(spark, _conformed(warehouse.product_dimension_rows(raw["products"], raw["category_labels"]),
-                                         "dim_product"),
-                       table_path(wh, "dim_product"), ["product_id"], "product_key", load_id)
-    insert_new_members(spark, _conformed(warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"]),
-                                         "dim_seller"),
-                       table_path(wh, "dim_seller"), ["seller_id"], "seller_key", load_id)
-    _load_locations(spark, raw, wh, load_id)
+    """Insert new customers, products, sellers and places; the tables load concurrently."""
+    run_concurrently(*dimension_steps(spark, raw, wh, load_id))
 
 
 def _load_locations(spark: SparkSession, raw: RawTables, wh: str, load_id: str) -> None:
@@ -191,16 +211,20 @@ def run_etl(
                      "state_regions", "category_labels"):
             if name not in raw:
                 raise FileNotFoundError(f"export {name} is required for the load")
-        load_dimensions(spark, raw, wh, load_id)
         fact = factmod.order_lines(raw)
-        load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end)
+        # Dimensions and the calendar are independent of each other; the fact needs them all.
+        run_concurrently(*dimension_steps(spark, raw, wh, load_id),
+                         lambda: load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end))
         load_fact(spark, keyed_fact_rows(spark, raw, fact, wh), wh, load_id)
-        dropped_lines(raw).write.mode("overwrite").parquet(table_path(wh, f"reports/dropped_lines/load_id={load_id}"))
-        conflicting_members(raw).write.mode("overwrite").parquet(
-            table_path(wh, f"reports/conflicting_ids/load_id={load_id}"))
-        report = quality.quality_report(raw, fact)
-        nested = quality.nested_quality_report(report)
-        nested.coalesce(1).write.mode("overwrite").json(table_path(wh, f"reports/quality/load_id={load_id}"))
+        nested = quality.nested_quality_report(quality.quality_report(raw, fact))
+        run_concurrently(
+            lambda: dropped_lines(raw).write.mode("overwrite").parquet(
+                table_path(wh, f"reports/dropped_lines/load_id={load_id}")),
+            lambda: conflicting_members(raw).write.mode("overwrite").parquet(
+                table_path(wh, f"reports/conflicting_ids/load_id={load_id}")),
+            lambda: nested.coalesce(1).write.mode("overwrite").json(
+                table_path(wh, f"reports/quality/load_id={load_id}")),
+        )
         summary.quality_score = spark.read.json(table_path(wh, f"reports/quality/load_id={load_id}")) \
             .first()["data_quality_score"]
     except Exception as exc:  # the summary reports the failure; the caller decides what to do
