@@ -7,6 +7,8 @@ centroids). Jobs that write tables put them under the session's checkpoint folde
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -412,16 +414,22 @@ def clv_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return pred.select("customer_id", "current_clv", "predicted_clv_12m", "predicted_clv_24m", "clv_tier")
 
 
+def _both(first, second):
+    """Compute two independent results as concurrent Spark job chains."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        a, b = pool.submit(first), pool.submit(second)
+        return a.result(), b.result()
+
+
 def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    training, _, pred = _churn(spark, source_dir)
+    (training, _, pred), clv_pred = _both(lambda: _churn(spark, source_dir), lambda: _clv(spark, source_dir))
     churn = predict.classification_metrics(pred, training)
-    clv = predict.regression_metrics(_clv(spark, source_dir))
+    clv = predict.regression_metrics(clv_pred)
     return churn.unionByName(clv)
 
 
 def customer_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    segmented = _segmented(spark, source_dir)
-    _, _, pred = _churn(spark, source_dir)
+    segmented, (_, _, pred) = _both(lambda: _segmented(spark, source_dir), lambda: _churn(spark, source_dir))
     return models.customer_insights(fact_lines(spark, source_dir), segmented, pred)
 
 
