@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -171,10 +173,14 @@ def fit_clv(training: DataFrame, seed: int = 42):
         model = Pipeline(stages=[assembler, est]).fit(data)
         return lambda df: model.transform(df).drop("features")
 
-    scores = {}
-    for kind in ("ratio", "linear", "gbt"):
+    def score(kind):
         predict = make(kind, fit_part)
-        scores[kind] = _mse(predict(val_part).withColumn("p", F.greatest(F.col("raw"), F.lit(0.0))), "p")
+        return _mse(predict(val_part).withColumn("p", F.greatest(F.col("raw"), F.lit(0.0))), "p")
+
+    kinds = ("ratio", "linear", "gbt")
+    # The candidates are independent, so they are fitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        scores = dict(zip(kinds, pool.map(score, kinds)))
     best = min(scores, key=lambda k: (scores[k], k != "ratio"))
     return make(best, train), best, scores
 
