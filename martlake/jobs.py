@@ -35,6 +35,13 @@ def load(spark: SparkSession, source_dir: str) -> RawTables:
     return raw
 
 
+def _both(first, second):
+    """Compute two independent results as concurrent Spark job chains."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        a, b = pool.submit(first), pool.submit(second)
+        return a.result(), b.result()
+
+
 def fact_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines kept by a load, with their order attributes and parsed times."""
     return factmod.order_lines(load(spark, source_dir))
@@ -338,11 +345,13 @@ def kmeans_elbow(spark: SparkSession, source_dir: str) -> DataFrame:
 def segmentation_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segments every scored buyer and stores them with resolved customer keys."""
     raw = load(spark, source_dir)
-    segmented = _segmented(spark, source_dir)
     wh = _fresh_warehouse(spark)
-    dim = tables.insert_new_members(
-        spark, warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
-        tables.table_path(wh, "dim_customer"), ["customer_id"], "customer_key", tables.new_load_id())
+    segmented, dim = _both(
+        lambda: _segmented(spark, source_dir),
+        lambda: tables.insert_new_members(
+            spark, warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
+            tables.table_path(wh, "dim_customer"), ["customer_id"], "customer_key", tables.new_load_id()),
+    )
     segmentation.store_segments(spark, segmented, dim, tables.table_path(wh, "ml_customer_segments"))
     return segmented.select("customer_id", *segments.SCORE_COLUMNS, "rfm_score", "segment_name")
 
@@ -365,9 +374,13 @@ def segment_writeback(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _fresh_warehouse(spark)
     dim = warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"])
     path = tables.table_path(wh, "dim_customer_snapshots")
-    tables.overwrite_snapshot(dim.withColumn("customer_segment", F.lit(None).cast("string")), path, "0")
+    segmented, _ = _both(
+        lambda: _segmented(spark, source_dir),
+        lambda: tables.overwrite_snapshot(
+            dim.withColumn("customer_segment", F.lit(None).cast("string")), path, "0"),
+    )
     previous = spark.read.parquet(f"{path}/snapshot=0")
-    segmented = _segmented(spark, source_dir).select("customer_id", F.col("segment_name").alias("new_segment"))
+    segmented = segmented.select("customer_id", F.col("segment_name").alias("new_segment"))
     updated = previous.join(segmented, "customer_id", "left").withColumn(
         "customer_segment", F.coalesce("new_segment", "customer_segment")).drop("new_segment")
     target = tables.overwrite_snapshot(updated, path, "1")
@@ -414,13 +427,6 @@ def clv_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return pred.select("customer_id", "current_clv", "predicted_clv_12m", "predicted_clv_24m", "clv_tier")
 
 
-def _both(first, second):
-    """Compute two independent results as concurrent Spark job chains."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        a, b = pool.submit(first), pool.submit(second)
-        return a.result(), b.result()
-
-
 def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     (training, _, pred), clv_pred = _both(lambda: _churn(spark, source_dir), lambda: _clv(spark, source_dir))
     churn = predict.classification_metrics(pred, training)
