@@ -1,0 +1,37 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martlake.session import materialize
+
+
+def _to_least_neighbour(links: DataFrame) -> DataFrame:
+    """Every node with the smallest of itself and its neighbours, beside each neighbour."""
+    least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    return links.join(least, "a")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest reachable node (``component``) of every node (``node``) in links ``a`` - ``b``.
+
+    Alternates two steps until nothing changes: link a node's larger neighbours to the least
+    of its neighbourhood, then its smaller ones. The number of rounds grows with the
+    logarithm of a component's width, and no step gathers a node's neighbours in one place.
+    """
+    links = links.select("a", "b").where("a != b")
+    seen = None
+    while True:
+        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _to_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        near = _to_least_neighbour(large.where("a != b").distinct())
+        small = near.select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("x"))
+        links = materialize(small.select(F.col("x.a"), F.col("x.least").alias("b")).where("a != b").distinct())
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            break
+        seen = state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
