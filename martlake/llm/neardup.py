@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.llm import bloom
 from martlake.llm.blocks import Block, RangeHash, mix, packed_rows, text_blocks, whole_groups
 from martlake.llm.components import connected_components
 from martlake.session import materialize
@@ -32,6 +33,7 @@ _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(0, 2**31, HASHES, dtype=np.int64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _draw.integers(0, 2**32, HASHES, dtype=np.int64).astype(np.uint32)
 BLOCK_ROWS = 2_000
+FILTER_BYTES, PROBES = 64 << 20, 4
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,12 +194,20 @@ def pairs_apart(members: DataFrame, sets: DataFrame, parts: DataFrame, needed: d
 def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    owners = materialize(sets.join(wanted, "set_id").select("set_id", "text_id"))
+    # Only texts that may be wanted leave the scan, as shingles; the join removes false answers.
+    maybe = docs.sparkSession.sparkContext.broadcast(
+        bloom.build(owners, "text_id", owners.count(), 12, PROBES, FILTER_BYTES))
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            kinds, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            batch = batch.take(pa.array(first[bloom.contains(maybe.value, kinds.view(np.uint64), PROBES)]))
             for block in text_blocks(batch.column(1), lower=True):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first_row, len(block)), packed_rows(*shingle_sets(block, words))],
-                    ["set_id", "shingles"])
+                    ["text_id", "shingles"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,10 +219,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    owners = sets.join(wanted, "set_id").select("set_id", "text_id")
-    texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(owners, "text_id").dropDuplicates(["set_id"])
-    full = materialize(texts.select("set_id", "text").mapInArrow(spell, "set_id long, shingles binary"))
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(spell, "text_id long, shingles binary")
+    full = materialize(texts.join(owners, "text_id").dropDuplicates(["set_id"]).select("set_id", "shingles"))
     return (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
             .select("a", "b", "left", "right").mapInArrow(measure, "a long, b long"))
 
