@@ -8,7 +8,8 @@ Survivors are confirmed on their full shingle sets.
 
 Within a band's bucket, members are first compared only with the bucket's hub, the member
 that shares buckets with the most others. This joins almost every group in linear time.
-Members that are still apart are then compared pair by pair, without writing the pairs out.
+Members that are still apart are then compared pair by pair, where they lie; only links that
+join groups are written out.
 """
 
 from __future__ import annotations
@@ -154,49 +155,104 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, needed: dict[int, int]) -> D
             .select("a", "b", "left", "right").mapInArrow(prune, "a long, b long"))
 
 
-def pairs_apart(members: DataFrame, sets: DataFrame, parts: DataFrame, needed: dict[int, int]) -> DataFrame:
-    """Likely pairs in one bucket whose sets are in different components so far.
+def dealt(rows: DataFrame, group: str) -> DataFrame:
+    """Rows of a ``group`` of ``n`` members dealt out in pairs of blocks (``cell``), so that any two
+    members meet and no task holds more than two blocks."""
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    return (rows.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumn("cell", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
+            .withColumn("alone", F.col("block") == F.col("other")))
+
+
+def pairs_in_cells(table: pa.Table, made: np.ndarray, needed: dict[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Likely pairs of rows that share a cell but not a component, rows a fixed distance apart at a time."""
+    cell, part, block, alone = (table[c].to_numpy() for c in ("cell", "part", "block", "alone"))
+    at = np.arange(len(cell))
+    for step in range(1, len(cell)):
+        at = at[at < len(cell) - step]
+        at = at[cell[at] == cell[at + step]]
+        if not len(at):
+            return
+        a = at[(part[at] != part[at + step]) & (alone[at] | (block[at] != block[at + step]))]
+        a = a[plausible(made, made, a, a + step, needed)]
+        yield a, a + step
 
-    Large buckets are dealt out in pairs of blocks, so no task holds more than two blocks.
+
+def possible_groups(members: DataFrame, sets: DataFrame, parts: DataFrame, needed: dict[int, int]) -> DataFrame:
+    """Sets that may still be linked across components: set_id and a group for those that may meet.
+
+    Only a forest of the likely pairs is written, so a group costs no more rows than members.
     """
-    placed = members.join(parts.toDF("set_id", "part"), "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
+    placed = members.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    rows = (placed.join(split.select("band"), "band").withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumn("cell", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")))
-            .withColumn("alone", F.col("block") == F.col("other"))
-            .join(sets.select("set_id", "signature"), "set_id")
+    rows = (dealt(placed.join(split.select("band"), "band"), "band").join(sets.select("set_id", "signature"), "set_id")
             .select("cell", "set_id", "part", "block", "alone", "signature"))
 
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        cell, ids, part, block = (table[c].to_numpy() for c in ("cell", "set_id", "part", "block"))
-        alone, made, found = table["alone"].to_numpy(), _matrix(table["signature"]), []
-        at = np.arange(len(cell) - 1)
-        for step in range(1, len(cell)):
-            at = at[at < len(cell) - step]
-            at = at[cell[at] == cell[at + step]]
-            if not len(at):
-                break
-            a = at[(part[at] != part[at + step]) & (alone[at] | (block[at] != block[at + step]))]
-            a = a[plausible(made, made, a, a + step, needed)]
-            found.append(np.stack([ids[a], ids[a + step]]))
-        pairs = np.sort(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
-            yield compare(table)
+            ids, root = table["set_id"].to_numpy(), np.arange(len(table))
+            for a, b in pairs_in_cells(table, _matrix(table["signature"]), needed):
+                while (root[a] != root[b]).any():
+                    least = np.minimum(root[a], root[b])
+                    for x in (a, b, root[a], root[b]):
+                        np.minimum.at(root, x, least)
+            joined = root != np.arange(len(root))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[root[joined]])], ["a", "b"])
 
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(by_cell, "a long, b long").distinct()
+    links = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(forest, "a long, b long").distinct()
+    return connected_components(links).toDF("set_id", "group")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def links_apart(
+    groups: DataFrame, docs: DataFrame, sets: DataFrame, parts: DataFrame, needed: dict[int, int], words: int, percent: int,
+) -> DataFrame:
+    """Links that join components: likely pairs of each group, confirmed where they are compared."""
+    placed = groups.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
+    rows = (dealt(placed.join(sizes, "group"), "group").join(sets.select("set_id", "signature"), "set_id")
+            .join(full_sets(groups, docs, sets, words), "set_id")
+            .select("cell", "set_id", "part", "block", "alone", "signature", "shingles"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell"):
+            ids, found = table["set_id"].to_numpy(), []
+            shingles = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+            names, part = np.unique(table["part"].to_numpy(), return_inverse=True)
+            root = list(range(len(names)))
+
+            def top(x: int) -> int:
+                while root[x] != x:
+                    root[x] = x = root[root[x]]
+                return x
+
+            for a, b in pairs_in_cells(table, _matrix(table["signature"]), needed):
+                for i, j in zip(a.tolist(), b.tolist()):
+                    x, y = top(part[i]), top(part[j])
+                    if x != y and similar(shingles[i], shingles[j], percent):
+                        root[x] = y
+                        found.append((ids[i], ids[j]))
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    owners = materialize(sets.join(wanted, "set_id").select("set_id", "text_id"))
-    # Only texts that may be wanted leave the scan, as shingles; the join removes false answers.
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """True if two sets of distinct hashes have ``percent`` % of their union in common."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def full_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """set_id and all shingles of the wanted sets.
+
+    Only texts that may be wanted leave the scan, as shingles; the join removes false answers.
+    """
+    owners = materialize(sets.join(wanted.select("set_id"), "set_id").select("set_id", "text_id"))
     maybe = docs.sparkSession.sparkContext.broadcast(
         bloom.build(owners, "text_id", owners.count(), 12, PROBES, FILTER_BYTES))
 
@@ -209,18 +265,20 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
                     [batch.column(0).slice(block.first_row, len(block)), packed_rows(*shingle_sets(block, words))],
                     ["text_id", "shingles"])
 
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(spell, "text_id long, shingles binary")
+    return materialize(texts.join(owners, "text_id").dropDuplicates(["set_id"]).select("set_id", "shingles"))
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            keep = [similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent)
+                    for pair in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(spell, "text_id long, shingles binary")
-    full = materialize(texts.join(owners, "text_id").dropDuplicates(["set_id"]).select("set_id", "shingles"))
+    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), docs, sets, words)
     return (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
             .select("a", "b", "left", "right").mapInArrow(measure, "a long, b long"))
 
@@ -243,13 +301,13 @@ def near_duplicates(
     sets = materialize(filled.dropDuplicates(["set_id"]).select("set_id", "text_id", "signature"))
     members = materialize(band_members(sets))
     links = materialize(confirmed(likely_pairs(hub_pairs(members), sets, needed), docs, sets, words, percent))
-    parts = connected_components(links)
-    apart = materialize(pairs_apart(members, sets, parts, needed))
-    if not apart.isEmpty():
-        more = confirmed(apart, docs, sets, words, percent)
-        parts = connected_components(links.unionAll(more))
+    parts = connected_components(links).toDF("set_id", "part")
+    groups = possible_groups(members, sets, parts, needed)
+    if not groups.isEmpty():
+        more = links_apart(groups, docs, sets, parts, needed, words, percent)
+        parts = connected_components(links.unionAll(more)).toDF("set_id", "part")
     owners = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    grouped = owners.join(parts.toDF("set_id", "part"), "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
+    grouped = owners.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
     least = grouped.groupBy("part").agg(F.min("first").alias("component_id"))
     named = grouped.join(least, "part").select("set_id", "component_id")
     return (signed.join(named, "set_id", "left")
