@@ -19,9 +19,9 @@ from martlake.operators import fact as factmod
 from martlake.operators.joins import defer_size_checks
 from martlake.operators import views
 from martlake.plans import etl, models, segmentation, tables
-from martlake.session import checkpoint_root, scratch_path
+from martlake.session import checkpoint_root, materialize, scratch_path
 from martlake.sources.raw import RawTables, read_exports
-from martlake.sources.sinks import write_csv
+from martlake.sources.sinks import write_csv, write_json_report
 
 
 # Tables that are joined as dimensions or lookups; their broadcast size checks run together.
@@ -203,8 +203,11 @@ def region_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality report, also written as nested JSON under the checkpoint folder."""
     raw = load(spark, source_dir)
-    return quality.quality_report(raw, factmod.order_lines(raw))
+    report = materialize(quality.quality_report(raw, factmod.order_lines(raw)))
+    write_json_report(quality.nested_quality_report(report), scratch_path(spark, "quality-report"))
+    return report
 
 
 def quality_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,6 +252,11 @@ def _fresh_warehouse(spark: SparkSession) -> str:
     return scratch_path(spark, "warehouse")
 
 
+def _write_conflicts(raw: RawTables, wh: str) -> None:
+    """Store the ids that the exports send with differing rows beside the dimensions."""
+    etl.conflicting_members(raw).write.parquet(tables.table_path(wh, "reports/conflicting_ids"))
+
+
 def etl_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every export into a new warehouse and return the stored fact lines."""
     wh = _fresh_warehouse(spark)
@@ -261,6 +269,7 @@ def etl_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_customer_load(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
     wh = _fresh_warehouse(spark)
+    _write_conflicts(raw, wh)
     rows = warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"])
     stored = tables.insert_new_members(spark, rows, tables.table_path(wh, "dim_customer"), ["customer_id"],
                                        "customer_key", tables.new_load_id())
@@ -281,6 +290,7 @@ def dim_product_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_seller_load(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
     wh = _fresh_warehouse(spark)
+    _write_conflicts(raw, wh)
     rows = warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"])
     stored = tables.insert_new_members(spark, rows, tables.table_path(wh, "dim_seller"), ["seller_id"],
                                        "seller_key", tables.new_load_id())

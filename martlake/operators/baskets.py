@@ -90,8 +90,8 @@ def rules_table(rules: DataFrame) -> DataFrame:
         F.col("antecedent").alias("antecedent_products"), F.col("consequent").alias("consequent_products"),
         F.col("support").cast("decimal(8,6)").alias("support_value"),
         F.col("confidence").cast("decimal(8,6)").alias("confidence_value"),
-        F.col("lift").try_cast("decimal(8,4)").alias("lift_value"),
-        F.col("conviction").try_cast("decimal(8,4)").alias("conviction_value"),
+        F.col("lift").cast("double").alias("lift_value"),
+        F.col("conviction").cast("double").alias("conviction_value"),
         "rule_strength", now.alias("created_date"), now.alias("last_updated"),
     )
 

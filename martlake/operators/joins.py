@@ -1,6 +1,6 @@
 """Joins against dimension and lookup tables with a checked broadcast size.
 
-A side is broadcast only after a cheap bounded count (``limit(n + 1).count()``) proves
+A side is broadcast only after a count, which reads no columns and stays distributed, proves
 it has at most ``max_rows`` rows; otherwise the join is a shuffle join, where adaptive
 execution splits skewed partitions (for example one seller holding a large share of
 all lines).
@@ -40,7 +40,7 @@ def defer_size_checks(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    """True when ``df`` has at most ``max_rows`` rows."""
     with _lock:
         if max_rows not in _checked.get(df, {}) and df in _deferred:
             refs, group_rows = _deferred[df]
@@ -48,12 +48,12 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
                 check_sizes([f for f in (r() for r in refs) if f is not None], max_rows)
         known = _checked.setdefault(df, {})
         if max_rows not in known:
-            known[max_rows] = df.select(F.lit(1).alias("one")).limit(max_rows + 1).count() <= max_rows
+            known[max_rows] = df.count() <= max_rows
         return known[max_rows]
 
 
 def check_sizes(frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
-    """Run the bounded row counts of several tables in one Spark job and remember them."""
+    """Run the row counts of several tables in one Spark job and remember them."""
     with _lock:
         _check_sizes(frames, max_rows)
 
@@ -62,8 +62,7 @@ def _check_sizes(frames: list[DataFrame], max_rows: int) -> None:
     pending = [df for df in frames if max_rows not in _checked.get(df, {})]
     if not pending:
         return
-    parts = [df.select(F.lit(1).alias("one")).limit(max_rows + 1).select(F.lit(i).alias("t"))
-             for i, df in enumerate(pending)]
+    parts = [df.select(F.lit(i).alias("t")) for i, df in enumerate(pending)]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionAll(part)

@@ -48,7 +48,7 @@ def assign_keys(
     ``order_column`` must be unique and non-NULL; keys follow its order inside each hash
     bucket, so the same input always gets the same keys.
     """
-    b = _buckets_for(rows, buckets)
+    b = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     bucketed = rows.withColumn("__bucket", F.pmod(F.xxhash64(order_column), F.lit(b)))
     counts = bucketed.groupBy("__bucket").agg(F.count("*").alias("__n"))
     offsets = F.broadcast(_offsets(counts, "__bucket", "__n"))

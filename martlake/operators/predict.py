@@ -79,12 +79,17 @@ def risk_level(p: Column) -> Column:
     return expr.otherwise("Critical")
 
 
+FIT_PARTITIONS = 32  # fixed, so that the same rows give the same forest on any cluster
+
+
 def fit_churn(training: DataFrame, seed: int = 42, trees: int = 60, depth: int = 6):
     """Random forest fitted on the 'train' rows."""
     data = _assembled(training)
     rf = RandomForestClassifier(labelCol="churned", featuresCol="features", numTrees=trees, maxDepth=depth,
                                 seed=seed, probabilityCol="prob")
-    return rf.fit(data.where(F.col("split") == "train"))
+    # Bootstrap samples depend on where rows lie, so place and order them by customer.
+    train = data.where(F.col("split") == "train").repartition(FIT_PARTITIONS, "customer_id")
+    return rf.fit(train.sortWithinPartitions("customer_id"))
 
 
 def churn_predictions(training: DataFrame, model) -> DataFrame:

@@ -82,9 +82,9 @@ def quality_revenue_summary(raw: RawTables, fact: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- names and contacts
-ASCII_ONLY = r"^[\x00-\x7F]*$"
-PHONE_PATTERN = r"^09[0-9]{8}$"
-EMAIL_PATTERN = r"^[^@\t\n\x0B\f\r ]+@[^@\t\n\x0B\f\r ]*\.example\.(com|net|org)$"
+ASCII_ONLY = r"^[\x00-\x7F]*\z"
+PHONE_PATTERN = r"^09[0-9]{8}\z"
+EMAIL_PATTERN = r"^[^@\t\n\x0B\f\r ]+@[^@\t\n\x0B\f\r ]*\.example\.(com|net|org)\z"
 
 
 def _pct(part: str, whole: str) -> Column:
@@ -188,12 +188,21 @@ RELATIONSHIPS = [
 ]
 
 
+# Columns that identify a row of each child table; rows that agree on them are copies.
+ROW_KEYS = {
+    "order_headers": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"],
+    "order_reviews": ["order_id", "review_id"],
+}
+
+
 def foreign_key_orphans(raw: RawTables, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Per relationship, distinct child rows and distinct keys whose parent row is missing."""
     parts = []
     for child, column, parent, parent_column in RELATIONSHIPS:
         per_key = (
-            raw[child].distinct().where(F.col(column).isNotNull())
+            raw[child].select(*dict.fromkeys([*ROW_KEYS[child], column])).distinct().where(F.col(column).isNotNull())
             .groupBy(column).agg(F.count("*").alias("rows"))
         )
         parents = raw[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
@@ -224,7 +233,7 @@ def raw_extract_profile(raw: RawTables, names: list[str]) -> DataFrame:
         parts.append(per_row.agg(
             F.lit(name).alias("table_name"),
             F.lit(True).alias("present"),
-            F.sum("__n").cast("bigint").alias("rows_read"),
+            F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows_read"),
             F.count("*").alias("distinct_rows"),
             F.count_distinct(first).alias("distinct_keys"),
         ))
@@ -239,15 +248,20 @@ def raw_extract_profile(raw: RawTables, names: list[str]) -> DataFrame:
 
 def installments_per_order(payments: DataFrame) -> DataFrame:
     """Per order over distinct payment rows: installment sum (0 when all NULL) and row count."""
-    return payments.distinct().groupBy("order_id").agg(
+    columns = ["order_id", "payment_sequential", "payment_installments"]
+    return payments.select(*columns).distinct().groupBy("order_id").agg(
         F.coalesce(F.sum("payment_installments"), F.lit(0)).cast("bigint").alias("payment_installments"),
         F.count("*").alias("payment_rows"),
     )
 
 
 def review_times(reviews: DataFrame) -> DataFrame:
-    """Distinct review rows with creation and answer times parsed (bad text becomes NULL)."""
-    return reviews.distinct().select(
+    """Distinct review rows with creation and answer times parsed (bad text becomes NULL).
+
+    Rows that agree on review and order are copies, so the long texts are left out first.
+    """
+    columns = ["review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"]
+    return reviews.select(*columns).distinct().select(
         "review_id", "order_id", "review_score",
         parse_time("review_creation_date").alias("review_created"),
         parse_time("review_answer_timestamp").alias("review_answered"),

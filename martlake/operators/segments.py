@@ -73,6 +73,8 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Gener
 
 
 def _cluster_group(pdf: pd.DataFrame, restarts: int, seed: int) -> pd.DataFrame:
+    # The random starts pick rows by position, so the rows need an order of their own.
+    pdf = pdf.sort_values(SCORE_COLUMNS, ignore_index=True)
     k = int(pdf["k"].iloc[0])
     pts = pdf[SCORE_COLUMNS].to_numpy(dtype=float)
     w = pdf["weight"].to_numpy(dtype=float)

@@ -215,7 +215,9 @@ def run_etl(
         # Dimensions and the calendar are independent of each other; the fact needs them all.
         run_concurrently(*dimension_steps(spark, raw, wh, load_id),
                          lambda: load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end))
-        load_fact(spark, keyed_fact_rows(spark, raw, fact, wh), wh, load_id)
+        # Lines, not orders, are looked up: a load stopped while its files were being published may
+        # have left some lines of an order behind, and the next run adds the rest.
+        load_fact(spark, keyed_fact_rows(spark, raw, fact, wh), wh, load_id, key=["order_id", "order_item_id"])
         nested = quality.nested_quality_report(quality.quality_report(raw, fact))
         run_concurrently(
             lambda: dropped_lines(raw).write.mode("overwrite").parquet(

@@ -1,6 +1,6 @@
 """Reading exports and writing results."""
 
 from martlake.sources.raw import RawTables, read_exports, read_table
-from martlake.sources.sinks import write_csv, write_json_report, write_table
+from martlake.sources.sinks import write_csv, write_json_report
 
-__all__ = ["RawTables", "read_exports", "read_table", "write_csv", "write_json_report", "write_table"]
+__all__ = ["RawTables", "read_exports", "read_table", "write_csv", "write_json_report"]

@@ -55,14 +55,22 @@ def _bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(cols)
 
 
+# Exports whose quoted values can hold line breaks.
+FREE_TEXT = {"order_reviews"}
+
+
 def read_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     fmt: str = "parquet",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read one table at ``path`` in ``fmt`` (parquet or csv) with the declared ``schema``.
 
+    CSV quotes are doubled inside quoted values. ``multi_line`` lets quoted values hold line
+    breaks, at the price of one task per file.
+
     Raises ``FileNotFoundError`` when the path does not exist.
     """
     try:
@@ -71,7 +79,8 @@ def read_table(
         elif fmt == "csv":
             # Every column is read as text and then bound by header name, never by position:
             # inference would drop leading zeros of phones and postcodes.
-            raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+            raw = spark.read.option("header", True).option("inferSchema", False) \
+                .option("escape", '"').option("multiLine", multi_line).csv(path)
             df = _bind_by_name(raw, schema)
         else:
             raise ValueError(f"unsupported format {fmt!r}")
@@ -101,7 +110,7 @@ def read_exports(
     for name in wanted:
         path = f"{base}/{name}.{fmt}"
         try:
-            out.frames[name] = read_table(spark, path, table_schemas[name], fmt)
+            out.frames[name] = read_table(spark, path, table_schemas[name], fmt, multi_line=name in FREE_TEXT)
         except FileNotFoundError:
             log.warning("export %s not found at %s; skipped", name, path)
             out.missing.append(name)
