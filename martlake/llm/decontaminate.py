@@ -159,7 +159,7 @@ def find_leaks(
 
 def _hits(block: Block, index: ItemIndex) -> Iterator[tuple]:
     data, offsets, places = normalise(block)
-    seen: set[tuple] = set()
+    found = []
     for row, item, band in index.bands(data, offsets).tolist():
         text = data[offsets[row]:offsets[row + 1]]
         wanted = index.data[index.offsets[item]:index.offsets[item + 1]]
@@ -169,9 +169,13 @@ def _hits(block: Block, index: ItemIndex) -> Iterator[tuple]:
         region = text[low:high]
         exact = region.tobytes().find(wanted.tobytes())
         hit = (0, exact, exact + len(wanted)) if exact >= 0 else align(wanted, region, most)
-        if hit and (row, item, low + hit[1]) not in seen:
-            seen.add((row, item, low + hit[1]))
+        if hit:
+            found.append((hit[0], row, item, low + hit[1], low + hit[2]))
+    taken: dict[tuple, list] = {}
+    for edits, row, item, start, end in sorted(found):  # bands overlap: keep the best of overlapping hits
+        if all(end <= s or e <= start for s, e in taken.setdefault((row, item), [])):
+            taken[row, item].append((start, end))
             base = block.offsets[row]
-            ends = places[offsets[row] + low + np.array([hit[1], hit[2] - 1])] + [0, 1]
-            start, end = (len(block.data[base:x].tobytes().decode("utf-8", "ignore")) for x in ends)
-            yield block.first_row + row, index.ids[item], hit[0], start, end
+            ends = places[offsets[row] + np.array([start, end - 1])] + [0, 1]
+            begin, stop = (len(block.data[base:x].tobytes().decode("utf-8", "ignore")) for x in ends)
+            yield block.first_row + row, index.ids[item], edits, begin, stop

@@ -37,6 +37,8 @@ def block_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def fit_classifier(features: np.ndarray, bounds: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression over binary features; the last one is the constant."""
     weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-6)
+    if not len(target):
+        weights[-1] = -30  # nothing is known to be wrong with anything
     rows = np.repeat(np.arange(len(target)), np.diff(bounds))
     for _ in range(TRAIN_STEPS if len(target) else 0):
         score = np.bincount(rows, weights[features], len(target)) + weights[-1]

@@ -161,7 +161,7 @@ def repeated_ranges(rows: DataFrame, unit: type, size: int, earlier: bool, hot_r
                 first.append(at - bounds[string])
                 keys.append(hashes(at, at + size))
             string, first = np.concatenate(strings), np.concatenate(first)
-            kinds, back = np.unique(np.concatenate(keys) ^ bucket[string].view(np.uint64), return_inverse=True)
+            kinds, back = np.unique(mix(np.concatenate(keys)) ^ bucket[string].view(np.uint64), return_inverse=True)
             places = np.bincount(back, n[string], len(kinds))[back]
             low = np.full(len(kinds), 2**63 - 1)
             np.minimum.at(low, back, least[string])
