@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.session import materialize
+from martlake.session import scratch_path
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared scratch folder and read again.
+
+    Unlike a checkpoint, the table has its true size and no more partitions than that calls
+    for, so small tables are joined by broadcast and shuffled from few tasks.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "links")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _to_least_neighbour(links: DataFrame) -> DataFrame:
@@ -28,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = _to_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         near = _to_least_neighbour(large.where("a != b").distinct())
         small = near.select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("x"))
-        links = materialize(small.select(F.col("x.a"), F.col("x.least").alias("b")).where("a != b").distinct())
+        links = stored(small.select(F.col("x.a"), F.col("x.least").alias("b")).where("a != b").distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             break

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm import bloom
 from martlake.llm.blocks import Block, RangeHash, mix, packed_rows, text_blocks, whole_groups
-from martlake.llm.components import connected_components
+from martlake.llm.components import connected_components, stored
 from martlake.session import materialize
 
 BANDS, BAND_ROWS = 24, 5
@@ -252,7 +252,7 @@ def full_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -
 
     Only texts that may be wanted leave the scan, as shingles; the join removes false answers.
     """
-    owners = materialize(sets.join(wanted.select("set_id"), "set_id").select("set_id", "text_id"))
+    owners = stored(sets.join(wanted.select("set_id"), "set_id").select("set_id", "text_id"))
     maybe = docs.sparkSession.sparkContext.broadcast(
         bloom.build(owners, "text_id", owners.count(), 12, PROBES, FILTER_BYTES))
 
@@ -300,7 +300,7 @@ def near_duplicates(
     filled = signed.where("set_id is not null")
     sets = materialize(filled.dropDuplicates(["set_id"]).select("set_id", "text_id", "signature"))
     members = materialize(band_members(sets))
-    links = materialize(confirmed(likely_pairs(hub_pairs(members), sets, needed), docs, sets, words, percent))
+    links = stored(confirmed(likely_pairs(hub_pairs(members), sets, needed), docs, sets, words, percent))
     parts = connected_components(links).toDF("set_id", "part")
     groups = possible_groups(members, sets, parts, needed)
     if not groups.isEmpty():
