@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import customers as cust
-from martlake.operators import baskets, explore, generate, predict, quality, rfm, segments, warehouse
+from martlake.operators import baskets, explore, generate, marketplace, predict, quality, rfm, segments, warehouse
 from martlake.operators import fact as factmod
 from martlake.operators.joins import defer_size_checks
 from martlake.operators import views
@@ -201,6 +201,31 @@ def region_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.region_monthly_revenue(factmod.order_lines(raw), raw["customers"], raw["state_regions"])
 
 
+# ---------------------------------------------------------------- sellers, reviews, payments, cohorts
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return marketplace.seller_performance(factmod.order_lines(raw), raw["sellers"], raw["order_reviews"])
+
+
+def review_score_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return marketplace.review_score_summary(raw["order_reviews"], raw["order_items"], raw["products"])
+
+
+def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return marketplace.payment_mix_monthly(raw["order_payments"], raw["order_headers"])
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load(spark, source_dir)
+    return marketplace.payment_reconciliation(raw["order_headers"], raw["order_items"], raw["order_payments"])
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marketplace.cohort_retention(fact_lines(spark, source_dir))
+
+
 # ---------------------------------------------------------------- quality
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality report, also written as nested JSON under the checkpoint folder."""
