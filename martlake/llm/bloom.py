@@ -62,6 +62,6 @@ def build(keys: DataFrame, column: str, count: int, bits_per_key: int, probes: i
     parts = (keys.select(place.alias("segment"), F.col(column).alias("key")).repartition("segment")
              .mapInArrow(fill, "segment int, bits binary"))
     out = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():  # at most ``most_bytes``, in one job
         out[row["segment"]] |= np.frombuffer(row["bits"], np.uint8)
     return out.reshape(-1)
