@@ -26,24 +26,30 @@ def _to_least_neighbour(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """True if every node is either the centre of a star or a leaf with one link."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre")))).alias("x"))
+    roles = ends.groupBy("x.node").agg(F.sum("x.leaf").alias("leaf"), F.max("x.centre").alias("centre"))
+    return roles.where("leaf + centre > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node (``component``) of every node (``node``) in links ``a`` - ``b``.
 
-    Alternates two steps until nothing changes: link a node's larger neighbours to the least
+    Alternates two steps until only stars are left: link a node's larger neighbours to the least
     of its neighbourhood, then its smaller ones. The number of rounds grows with the
     logarithm of a component's width, and no step gathers a node's neighbours in one place.
     """
     links = links.select("a", "b").where("a != b")
-    seen = None
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         near = _to_least_neighbour(large.where("a != b").distinct())
         small = near.select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("x"))
         links = stored(small.select(F.col("x.a"), F.col("x.least").alias("b")).where("a != b").distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
+        if _is_settled(links):
             break
-        seen = state
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from martlake.llm import bloom
 from martlake.llm.blocks import Block, RangeHash, mix, packed_rows, text_blocks, whole_groups
 from martlake.llm.components import connected_components, stored
-from martlake.session import materialize
 
 BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
@@ -266,7 +265,7 @@ def full_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -
                     ["text_id", "shingles"])
 
     texts = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(spell, "text_id long, shingles binary")
-    return materialize(texts.join(owners, "text_id").dropDuplicates(["set_id"]).select("set_id", "shingles"))
+    return stored(texts.join(owners, "text_id").dropDuplicates(["set_id"]).select("set_id", "shingles"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -296,10 +295,10 @@ def near_duplicates(
     only if nothing with an id is in its group. An empty table gives no rows.
     """
     needed = least_matches(percent / 100, miss)
-    signed = materialize(signed_documents(docs, words, keep))
+    signed = stored(signed_documents(docs, words, keep))
     filled = signed.where("set_id is not null")
-    sets = materialize(filled.dropDuplicates(["set_id"]).select("set_id", "text_id", "signature"))
-    members = materialize(band_members(sets))
+    sets = stored(filled.dropDuplicates(["set_id"]).select("set_id", "text_id", "signature"))
+    members = stored(band_members(sets))
     links = stored(confirmed(likely_pairs(hub_pairs(members), sets, needed), docs, sets, words, percent))
     parts = connected_components(links).toDF("set_id", "part")
     groups = possible_groups(members, sets, parts, needed)
