@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import customers as cust
-from martlake.operators import baskets, explore, generate, marketplace, predict, quality, rfm, segments, warehouse
+from martlake.operators import accounts, baskets, explore, generate, marketplace, predict, quality, rfm, segments, warehouse
 from martlake.operators import fact as factmod
 from martlake.operators.joins import defer_size_checks
 from martlake.operators import views
@@ -377,16 +377,18 @@ def kmeans_elbow(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.elbow(segments.cluster_triples(triples, list(range(2, 11))))
 
 
+def _customer_members(spark: SparkSession, raw: RawTables, wh: str) -> DataFrame:
+    """The customer dimension stored in ``wh``, with keys."""
+    return tables.insert_new_members(
+        spark, warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
+        tables.table_path(wh, "dim_customer"), ["customer_id"], "customer_key", tables.new_load_id())
+
+
 def segmentation_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segments every scored buyer and stores them with resolved customer keys."""
     raw = load(spark, source_dir)
     wh = _fresh_warehouse(spark)
-    segmented, dim = _both(
-        lambda: _segmented(spark, source_dir),
-        lambda: tables.insert_new_members(
-            spark, warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
-            tables.table_path(wh, "dim_customer"), ["customer_id"], "customer_key", tables.new_load_id()),
-    )
+    segmented, dim = _both(lambda: _segmented(spark, source_dir), lambda: _customer_members(spark, raw, wh))
     segmentation.store_segments(spark, segmented, dim, tables.table_path(wh, "ml_customer_segments"))
     return segmented.select("customer_id", *segments.SCORE_COLUMNS, "rfm_score", "segment_name")
 
@@ -407,7 +409,7 @@ def segment_writeback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes a new customer-dimension snapshot with segments filled; returns id and segment."""
     raw = load(spark, source_dir)
     wh = _fresh_warehouse(spark)
-    dim = warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"])
+    dim = _customer_members(spark, raw, wh)
     path = tables.table_path(wh, "dim_customer_snapshots")
     segmented, _ = _both(
         lambda: _segmented(spark, source_dir),
@@ -440,9 +442,10 @@ def _churn(spark: SparkSession, source_dir: str):
 
 def churn_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn probabilities; also writes the prediction table with model-level feature importance."""
-    _, model, pred = _churn(spark, source_dir)
     wh = _fresh_warehouse(spark)
-    models.store_churn_predictions(pred, predict.feature_importance(model),
+    (_, model, pred), dim = _both(lambda: _churn(spark, source_dir),
+                                  lambda: _customer_members(spark, load(spark, source_dir), wh))
+    models.store_churn_predictions(pred, predict.feature_importance(model), dim,
                                    tables.table_path(wh, "ml_churn_predictions"))
     return pred
 
@@ -456,9 +459,9 @@ def _clv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clv_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime-value predictions; also writes the prediction table."""
-    pred = _clv(spark, source_dir)
     wh = _fresh_warehouse(spark)
-    models.store_clv_predictions(pred, tables.table_path(wh, "ml_clv_predictions"))
+    pred, dim = _both(lambda: _clv(spark, source_dir), lambda: _customer_members(spark, load(spark, source_dir), wh))
+    models.store_clv_predictions(pred, dim, tables.table_path(wh, "ml_clv_predictions"))
     return pred.select("customer_id", "current_clv", "predicted_clv_12m", "predicted_clv_24m", "clv_tier")
 
 
@@ -469,6 +472,23 @@ def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.unionByName(clv)
 
 
+def customer_value_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores segments, churn risks and lifetime values, then shows them beside each customer's purchases."""
+    raw, wh = load(spark, source_dir), _fresh_warehouse(spark)
+    dim = _customer_members(spark, raw, wh)
+    segment_path, churn_path, clv_path = (
+        tables.table_path(wh, name) for name in ("ml_customer_segments", "ml_churn_predictions", "ml_clv_predictions"))
+    segmented, ((_, model, churn), clv) = _both(
+        lambda: _segmented(spark, source_dir),
+        lambda: _both(lambda: _churn(spark, source_dir), lambda: _clv(spark, source_dir)))
+    segmentation.store_segments(spark, segmented, dim, segment_path)
+    models.store_churn_predictions(churn, predict.feature_importance(model), dim, churn_path)
+    models.store_clv_predictions(clv, dim, clv_path)
+    return models.customer_value_view(
+        customer_analytics(spark, source_dir), factmod.order_lines(raw), dim,
+        *(spark.read.parquet(path) for path in (segment_path, churn_path, clv_path)), CLV_CUTOFF)
+
+
 def customer_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     segmented, (_, _, pred) = _both(lambda: _segmented(spark, source_dir), lambda: _churn(spark, source_dir))
     return models.customer_insights(fact_lines(spark, source_dir), segmented, pred)
@@ -485,6 +505,19 @@ def market_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five products per buyer that others bought together with theirs."""
+    fact = fact_lines(spark, source_dir)
+    rules = baskets.association_rules(materialize(baskets.baskets(fact, None, "product_id")),
+                                      min_support=0.00005, min_confidence=0.05, min_count=5)
+    return baskets.recommend(fact, rules)
+
+
+def customer_account_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person behind every customer account."""
+    return accounts.merge_accounts(load(spark, source_dir)["customers"])
+
+
 def category_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_root(spark)
     raw = load(spark, source_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.operators.explore import delivered
@@ -83,6 +83,21 @@ def association_rules(
                       strength.alias("rule_strength"))
 
 
+def recommend(fact: DataFrame, rules: DataFrame, most: int = 5) -> DataFrame:
+    """Up to ``most`` products per buyer that follow from bought ones by rule, best confidence first.
+
+    Rules with one product on each side count. Products the buyer already has are left out.
+    """
+    owned = fact.select("customer_id", "product_id").distinct()
+    pairs = rules.where("size(antecedent) = 1 AND size(consequent) = 1").select(
+        F.col("antecedent")[0].alias("product_id"), F.col("consequent")[0].alias("other"), "confidence")
+    found = (owned.join(pairs, "product_id").groupBy("customer_id", F.col("other").alias("product_id"))
+             .agg(F.max("confidence").alias("score")).join(owned, ["customer_id", "product_id"], "left_anti"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(
+        "customer_id", "rank", "product_id", "score")
+
+
 def rules_table(rules: DataFrame) -> DataFrame:
     """Rules shaped for the stored rule table, stamped with the creation time."""
     now = F.current_timestamp().cast("timestamp_ntz")
@@ -117,5 +132,22 @@ WHERE sa.item = pr.a AND sc.item = pr.c2 AND pr.c >= {min_count} AND pr.c >= {mi
   AND pr.c / sa.c >= {min_confidence}"""
 
 
+def recommendations_sql(min_support: float, min_count: int, min_confidence: float, most: int) -> str:
+    return FACT_LINES_SQL + f"""
+, b AS (SELECT DISTINCT order_id, product_id FROM fact WHERE order_status = 'delivered')
+, s AS (SELECT product_id, count(*) AS c FROM b GROUP BY 1)
+, pr AS (SELECT x.product_id, y.product_id AS other, count(*) AS c FROM b x JOIN b y
+         ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2)
+, r AS (SELECT product_id, other, pr.c / s.c AS confidence FROM pr JOIN s USING (product_id)
+        WHERE pr.c >= {min_count} AND pr.c >= {min_support} * (SELECT count(DISTINCT order_id) FROM b)
+          AND pr.c / s.c >= {min_confidence})
+, own AS (SELECT DISTINCT customer_id, product_id FROM fact)
+, found AS (SELECT customer_id, other AS product_id, max(confidence) AS score FROM own JOIN r USING (product_id) GROUP BY 1, 2)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+    product_id, score
+FROM found ANTI JOIN own USING (customer_id, product_id) QUALIFY rank <= {most}"""
+
+
+PRODUCT_RECOMMENDATIONS_SQL = recommendations_sql(0.00005, 5, 0.05, 5)
 MARKET_BASKET_PAIR_RULES_SQL = pair_rules_sql("f.product_id", 0.00005, 5, 0.05)
 CATEGORY_BASKET_PAIR_RULES_SQL = pair_rules_sql("p.product_category_name", 0.001, 5, 0.01)

@@ -242,6 +242,15 @@ def stored_fact(spark: SparkSession, wh: str) -> DataFrame:
     return spark.read.parquet(table_path(wh, "fact_sales")).select(*FACT_COLUMNS)
 
 
+def stored_sales(spark: SparkSession, wh: str) -> DataFrame:
+    """Stored fact lines, with ids read from the dimensions through their keys, and the load that added each."""
+    lines = spark.read.parquet(table_path(wh, "fact_sales")).drop("customer_id", "product_id", "seller_id")
+    for name in ("customer", "product", "seller"):
+        members = spark.read.parquet(table_path(wh, f"dim_{name}")).select(f"{name}_key", f"{name}_id")
+        lines = lines.join(members, f"{name}_key", "left")
+    return lines.select("order_id", "order_item_id", "customer_id", "product_id", "seller_id", "total_value", "load_id")
+
+
 # DuckDB oracle of the stored fact lines after one load.
 ETL_LOAD_SQL = factmod.FACT_LINES_SQL + """
 , pay AS (SELECT order_id, coalesce(sum(payment_installments), 0) AS payment_installments
