@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm import bloom
 from martlake.llm.blocks import Block, RangeHash, mix, packed_rows, text_blocks, whole_groups
-from martlake.llm.components import connected_components, stored
+from martlake.operators.components import connected_components, stored
 
 BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
