@@ -4,23 +4,26 @@ Pair counts are quantised to a ladder of levels that is exact for small counts a
 beyond. The filter holds every level up to a pair's own, so its count comes back by probing
 level after level until one is missing. Counts of each history (how often it is followed by
 anything, and by how many different words) are held the same way. Witten-Bell smoothing
-joins them with single-word frequencies.
+joins them with exact single-word frequencies.
 
-The filter is built in cells, each by one task from the histories that fall into it, and
-broadcast whole. Its size follows the corpus up to a limit set by the caller; beyond it no
-pair is left out, only the share of false answers grows.
+The filter is built in cells, each by one task from the histories that fall into it and as
+large as their levels need, so the share of false answers is the same for every history and
+corpus. Cells are broadcast in portions of bounded size, one after another. Each portion
+answers the tokens whose history it holds; a text's score is the sum over the portions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.blocks import Block, mix, packed_rows, text_blocks
+from martlake.llm.rows import KEY
 from martlake.session import materialize
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for its start as history
@@ -34,6 +37,7 @@ HALF = np.uint64(32)
 FLUSH_TOKENS = 3_000_000
 COMMON_WORDS = 500_000
 CELL_TEXTS = 2_000
+FOLD_BYTES = 64 << 20
 
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -54,10 +58,10 @@ def _bit_places(keys: np.ndarray, level: int, probe: int, size: np.ndarray | np.
     return (mix(keys + step) >> HALF) * size >> HALF
 
 
-def cell_filter(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
+def cell_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Bits of one cell: every level up to the count's own, for each key."""
     level = np.searchsorted(LADDER, counts, side="right")
-    size = min(int(level.sum()) * BITS_PER_LEVEL // 8 + 8, most_bytes)
+    size = int(level.sum()) * BITS_PER_LEVEL // 8 + 8
     bits = np.zeros(size * 8, bool)
     for step in range(1, int(level.max(initial=0)) + 1):
         keys, level = keys[level >= step], level[level >= step]
@@ -66,8 +70,17 @@ def cell_filter(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def added(rows: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of packed rows, ascending, with their counts summed."""
+    keys = np.concatenate([np.frombuffer(k, np.uint64) for k, _ in rows])
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], np.concatenate([np.frombuffer(n, np.int64) for _, n in rows])[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts, first)
+
+
 class CountFilter:
-    """All cells side by side; ``lookup`` gives the quantised counts of keys."""
+    """Neighbouring cells side by side; ``lookup`` gives the quantised counts of keys."""
 
     def __init__(self, cells: list[bytes]):
         self.bits = np.frombuffer(b"".join(cells), np.uint8)
@@ -87,7 +100,7 @@ class CountFilter:
         return LEVEL_VALUES[level]
 
 
-def count_tokens(docs: DataFrame, cells: int, filter_bytes: int) -> DataFrame:
+def count_tokens(docs: DataFrame, cells: int) -> DataFrame:
     """Cells of pair counts (cell, bits) and of exact word counts (cell + cells, words, counts)."""
 
     def packed(keys: list[np.ndarray], offset: int) -> pa.RecordBatch:
@@ -116,11 +129,7 @@ def count_tokens(docs: DataFrame, cells: int, filter_bytes: int) -> DataFrame:
             yield packed(pairs, 0)
 
     def add(cell: int, rows: list[tuple[bytes, bytes]]) -> tuple:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k, _ in rows])
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], np.concatenate([np.frombuffer(n, np.int32) for _, n in rows])[order].astype(np.int64)
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        keys, counts = keys[first], np.add.reduceat(counts, first)
+        keys, counts = added(rows)
         if cell >= cells:
             return cell, None, keys.tobytes(), counts.tobytes(), len(keys), int(counts.sum())
         history = keys >> HALF
@@ -128,17 +137,22 @@ def count_tokens(docs: DataFrame, cells: int, filter_bytes: int) -> DataFrame:
         history = history[first] << HALF
         events = np.concatenate([mix(keys), history + FOLLOWED, history + VARIETY])
         sizes = np.concatenate([counts, np.add.reduceat(counts, first), np.diff(np.append(first, len(keys)))])
-        return cell, cell_filter(events, sizes, max(64, filter_bytes // cells)), None, None, 0, 0
+        return cell, cell_filter(events, sizes), None, None, 0, 0
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, rows = None, []
+        now, rows, held, limit = None, [], 0, FOLD_BYTES
         for batch in batches:
             for cell, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if rows and cell != now:
                     yield _one(add(now, rows))
-                    rows = []
+                    rows, held, limit = [], 0, FOLD_BYTES
                 now = cell
-                rows.append((keys, counts))
+                rows.append((keys, np.frombuffer(counts, np.int32).astype(np.int64).tobytes()))
+                held += 2 * len(keys)
+                if held > limit:  # the rows of a very common history are summed as they come
+                    rows = [tuple(x.tobytes() for x in added(rows))]
+                    held = 2 * len(rows[0][0])
+                    limit = max(FOLD_BYTES, 2 * held)
         if rows:
             yield _one(add(now, rows))
 
@@ -160,7 +174,7 @@ def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(np.frombuffer(x.as_buffer(), np.int64)) for x in (words, counts)], ["word", "count"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, portion_bytes: int = 256 << 20) -> DataFrame:
     """Log10 probability of every text under a pair model learned from ``training``.
 
     Both tables have ``text``; tokens are words in lower case (A-Z) and one end per text.
@@ -168,16 +182,13 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = 256 <<
     training), train_tokens, base_score (single words with 0.5 added to each exact count and
     one place for unseen words) and score (the pair model). NULL and empty texts are an end
     alone; an empty training table makes every token equally unlikely; repeated rows are each
-    answered. Words are told apart by 64-bit hashes.
+    answered. Words are told apart by 64-bit hashes. ``portion_bytes`` bounds what is broadcast
+    at a time (one cell at least); it has no influence on the scores.
     """
     context = docs.sparkSession.sparkContext
     cells = training.count() // CELL_TEXTS + 8
-    counted = materialize(count_tokens(training, cells, filter_bytes))
+    counted = materialize(count_tokens(training, cells))
     total, different = (int(x or 0) for x in counted.agg(F.sum("total"), F.sum("different")).first())
-    parts = [b""] * cells
-    for row in counted.where("bits is not null").select("cell", "bits").toLocalIterator():
-        parts[row["cell"]] = bytes(row["bits"])
-    model = context.broadcast([part or bytes(8) for part in parts])
     words = counted.where("words is not null").select("words", "counts").mapInArrow(spread, "word long, count long")
     # The most common words go along with the model; their number is bounded by the histogram.
     sizes = words.groupBy(F.floor(F.log2("count") * 4).alias("size")).count().orderBy(F.desc("size")).collect()
@@ -190,45 +201,110 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = 256 <<
     is_common = F.floor(F.log2("count") * 4) >= least
     common = words.where(is_common).toArrow().sort_by("word")
     known = context.broadcast((common["word"].to_numpy(), common["count"].to_numpy()))
-    scale = np.log10(total + 0.5 * (different + 1))
+    scale = float(np.log10(total + 0.5 * (different + 1)))
+
+    # Columns of ``docs`` go by number meanwhile, so that none is taken for one made here.
+    own = {f"_{i}": c for i, c in enumerate(docs.columns) if c != "text"}
+    names = list(own)
+    keyed = docs.select(*(F.col(c).alias(n) for n, c in own.items()), F.xxhash64(*docs.columns).alias(KEY), "text")
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in keyed.schema if f.name != "text")
+    sums = ["n_tokens", "n_known", "base_score", "score"]
+    scored = None
+    for low, high in portions(counted, cells, portion_bytes):
+        parts = [bytes(8)] * (high - low)
+        bits = counted.where(F.col("bits").isNotNull() & F.col("cell").between(low, high - 1)).select("cell", "bits")
+        for row in bits.toLocalIterator():
+            parts[row["cell"] - low] = bytes(row["bits"])
+        model = context.broadcast(parts)
+        part = materialize(keyed.mapInArrow(
+            scorer(model, known, low, cells, scale),
+            schema + "n_tokens long, n_known long, base_score double, score double, "
+                     "rare array<struct<word:long,held:double,rest:double>>")
+            .withColumn("row", F.monotonically_increasing_id()))
+        model.unpersist()
+        part = with_rare_words(part, words.where(~is_common), scale)
+        if scored is None:
+            scored = part
+        else:
+            more = part.dropDuplicates([KEY]).select(KEY, *(F.col(c).alias(f"more_{c}") for c in sums))
+            scored = scored.join(more, KEY).select(*names, KEY, *((F.col(c) + F.col(f"more_{c}")).alias(c) for c in sums))
+    return scored.select(*(F.col(n).alias(c) for n, c in own.items()), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def portions(counted: DataFrame, cells: int, most_bytes: int) -> list[tuple[int, int]]:
+    """Ranges of neighbouring cells (first, end) of at most ``most_bytes`` of bits, or of one cell."""
+    sizes = dict(counted.where("bits is not null").select("cell", F.octet_length("bits")).collect())
+    starts, held = [0], 0
+    for cell in range(cells):
+        size = sizes.get(cell, 8)
+        if held and held + size > most_bytes:
+            starts.append(cell)
+            held = 0
+        held += size
+    return list(zip(starts, [*starts[1:], cells]))
+
+
+def scorer(model: Broadcast, known: Broadcast, low: int, cells: int, scale: float) -> Callable:
+    """A scan that scores the tokens whose history lies in the cells of ``model``, from ``low`` on.
+
+    Tokens that are not among the ``known`` common words come back as ``rare``: their chance
+    is held + rest * (the chance of the word alone).
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_, (common_words, common_counts) = CountFilter(model.value), known.value
+        held_cells = len(filter_.first) - 1
         for batch in batches:
-            for block in text_blocks(batch.column(len(names)), lower=True):
+            for block in text_blocks(batch.column(batch.num_columns - 1), lower=True):
                 found, bounds = tokens(block)
-                first = bounds[:-1]
                 kinds, back = np.unique(found, return_inverse=True)
                 slot = np.minimum(np.searchsorted(common_words, kinds.view(np.int64)), max(0, len(common_words) - 1))
                 hit = common_words[slot] == kinds.view(np.int64) if len(common_words) else np.zeros(len(kinds), bool)
                 count = np.where(hit, common_counts[slot], 0) if len(common_words) else np.zeros(len(kinds))
                 base = np.where(hit, np.log10(count + 0.5) - scale, 0)
-                cell = ((kinds >> HALF) * np.uint64(cells) >> HALF).astype(np.int64)
-                history = kinds >> HALF << HALF
-                followed, variety = (filter_.lookup(cell, history + tag) for tag in (FOLLOWED, VARIETY))
-                # A word that is not common is followed by something as often as it occurs.
-                single = (np.where(hit, count, followed) + 0.5) / 10 ** scale
+                cell = ((kinds >> HALF) * np.uint64(cells) >> HALF).astype(np.int64) - low
+                here = (cell >= 0) & (cell < held_cells)
+                followed, variety = np.zeros(len(kinds)), np.zeros(len(kinds))
+                history = kinds[here] >> HALF << HALF
+                followed[here], variety[here] = (filter_.lookup(cell[here], history + tag) for tag in (FOLLOWED, VARIETY))
                 before = np.append(np.searchsorted(kinds, END), back[:-1])
-                pair = filter_.lookup(cell[before], mix(pair_keys(found)))
+                mine = np.flatnonzero(here[before])
+                before, word, bounds = before[mine], back[mine], np.searchsorted(mine, bounds)
+                pair = filter_.lookup(cell[before], mix(pair_keys(found)[mine]))
                 seen, kept = followed[before], np.maximum(variety[before], 1)
-                chance = (np.minimum(pair, seen) + kept * single[back]) / (seen + kept)
-                rare = ~hit[back]
-                at = np.searchsorted(np.flatnonzero(rare), bounds)
+                held, rest = np.minimum(pair, seen) / (seen + kept), kept / (seen + kept)
+                usual = hit[word]
+                chance = np.where(usual, np.log10(held + rest * (count[word] + 0.5) / 10 ** scale), 0)
+                rare = np.flatnonzero(~usual)
+                terms = pa.StructArray.from_arrays(
+                    [pa.array(kinds[word[rare]].view(np.int64)), pa.array(held[rare]), pa.array(rest[rare])],
+                    ["word", "held", "rest"])
                 part = batch.slice(block.first_row, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(np.diff(bounds)), pa.array(np.add.reduceat(hit[back].astype(np.int64), first)),
-                     pa.array(np.add.reduceat(base[back], first)), pa.array(np.add.reduceat(np.log10(chance), first)),
-                     pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(found[rare].view(np.int64)))],
-                    [*names, "n_tokens", "common", "common_score", "score", "rare"])
-
-    names = [c for c in docs.columns if c != "text"]
-    schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in names)
-    scored = materialize(docs.select(*names, "text").mapInArrow(
-        score, schema + "n_tokens long, common long, common_score double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words.where(~is_common), "word", "left").groupBy("row").agg(
-        F.count("count").alias("known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5) - float(scale)).alias("base"))
-    return scored.join(rare, "row", "left").select(
-        *names, "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"), "score")
+                    [*part.columns[:-1], pa.array(np.diff(bounds)), pa.array(row_sums(usual.astype(np.int64), bounds)),
+                     pa.array(row_sums(base[word], bounds)), pa.array(row_sums(chance, bounds)),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds).astype(np.int32)), terms)],
+                    [*part.schema.names[:-1], "n_tokens", "n_known", "base_score", "score", "rare"])
+
+    return score
+
+
+def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of each row's values; rows may be empty."""
+    out = np.zeros(len(bounds) - 1, values.dtype)
+    full = np.flatnonzero(np.diff(bounds))
+    if len(full):
+        out[full] = np.add.reduceat(values, bounds[full])
+    return out
+
+
+def with_rare_words(scored: DataFrame, words: DataFrame, scale: float) -> DataFrame:
+    """Scores with the terms of ``rare`` words added, by their exact counts in ``words``."""
+    single = F.coalesce("count", F.lit(0)) + 0.5
+    terms = (scored.select("row", F.explode("rare").alias("term")).select("row", "term.*").join(words, "word", "left")
+             .groupBy("row").agg(F.count("count").alias("known"), F.sum(F.log10(single) - scale).alias("base"),
+                                 F.sum(F.log10(F.col("held") + F.col("rest") * single / 10 ** scale)).alias("pairs")))
+    more = {"n_known": "known", "base_score": "base", "score": "pairs"}
+    return scored.join(terms, "row", "left").withColumns(
+        {c: F.col(c) + F.coalesce(x, F.lit(0)) for c, x in more.items()}).drop("row", "rare", *more.values())

@@ -126,6 +126,22 @@ def test_scores_prefer_seen_texts(docs):
     assert all(r["n_known"] == r["n_tokens"] for r in seen)
 
 
+def test_scores_are_those_of_exact_counts_in_portions_of_any_size(docs):
+    texts = docs.select("doc_id", "text")
+    rows = [[*words_of(r[1] and re.sub("[A-Z]", lambda m: m[0].lower(), r[1])), None] for r in made_up_rows()]
+    words = Counter(w for r in rows for w in r)
+    pairs = Counter(p for r in rows for p in zip([None, *r], r))
+    variety = Counter(h for h, _ in pairs)
+    places = sum(words.values()) + 0.5 * (len(words) + 1)
+    want = {r[0]: sum(np.log10((pairs[h, w] + variety[h] * (words[w] + 0.5) / places) / (words[h] + variety[h]))
+                      for h, w in zip([None, *t], t)) / len(t) for r, t in zip(made_up_rows(), rows)}
+    whole, cut = ({r["doc_id"]: (r["score"] / r["n_tokens"], r["base_score"], r["n_known"]) for r in found.collect()}
+                  for found in (scoring.score_texts(texts, texts), scoring.score_texts(texts, texts, 8_000)))
+    assert whole.keys() == cut.keys() == want.keys() and all(np.allclose(whole[k], cut[k]) for k in whole)
+    # Counts of a level differ by at most a quarter.
+    assert max(abs(cut[k][0] - want[k]) for k in want) < np.log10(1.25)
+
+
 def test_leaks_with_edits_are_found(spark):
     item = " ".join(f"word{i} of the item" for i in range(12))
     texts = [(1, f"Before.\n{item.upper()} after"), (2, "x " + item.replace("word5", "wor5").replace("word9", "ward9")),
