@@ -178,6 +178,18 @@ def pairs_in_cells(table: pa.Table, made: np.ndarray, needed: dict[int, int]) ->
         yield a, a + step
 
 
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the trees of every pair (a, b) in place; ``root`` names each row's final root before and after."""
+    while len(a):
+        x, y = root[a], root[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        # Only roots are given a new parent, so no earlier link is lost; the loop repeats for roots in several pairs.
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def possible_groups(members: DataFrame, sets: DataFrame, parts: DataFrame, needed: dict[int, int]) -> DataFrame:
     """Sets that may still be linked across components: set_id and a group for those that may meet.
 
@@ -192,10 +204,7 @@ def possible_groups(members: DataFrame, sets: DataFrame, parts: DataFrame, neede
         for table in whole_groups(batches, "cell"):
             ids, root = table["set_id"].to_numpy(), np.arange(len(table))
             for a, b in pairs_in_cells(table, _matrix(table["signature"]), needed):
-                while (root[a] != root[b]).any():
-                    least = np.minimum(root[a], root[b])
-                    for x in (a, b, root[a], root[b]):
-                        np.minimum.at(root, x, least)
+                join_roots(root, a, b)
             joined = root != np.arange(len(root))
             yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[root[joined]])], ["a", "b"])
 

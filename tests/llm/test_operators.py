@@ -91,6 +91,23 @@ def test_near_duplicates(docs):
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == want
 
 
+def test_versions_in_a_chain_stay_in_one_group(spark):
+    # Six edited versions in one bucket; only (3, 5), (0, 3) and (1, 5) are alike.
+    root = np.arange(6)
+    for a, b in ((3, 5), (0, 3), (1, 5)):
+        neardup.join_roots(root, np.array([a]), np.array([b]))
+    assert root.tolist() == [0, 0, 2, 0, 4, 0]
+    draw = np.random.default_rng(2)
+    for _ in range(50):
+        root, group = np.arange(30), list(range(30))
+        for _ in range(4):
+            a, b = draw.integers(0, 30, (2, 5))
+            neardup.join_roots(root, a, b)
+            for x, y in zip(a, b):
+                group = [group[x] if g == group[y] else g for g in group]
+        assert root.tolist() == [group.index(g) for g in group]
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.standard_normal((40, 16))
