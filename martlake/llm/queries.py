@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import decontaminate, lattice, neardup, packing, passages, pii, quality, scoring, secrets, substrings
+from martlake.llm import audit, decontaminate, lattice, neardup, packing, passages, pii, quality, scoring, secrets, substrings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with one label and a cosine of at least 0.93."""
     return lattice.near_vectors(table(spark, folder, "embeddings"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in each order of application."""
+    return audit.audit_text_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
