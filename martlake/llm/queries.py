@@ -6,12 +6,14 @@ DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import audit, decontaminate, lattice, neardup, packing, passages, pii, quality, scoring, secrets, substrings
+from martlake.llm import audit, codes, decontaminate, lattice, neardup, packing, passages, pii, quality, scoring, secrets, substrings
+from martlake.operators.joins import row_count_at_most
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,15 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from every source, in each order of application."""
     return audit.audit_text_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight entries of small codebooks, with its error and that of its label."""
+    found, codebooks = codes.compress_vectors(table(spark, folder, "embeddings"))
+    labels = found.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    if row_count_at_most(labels, 1_000_000):
+        labels = F.broadcast(labels)
+    components = ",".join(str(x) for book in codebooks for entry in book for x in entry)
+    return found.join(labels, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.lower(F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")))).alias("code"),
+        "error", "label_error", F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
