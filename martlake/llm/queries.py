@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import audit, codes, decontaminate, lattice, neardup, packing, passages, pii, quality, scoring, secrets, substrings
+from martlake.llm import (
+    audit, bpe, codes, decontaminate, lattice, neardup, packing, passages,
+    pii, quality, scoring, secrets, substrings,
+)
 from martlake.operators.joins import row_count_at_most
 
 
@@ -20,6 +23,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def vocabulary_file() -> str:
+    """The vocabulary in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def rank_file() -> str:
     """The token ranks in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -92,3 +100,12 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(labels, F.col("label").eqNullSafe(F.col("same_label"))).select(
         "vec_id", F.lower(F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")))).alias("code"),
         "error", "label_error", F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's token ids, and of the text that they decode to."""
+    encoded = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), vocabulary_file())
+    hashed = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                            F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids")
+    return bpe.decode_ids(hashed, vocabulary_file()).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
