@@ -10,6 +10,7 @@ read by walking back from its end.
 
 from __future__ import annotations
 
+import gc
 import json
 from collections.abc import Iterable, Iterator
 
@@ -25,8 +26,9 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # A single space between visible characters always begins a word.
 BREAK = regex.compile(r"(?<=\S) (?=\S)")
 SLICE_CHARACTERS = 1 << 20
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 KNOWN_LENGTH = 32
+KNOWN_PAIRS = 200_000
 NEVER = 1 << 40
 
 
@@ -37,11 +39,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b if b in printable else next(others)): b for b in range(256)}
 
 
+class Spelling(dict):
+    """The bytes of every token id; unknown ids have none."""
+
+    def __missing__(self, token_id: int) -> bytes:
+        return b""
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE vocabulary in the JSON format of ``tokenizers``.
 
-    Inside, tokens are numbered by age: 256 bytes, then one per merge. ``ids`` has the
-    vocabulary's own number of each.
+    Inside, tokens are numbered by age: 256 bytes, then one per merge. ``id_bytes`` has
+    the vocabulary's own number of each, as four bytes.
     """
 
     def __init__(self, text: str):
@@ -60,7 +69,8 @@ class Vocabulary:
                 raise ValueError(f"two merges make {left + right!r}")
             self.merged[number[left], number[right]] = number[left + right] = len(number)
         spelled = [bytes(letters[c] for c in token) for token in number]
-        self.ids = np.array([model["vocab"][token] for token in number], np.uint32)
+        ids = [model["vocab"][token] for token in number]
+        self.id_bytes = [i.to_bytes(4, "little") for i in ids]
         self.tokens = dict(zip(spelled, range(len(spelled))))
         self.lengths = [len(s) for s in spelled]
         # Tokens along the right and the left edge of each token, oldest first.
@@ -74,7 +84,8 @@ class Vocabulary:
         for s in spelled:
             if len(s) > 2:
                 self.longest[s[-3:]] = max(len(s), self.longest.get(s[-3:], 3))
-        self.bytes_of = dict(zip(self.ids.tolist(), spelled)) | {i: t.encode() for t, i in self.special.items()}
+        self.spelling = Spelling(zip(ids, spelled))
+        self.spelling.update((i, t.encode()) for t, i in self.special.items())
 
     def fits(self, left: int, right: int) -> bool:
         """Whether two tokens stay apart when their bytes are encoded together.
@@ -97,11 +108,15 @@ class Vocabulary:
             else:
                 b, next_b = next_b, next(rights, NEVER)
 
-    def encode_words(self, words: Iterable[bytes]) -> Iterator[list[int]]:
-        """Tokens of every word; ``words`` are distinct and sorted, so they walk the trie depth first."""
+    def encode_words(self, words: Iterable[bytes], pairs: dict[int, bool] | None = None) -> Iterator[list[int]]:
+        """Tokens of every word; ``words`` are distinct and sorted, so they walk the trie depth first.
+
+        ``pairs`` remembers which tokens fit together, for further calls.
+        """
+        pairs = {} if pairs is None else pairs
         last: list[int] = []  # the last token of each prefix on the current branch
         branch = b""
-        tokens, lengths, longest, fits = self.tokens, self.lengths, self.longest, self.fits
+        token_of, known_pair, lengths, longest, fits = self.tokens.get, pairs.get, self.lengths, self.longest, self.fits
         for word in words:
             shared = 0
             for x, y in zip(branch, word):
@@ -112,10 +127,18 @@ class Vocabulary:
             branch = word
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - longest.get(word[end - 3:end], 2)) if end > 2 else 0, end):
-                    token = tokens.get(word[start:end])
-                    if token is not None and (not start or fits(last[start - 1], token)):
-                        last.append(token)
-                        break
+                    token = token_of(word[start:end])
+                    if token is None:
+                        continue
+                    if start:
+                        pair = last[start - 1] << 32 | token
+                        apart = known_pair(pair)
+                        if apart is None:
+                            apart = pairs[pair] = fits(last[start - 1], token)
+                        if not apart:
+                            continue
+                    last.append(token)
+                    break
             found, end = [], len(word)
             while end:
                 found.append(last[end - 1])
@@ -129,6 +152,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._known: dict[str, bytes] = {}
+        self._pairs: dict[int, bool] = {}
         self._specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") \
             if vocabulary.special else None
 
@@ -140,24 +164,42 @@ class Encoder:
             start = cut.start()
         yield text[start:]
 
+    def _cut(self, text: str) -> list[str]:
+        """The text in chunks that no word crosses: at its single spaces, if it has no wider gaps."""
+        first, *rest = text.split(" ")
+        chunks = [first, *[" " + chunk for chunk in rest]]
+        new = set(chunks).difference(self._known)
+        if any(chunk[-1:].isspace() or chunk[1:2].isspace() for chunk in new):
+            return WORDS.findall(text)
+        return chunks
+
     def _spell(self, slices: list[str]) -> list[bytes]:
-        words = [WORDS.findall(s) for s in slices]
-        new = sorted({w for found in words for w in found if w not in self._known})
-        ids = self._vocabulary.ids
-        for word, tokens in zip(new, self._vocabulary.encode_words(w.encode() for w in new)):
-            self._known[word] = ids[tokens].tobytes()
-        spelled = [b"".join(map(self._known.__getitem__, found)) for found in words]
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        for word in new:
-            if len(word) > KNOWN_LENGTH:
-                self._known.pop(word, None)
+        known, letters = self._known, self._vocabulary.id_bytes
+        chunks = [self._cut(s) for s in slices]
+        distinct = set().union(*chunks)
+        words = {chunk: WORDS.findall(chunk) for chunk in distinct.difference(known)}
+        new = sorted(set().union(*words.values()).difference(known))
+        for word, tokens in zip(new, self._vocabulary.encode_words((w.encode() for w in new), self._pairs)):
+            known[word] = b"".join([letters[t] for t in tokens])
+        for chunk, parts in words.items():
+            known[chunk] = b"".join([known[w] for w in parts])
+        spelled = [b"".join(map(known.__getitem__, found)) for found in chunks]
+        if len(known) > KNOWN_WORDS:  # common words are among the latest
+            self._known = known = {w: known[w] for w in distinct}
+        for word in {*new, *words} & known.keys():
+            if len(word) > KNOWN_LENGTH or word.isspace():  # _cut must see chunks that end with a gap
+                del known[word]
+        if len(self._pairs) > KNOWN_PAIRS:
+            self._pairs.clear()
         return spelled
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         out: list[list[bytes]] = [[] for _ in texts]
         waiting, held = [], 0
+        # No cycles are made here, and searching the large tables for some takes a third of the time.
+        collecting = gc.isenabled()
+        gc.disable()
 
         def flush() -> None:
             for (row, at, _), ids in zip(waiting, self._spell([w[2] for w in waiting])):
@@ -177,6 +219,8 @@ class Encoder:
                         flush()
                         held = 0
         flush()
+        if collecting:
+            gc.enable()
         return [b"".join(parts) for parts in out]
 
 
@@ -226,12 +270,12 @@ def decode_ids(rows: DataFrame, vocabulary_path: str, ids_column: str = "ids", t
     Other columns are kept, and one named ``text_column`` is replaced.
     """
     with open(vocabulary_path, encoding="utf-8") as file:
-        spelling = rows.sparkSession.sparkContext.broadcast(Vocabulary(file.read()).bytes_of)
+        spelling = rows.sparkSession.sparkContext.broadcast(Vocabulary(file.read()).spelling)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = spelling.value
+        spell = spelling.value.__getitem__
         for batch in batches:
-            texts = [None if not ids.is_valid else b"".join(known.get(i, b"") for i in ids.values.to_numpy().tolist())
+            texts = [None if not ids.is_valid else b"".join(map(spell, ids.values.to_numpy().tolist()))
                      .decode("utf-8", "replace") for ids in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()), *batch.columns[1:]], [text_column, *batch.schema.names[1:]])

@@ -49,15 +49,21 @@ def test_any_ids_decode_like_the_library(spark):
 def test_shared_prefixes_are_encoded_once():
     with open(PATH, encoding="utf-8") as file:
         vocabulary = bpe.Vocabulary(file.read())
-    asked = []
-    fits = vocabulary.fits
-    vocabulary.fits = lambda a, b: asked.append(1) or fits(a, b)
-    stem = b"qzx" * 30
+
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    stem = b"qzxvjk" * 20
     words = [stem + bytes([c]) for c in range(97, 123)]
+    vocabulary.tokens = once = Counted(vocabulary.tokens)
     list(vocabulary.encode_words(words[:1]))
-    alone = len(asked)
+    vocabulary.tokens = all_words = Counted(once)
     list(vocabulary.encode_words(words))
-    assert len(asked) - alone < 2 * alone
+    assert all_words.asked < 2 * once.asked
 
 
 def test_small_caches_and_slices_change_nothing(monkeypatch):
@@ -67,4 +73,5 @@ def test_small_caches_and_slices_change_nothing(monkeypatch):
     want = bpe.Encoder(vocabulary).encode(texts)
     monkeypatch.setattr(bpe, "SLICE_CHARACTERS", 20)
     monkeypatch.setattr(bpe, "KNOWN_WORDS", 5)
+    monkeypatch.setattr(bpe, "KNOWN_PAIRS", 5)
     assert bpe.Encoder(vocabulary).encode(texts) == want
