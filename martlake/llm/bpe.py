@@ -4,8 +4,8 @@ Texts are cut into words as the vocabulary prescribes, and each distinct word is
 in a trie. Sorted words visit the trie's nodes depth first, so only the current branch is held.
 A node's state is the last token of the encoding of its prefix. It follows from the states above
 it: of the tokens that end at the node, exactly one may follow the last token of the prefix
-before it. A prefix that many words share is therefore encoded once, and a word's tokens are
-read by walking back from its end.
+before it. A word's tokens are read by walking back from its end; a state is worked out when
+first needed and kept while its branch is, so a prefix that many words share is encoded once.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ KNOWN_WORDS = 400_000
 KNOWN_LENGTH = 32
 KNOWN_PAIRS = 200_000
 NEVER = 1 << 40
+STEP = 100
 
 
 def byte_letters() -> dict[str, int]:
@@ -114,35 +115,48 @@ class Vocabulary:
         ``pairs`` remembers which tokens fit together, for further calls.
         """
         pairs = {} if pairs is None else pairs
-        last: list[int] = []  # the last token of each prefix on the current branch
+        token_of, known_pair, lengths, longest = self.tokens.get, pairs.get, self.lengths, self.longest.get
+        last: list[int] = []  # the last token of each prefix on the current branch, or -1 while nobody asked
         branch = b""
-        token_of, known_pair, lengths, longest, fits = self.tokens.get, pairs.get, self.lengths, self.longest, self.fits
+
+        def state(end: int) -> int:
+            """The last token of the branch's first ``end`` bytes."""
+            for start in range(max(0, end - longest(branch[end - 3:end], 2)) if end > 2 else 0, end):
+                token = token_of(branch[start:end])
+                if token is None:
+                    continue
+                if start:
+                    before = last[start - 1]
+                    if before < 0:
+                        before = state(start)
+                    pair = before << 32 | token
+                    apart = known_pair(pair)
+                    if apart is None:
+                        apart = pairs[pair] = self.fits(before, token)
+                    if not apart:
+                        continue
+                last[end - 1] = token
+                return token
+            raise ValueError("the vocabulary lacks single bytes")
+
         for word in words:
             shared = 0
             for x, y in zip(branch, word):
                 if x != y:
                     break
                 shared += 1
-            del last[shared:]
             branch = word
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest.get(word[end - 3:end], 2)) if end > 2 else 0, end):
-                    token = token_of(word[start:end])
-                    if token is None:
-                        continue
-                    if start:
-                        pair = last[start - 1] << 32 | token
-                        apart = known_pair(pair)
-                        if apart is None:
-                            apart = pairs[pair] = fits(last[start - 1], token)
-                        if not apart:
-                            continue
-                    last.append(token)
-                    break
+            last[shared:] = [-1] * (len(word) - shared)
+            for end in range(STEP, len(word), STEP):  # so that no question leads far back
+                if last[end - 1] < 0:
+                    state(end)
             found, end = [], len(word)
             while end:
-                found.append(last[end - 1])
-                end -= lengths[found[-1]]
+                token = last[end - 1]
+                if token < 0:
+                    token = state(end)
+                found.append(token)
+                end -= lengths[token]
             yield found[::-1]
 
 
