@@ -2,12 +2,15 @@
 
 Every job reads the export tables from ``source_dir`` (``<name>.parquet`` each) and
 returns a DataFrame; nothing is collected except bounded figures (edges, bin limits,
-centroids). Jobs that write tables put them under the session's checkpoint folder.
+centroids). Jobs that write tables keep them in one warehouse per export folder, where later runs
+find them (see ``session.kept_path``).
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from martlake.operators import fact as factmod
 from martlake.operators.joins import defer_size_checks
 from martlake.operators import views
 from martlake.plans import etl, models, segmentation, tables
-from martlake.session import checkpoint_root, materialize, scratch_path
+from martlake.session import checkpoint_root, kept_path, materialize, scratch_path
 from martlake.sources.raw import RawTables, read_exports
 from martlake.sources.sinks import write_csv, write_json_report
 
@@ -273,53 +276,41 @@ def standardize_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- warehouse loads
-def _fresh_warehouse(spark: SparkSession) -> str:
-    return scratch_path(spark, "warehouse")
-
-
-def _write_conflicts(raw: RawTables, wh: str) -> None:
-    """Store the ids that the exports send with differing rows beside the dimensions."""
-    etl.conflicting_members(raw).write.parquet(tables.table_path(wh, "reports/conflicting_ids"))
+def _warehouse(spark: SparkSession, source_dir: str) -> str:
+    """The warehouse that all runs over these exports share."""
+    return kept_path(spark, source_dir, "warehouse")
 
 
 def etl_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load every export into a new warehouse and return the stored fact lines."""
-    wh = _fresh_warehouse(spark)
+    """Load what is new in the exports into their warehouse and return all stored fact lines."""
+    wh = _warehouse(spark, source_dir)
     summary = etl.run_etl(spark, source_dir, wh)
     if summary.status != "success":
         raise RuntimeError(f"load failed: {summary.error}")
     return etl.stored_fact(spark, wh)
 
 
+def _members(spark: SparkSession, source_dir: str, name: str, conflicts: bool = False) -> DataFrame:
+    """A dimension of the kept warehouse, brought up to date."""
+    raw, wh, load_id = load(spark, source_dir), _warehouse(spark, source_dir), tables.new_load_id()
+    if conflicts:
+        etl.write_conflicts(raw, wh, load_id)
+    return etl.load_dimension(spark, raw, wh, name, load_id)
+
+
 def dim_customer_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = load(spark, source_dir)
-    wh = _fresh_warehouse(spark)
-    _write_conflicts(raw, wh)
-    rows = warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"])
-    stored = tables.insert_new_members(spark, rows, tables.table_path(wh, "dim_customer"), ["customer_id"],
-                                       "customer_key", tables.new_load_id())
-    return stored.select("customer_key", "customer_id", "customer_unique_id", "customer_city",
-                         "customer_state", "customer_region")
+    return _members(spark, source_dir, "dim_customer", conflicts=True).select(
+        "customer_key", "customer_id", "customer_unique_id", "customer_city", "customer_state", "customer_region")
 
 
 def dim_product_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = load(spark, source_dir)
-    wh = _fresh_warehouse(spark)
-    rows = warehouse.product_dimension_rows(raw["products"], raw["category_labels"])
-    stored = tables.insert_new_members(spark, rows, tables.table_path(wh, "dim_product"), ["product_id"],
-                                       "product_key", tables.new_load_id())
-    return stored.select("product_key", "product_id", "product_category_l1", "product_volume_cm3",
-                         "product_density_g_cm3", "price_range")
+    return _members(spark, source_dir, "dim_product").select(
+        "product_key", "product_id", "product_category_l1", "product_volume_cm3", "product_density_g_cm3", "price_range")
 
 
 def dim_seller_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = load(spark, source_dir)
-    wh = _fresh_warehouse(spark)
-    _write_conflicts(raw, wh)
-    rows = warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"])
-    stored = tables.insert_new_members(spark, rows, tables.table_path(wh, "dim_seller"), ["seller_id"],
-                                       "seller_key", tables.new_load_id())
-    return stored.select("seller_key", "seller_id", "seller_region", "seller_tier", "seller_rating")
+    return _members(spark, source_dir, "dim_seller", conflicts=True).select(
+        "seller_key", "seller_id", "seller_region", "seller_tier", "seller_rating")
 
 
 def location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,9 +322,9 @@ def location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load orders purchased before 2024; the second load appends only unseen orders."""
     raw = load(spark, source_dir)
-    wh = _fresh_warehouse(spark)
-    rows = warehouse.fact_rows(factmod.order_lines(raw), raw.get("order_payments")).withColumn(
-        "purchase_month", F.coalesce(F.date_format("purchase_time", "yyyy-MM"), F.lit("unknown")))
+    wh = scratch_path(spark, "warehouse")
+    rows = materialize(warehouse.fact_rows(factmod.order_lines(raw), raw.get("order_payments")).withColumn(
+        "purchase_month", F.coalesce(F.date_format("purchase_time", "yyyy-MM"), F.lit("unknown"))))
     first = rows.where(F.col("purchase_time") < F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
     etl.load_fact(spark, first, wh, tables.new_load_id())
     second = etl.load_fact(spark, rows, wh, tables.new_load_id())
@@ -377,19 +368,34 @@ def kmeans_elbow(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.elbow(segments.cluster_triples(triples, list(range(2, 11))))
 
 
-def _customer_members(spark: SparkSession, raw: RawTables, wh: str) -> DataFrame:
-    """The customer dimension stored in ``wh``, with keys."""
-    return tables.insert_new_members(
-        spark, warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
-        tables.table_path(wh, "dim_customer"), ["customer_id"], "customer_key", tables.new_load_id())
+def _version(raw: RawTables) -> str:
+    """The version of predictions made from these exports: it changes with the models and with any row."""
+    sums = [raw[name].agg(F.sum(F.xxhash64(*raw[name].columns).cast("decimal(20,0)")).alias("n"))
+            for name in ("customers", "products", "sellers", "order_headers", "order_items")]
+    found = [str(row["n"]) for row in reduce(DataFrame.unionAll, sums).collect()]
+    return f"{models.MODEL_VERSION}-{hashlib.sha256(' '.join(found).encode()).hexdigest()[:16]}-"
+
+
+def _store(spark: SparkSession, source_dir: str, name: str, rows: DataFrame) -> None:
+    """Keep predictions as the newest of their table; earlier ones stay in their own folders."""
+    load_id = _version(load(spark, source_dir)) + tables.new_load_id()
+    tables.append(spark, rows, tables.table_path(_warehouse(spark, source_dir), name), load_id)
+
+
+def _stored(spark: SparkSession, source_dir: str, version: str, name: str, make=None) -> DataFrame | None:
+    """The newest predictions for the present exports; ``make`` computes and stores them where there are none."""
+    path = tables.table_path(_warehouse(spark, source_dir), name)
+    found = tables.read_newest(spark, path, version)
+    if found is None and make:
+        make(spark, source_dir)
+        found = tables.read_newest(spark, path, version)
+    return found
 
 
 def segmentation_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segments every scored buyer and stores them with resolved customer keys."""
-    raw = load(spark, source_dir)
-    wh = _fresh_warehouse(spark)
-    segmented, dim = _both(lambda: _segmented(spark, source_dir), lambda: _customer_members(spark, raw, wh))
-    segmentation.store_segments(spark, segmented, dim, tables.table_path(wh, "ml_customer_segments"))
+    segmented, dim = _both(lambda: _segmented(spark, source_dir), lambda: _members(spark, source_dir, "dim_customer"))
+    _store(spark, source_dir, "ml_customer_segments", segmentation.segment_rows(segmented, dim))
     return segmented.select("customer_id", *segments.SCORE_COLUMNS, "rfm_score", "segment_name")
 
 
@@ -407,10 +413,8 @@ def segment_rfm_means(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_writeback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes a new customer-dimension snapshot with segments filled; returns id and segment."""
-    raw = load(spark, source_dir)
-    wh = _fresh_warehouse(spark)
-    dim = _customer_members(spark, raw, wh)
-    path = tables.table_path(wh, "dim_customer_snapshots")
+    dim = _members(spark, source_dir, "dim_customer")
+    path = scratch_path(spark, "dim_customer_snapshots")
     segmented, _ = _both(
         lambda: _segmented(spark, source_dir),
         lambda: tables.overwrite_snapshot(
@@ -442,11 +446,8 @@ def _churn(spark: SparkSession, source_dir: str):
 
 def churn_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn probabilities; also writes the prediction table with model-level feature importance."""
-    wh = _fresh_warehouse(spark)
-    (_, model, pred), dim = _both(lambda: _churn(spark, source_dir),
-                                  lambda: _customer_members(spark, load(spark, source_dir), wh))
-    models.store_churn_predictions(pred, predict.feature_importance(model), dim,
-                                   tables.table_path(wh, "ml_churn_predictions"))
+    (_, model, pred), dim = _both(lambda: _churn(spark, source_dir), lambda: _members(spark, source_dir, "dim_customer"))
+    _store(spark, source_dir, "ml_churn_predictions", models.churn_rows(pred, predict.feature_importance(model), dim))
     return pred
 
 
@@ -459,39 +460,52 @@ def _clv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clv_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime-value predictions; also writes the prediction table."""
-    wh = _fresh_warehouse(spark)
-    pred, dim = _both(lambda: _clv(spark, source_dir), lambda: _customer_members(spark, load(spark, source_dir), wh))
-    models.store_clv_predictions(pred, dim, tables.table_path(wh, "ml_clv_predictions"))
+    pred, dim = _both(lambda: _clv(spark, source_dir), lambda: _members(spark, source_dir, "dim_customer"))
+    _store(spark, source_dir, "ml_clv_predictions", models.clv_rows(pred, dim))
     return pred.select("customer_id", "current_clv", "predicted_clv_12m", "predicted_clv_24m", "clv_tier")
 
 
-def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def _measure_models(spark: SparkSession, source_dir: str) -> None:
     (training, _, pred), clv_pred = _both(lambda: _churn(spark, source_dir), lambda: _clv(spark, source_dir))
-    churn = predict.classification_metrics(pred, training)
-    clv = predict.regression_metrics(clv_pred)
-    return churn.unionByName(clv)
+    figures = predict.classification_metrics(pred, training).unionByName(predict.regression_metrics(clv_pred))
+    _store(spark, source_dir, "ml_model_metrics", figures)
 
 
-def customer_value_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stores segments, churn risks and lifetime values, then shows them beside each customer's purchases."""
-    raw, wh = load(spark, source_dir), _fresh_warehouse(spark)
-    dim = _customer_members(spark, raw, wh)
-    segment_path, churn_path, clv_path = (
-        tables.table_path(wh, name) for name in ("ml_customer_segments", "ml_churn_predictions", "ml_clv_predictions"))
-    segmented, ((_, model, churn), clv) = _both(
-        lambda: _segmented(spark, source_dir),
-        lambda: _both(lambda: _churn(spark, source_dir), lambda: _clv(spark, source_dir)))
-    segmentation.store_segments(spark, segmented, dim, segment_path)
-    models.store_churn_predictions(churn, predict.feature_importance(model), dim, churn_path)
-    models.store_clv_predictions(clv, dim, clv_path)
+def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out figures of both models; models already measured on these exports are not fitted again."""
+    version = _version(load(spark, source_dir))
+    return _stored(spark, source_dir, version, "ml_model_metrics", _measure_models).drop("load_id", "loaded_at")
+
+
+def _value_view(spark: SparkSession, source_dir: str, predict_missing: bool) -> DataFrame:
+    raw = load(spark, source_dir)
+    version, fact = _version(raw), factmod.order_lines(raw)
+    found = [
+        _stored(spark, source_dir, version, name, make if predict_missing else None)
+        for name, make in (("ml_customer_segments", segmentation_run), ("ml_churn_predictions", churn_predictions),
+                           ("ml_clv_predictions", clv_predictions))]
+    predictions = [spark.createDataFrame([], schema) if rows is None else rows
+                   for rows, schema in zip(found, models.PREDICTIONS)]
     return models.customer_value_view(
-        customer_analytics(spark, source_dir), factmod.order_lines(raw), dim,
-        *(spark.read.parquet(path) for path in (segment_path, churn_path, clv_path)), CLV_CUTOFF)
+        views.customer_analytics(fact, raw["customers"], raw["state_regions"]), fact,
+        _members(spark, source_dir, "dim_customer"), *predictions, CLV_CUTOFF)
+
+
+def customer_value_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's purchases beside the stored segment, churn risk and lifetime value.
+
+    Predictions are made first where none are stored for the present exports.
+    """
+    return _value_view(spark, source_dir, predict_missing=True)
 
 
 def customer_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    segmented, (_, _, pred) = _both(lambda: _segmented(spark, source_dir), lambda: _churn(spark, source_dir))
-    return models.customer_insights(fact_lines(spark, source_dir), segmented, pred)
+    """Headline figures from the stored segments and churn risks, which are made first where missing."""
+    raw = load(spark, source_dir)
+    version = _version(raw)
+    return models.customer_insights(
+        factmod.order_lines(raw), _stored(spark, source_dir, version, "ml_customer_segments", segmentation_run),
+        _stored(spark, source_dir, version, "ml_churn_predictions", churn_predictions))
 
 
 # ---------------------------------------------------------------- baskets
@@ -500,8 +514,7 @@ def market_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_root(spark)
     b = baskets.baskets(fact_lines(spark, source_dir), None, "product_id").checkpoint()
     rules = baskets.association_rules(b, min_support=0.00005, min_confidence=0.05, min_count=5).checkpoint()
-    wh = _fresh_warehouse(spark)
-    baskets.rules_table(rules).write.mode("overwrite").parquet(tables.table_path(wh, "ml_market_basket_rules"))
+    _store(spark, source_dir, "ml_market_basket_rules", baskets.rules_table(rules))
     return rules
 
 
@@ -572,7 +585,11 @@ def conflicting_ids_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, source_dir: str) -> list[str]:
-    """Register the exports and the three reporting views as temporary SQL views."""
+    """Register the exports and the reporting views as temporary SQL views.
+
+    ``customer_value`` shows the segments, churn risks and lifetime values stored for these
+    exports, and NULL where none have been predicted yet.
+    """
     raw = load(spark, source_dir)
     for name, df in raw.frames.items():
         df.createOrReplaceTempView(name)
@@ -581,4 +598,5 @@ def register_views(spark: SparkSession, source_dir: str) -> list[str]:
     views.product_performance(fact, raw["products"], raw["category_labels"]).createOrReplaceTempView(
         "product_performance")
     views.time_series_sales(fact).createOrReplaceTempView("time_series_sales")
-    return [*raw.frames, "customer_analytics", "product_performance", "time_series_sales"]
+    _value_view(spark, source_dir, predict_missing=False).createOrReplaceTempView("customer_value")
+    return [*raw.frames, "customer_analytics", "product_performance", "time_series_sales", "customer_value"]

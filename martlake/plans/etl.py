@@ -1,8 +1,10 @@
 """Warehouse load: exports -> dimensions -> fact -> quality report.
 
 Order of writes: dimensions first, then the fact, then the reports. Every write is an
-insert of members or orders not stored yet, so a rerun on the same inputs adds
-nothing and a run stopped midway completes cleanly when started again.
+insert of members or orders not stored yet and counts only once it is marked as finished
+(see ``tables``), so a rerun on the same inputs adds nothing, a run stopped midway completes
+cleanly when started again, and stored orders never gain lines. Every run, failed ones too,
+adds a row to the warehouse's log.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.operators import fact as factmod
@@ -20,7 +22,10 @@ from martlake.operators import quality, warehouse
 from martlake.operators.joins import drop_known
 from martlake.operators.keys import assign_keys
 from martlake import schemas
-from martlake.plans.tables import conform, insert_new_members, new_load_id, read_if_exists, table_path
+from martlake.plans.tables import (
+    append, conform, finished_loads, insert_new_members, last_key, new_load_id, read_table, table_path,
+)
+from martlake.session import materialize
 from martlake.sources.raw import RawTables, read_exports
 
 log = logging.getLogger(__name__)
@@ -39,6 +44,10 @@ class LoadSummary:
     seconds: float
     load_id: str
     missing_exports: list[str] = field(default_factory=list)
+    total_customers: int | None = None
+    total_products: int | None = None
+    total_orders: int | None = None
+    lines_added: int | None = None
     quality_score: float | None = None
     error: str | None = None
 
@@ -46,11 +55,11 @@ class LoadSummary:
 def dropped_lines(raw: RawTables) -> DataFrame:
     """Distinct order lines a load drops, counted per reason (a line can have several)."""
     lines = factmod.distinct_lines(raw["order_items"])
-    headers = factmod.distinct_orders(raw["order_headers"])
-    unknown_order = drop_known(lines, "order_id", headers)
+    headers = factmod.distinct_orders(raw["order_headers"].select("order_id", "customer_id"))
+    unknown_order = drop_known(lines, "order_id", raw["order_headers"])
     unknown_product = drop_known(lines, "product_id", raw["products"])
     unknown_seller = drop_known(lines, "seller_id", raw["sellers"])
-    orders_without_customer = drop_known(headers.select("order_id", "customer_id"), "customer_id", raw["customers"])
+    orders_without_customer = drop_known(headers, "customer_id", raw["customers"])
     unknown_customer = lines.join(orders_without_customer.select("order_id"), "order_id", "left_semi")
     parts = [
         unknown_order.agg(F.lit("unknown_order").alias("reason"), F.count("*").alias("lines")),
@@ -92,21 +101,24 @@ def run_concurrently(*steps) -> None:
             future.result()
 
 
+def load_dimension(spark: SparkSession, raw: RawTables, wh: str, name: str, load_id: str) -> DataFrame:
+    """Insert the new members of ``dim_customer``, ``dim_product`` or ``dim_seller``; returns all stored ones."""
+    build = {
+        "dim_customer": lambda: warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
+        "dim_product": lambda: warehouse.product_dimension_rows(raw["products"], raw["category_labels"]),
+        "dim_seller": lambda: warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"]),
+    }[name]
+    path, member = table_path(wh, name), name.removeprefix("dim_")
+    insert_new_members(spark, _conformed(build(), name), path, [f"{member}_id"], f"{member}_key", load_id)
+    return read_table(spark, path)
+
+
 def dimension_steps(spark: SparkSession, raw: RawTables, wh: str, load_id: str) -> list:
     """The four independent dimension loads of one run."""
     return [
-        lambda: insert_new_members(
-            spark, _conformed(warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
-                              "dim_customer"),
-            table_path(wh, "dim_customer"), ["customer_id"], "customer_key", load_id),
-        lambda: insert_new_members(
-            spark, _conformed(warehouse.product_dimension_rows(raw["products"], raw["category_labels"]),
-                              "dim_product"),
-            table_path(wh, "dim_product"), ["product_id"], "product_key", load_id),
-        lambda: insert_new_members(
-            spark, _conformed(warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"]),
-                              "dim_seller"),
-            table_path(wh, "dim_seller"), ["seller_id"], "seller_key", load_id),
+        lambda: load_dimension(spark, raw, wh, "dim_customer", load_id),
+        lambda: load_dimension(spark, raw, wh, "dim_product", load_id),
+        lambda: load_dimension(spark, raw, wh, "dim_seller", load_id),
         lambda: _load_locations(spark, raw, wh, load_id),
     ]
 
@@ -118,27 +130,19 @@ def load_dimensions(spark: SparkSession, raw: RawTables, wh: str, load_id: str)
 
 def _load_locations(spark: SparkSession, raw: RawTables, wh: str, load_id: str) -> None:
     path = table_path(wh, "dim_location")
-    if read_if_exists(spark, path) is None:
-        rows = warehouse.location_dimension(raw["customers"], raw["sellers"], raw["state_regions"])
-        rows.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(path)
+    places = warehouse.location_dimension(raw["customers"], raw["sellers"], raw["state_regions"])
+    stored = read_table(spark, path)
+    if stored is None:
+        places = materialize(places)
+        append(spark, places, path, load_id, places.count())
         return
-    places = raw["customers"].select(
-        F.col("customer_zip_code_prefix").alias("zip_code_prefix"), F.col("customer_city").alias("city"),
-        F.col("customer_state").alias("state"),
-    ).unionByName(raw["sellers"].select(
-        F.col("seller_zip_code_prefix").alias("zip_code_prefix"), F.col("seller_city").alias("city"),
-        F.col("seller_state").alias("state"),
-    )).where(F.col("zip_code_prefix").isNotNull() | F.col("city").isNotNull() | F.col("state").isNotNull()).distinct()
-    stored = spark.read.parquet(path)
-    new = places.join(stored.select("zip_code_prefix", "city", "state"),
-                      (places["zip_code_prefix"].eqNullSafe(stored["zip_code_prefix"]))
-                      & (places["city"].eqNullSafe(stored["city"]))
-                      & (places["state"].eqNullSafe(stored["state"])), "left_anti")
-    new = warehouse.with_region(new, raw["state_regions"], "state", "region")
-    start = stored.agg(F.max("location_key")).first()[0] or 1
-    keyed = assign_keys(new.withColumn("__place", F.to_json(F.struct("zip_code_prefix", "city", "state"))),
-                        "__place", "location_key", start_after=int(start)).drop("__place")
-    keyed.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(path)
+    same = [places[c].eqNullSafe(stored[c]) for c in ("zip_code_prefix", "city", "state")]
+    new = materialize(places.join(stored, same, "left_anti").drop("location_key"))
+    if count := new.count():
+        start = last_key(spark, path)
+        keyed = assign_keys(new.withColumn("__place", F.to_json(F.struct("zip_code_prefix", "city", "state"))),
+                            "__place", "location_key", start_after=start).drop("__place")
+        append(spark, keyed, path, load_id, start + count)
 
 
 def load_calendar(spark: SparkSession, fact: DataFrame, wh: str, load_id: str,
@@ -160,9 +164,9 @@ def load_calendar(spark: SparkSession, fact: DataFrame, wh: str, load_id: str,
 def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: str) -> DataFrame:
     """Fact rows with the dimensions' surrogate keys resolved from the stored dimensions."""
     rows = warehouse.fact_rows(fact, raw.get("order_payments"))
-    customers = spark.read.parquet(table_path(wh, "dim_customer")).select(
+    customers = read_table(spark, table_path(wh, "dim_customer")).select(
         "customer_id", "customer_key", "customer_zip_code_prefix", "customer_city", "customer_state")
-    places = spark.read.parquet(table_path(wh, "dim_location")).select(
+    places = read_table(spark, table_path(wh, "dim_location")).select(
         "location_key", "zip_code_prefix", "city", "state")
     # The buyer's place; places match with NULL-safe equality, unknown places get key 1.
     located = customers.join(
@@ -172,8 +176,8 @@ def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: st
         & customers["customer_state"].eqNullSafe(places["state"]),
         "left",
     ).select("customer_id", "customer_key", F.coalesce("location_key", F.lit(1)).cast("bigint").alias("location_key"))
-    products = spark.read.parquet(table_path(wh, "dim_product")).select("product_id", "product_key")
-    sellers = spark.read.parquet(table_path(wh, "dim_seller")).select("seller_id", "seller_key")
+    products = read_table(spark, table_path(wh, "dim_product")).select("product_id", "product_key")
+    sellers = read_table(spark, table_path(wh, "dim_seller")).select("seller_id", "seller_key")
     keyed = rows.join(located, "customer_id", "left").join(products, "product_id", "left") \
         .join(sellers, "seller_id", "left")
     shaped = keyed.select(
@@ -187,12 +191,26 @@ def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: st
                    schemas.DEFAULTS)
 
 
-def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str, key: list[str] | None = None) -> DataFrame:
-    """Append fact rows of orders not stored yet (``key`` default: order_id); returns this load's rows."""
-    return insert_new_members(spark, keyed, table_path(wh, "fact_sales"), key or ["order_id"], "sales_key",
+def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str) -> DataFrame:
+    """Append fact rows of orders not stored yet; returns this load's rows."""
+    return insert_new_members(spark, keyed, table_path(wh, "fact_sales"), ["order_id"], "sales_key",
                               load_id, partition_by=["purchase_month"], key_order=["order_id", "order_item_id"])
 
 
+REQUIRED = ["customers", "products", "sellers", "order_headers", "order_items", "state_regions", "category_labels"]
+
+
+def _check_exports(spark: SparkSession, source_dir: str, fmt: str, raw: RawTables) -> None:
+    """Fail early when an export or a column of the order lines is missing."""
+    for name in REQUIRED:
+        if name not in raw:
+            raise FileNotFoundError(f"export {name} is required for the load")
+    reader = spark.read.option("header", True)
+    present = {c.lower() for c in reader.format(fmt).load(f"{source_dir.rstrip('/')}/order_items.{fmt}").columns}
+    if absent := [c for c in factmod.LINE_COLUMNS if c not in present]:
+        raise ValueError(f"export order_items lacks {', '.join(absent)}")
+
+
 def run_etl(
     spark: SparkSession,
     source_dir: str,
@@ -204,49 +222,74 @@ def run_etl(
     """Extract, transform, load and check. Returns a summary; errors give status ``failed``."""
     started = time.time()
     load_id = new_load_id()
-    raw = read_exports(spark, source_dir, fmt=fmt)
-    summary = LoadSummary(status="success", seconds=0.0, load_id=load_id, missing_exports=list(raw.missing))
+    summary = LoadSummary(status="success", seconds=0.0, load_id=load_id)
     try:
-        for name in ("customers", "products", "sellers", "order_headers", "order_items",
-                     "state_regions", "category_labels"):
-            if name not in raw:
-                raise FileNotFoundError(f"export {name} is required for the load")
-        fact = factmod.order_lines(raw)
+        raw = read_exports(spark, source_dir, fmt=fmt)
+        summary.missing_exports = list(raw.missing)
+        _check_exports(spark, source_dir, fmt, raw)
+        # Calendar, fact and report all read the lines; they are joined once.
+        fact = materialize(factmod.order_lines(raw))
         # Dimensions and the calendar are independent of each other; the fact needs them all.
         run_concurrently(*dimension_steps(spark, raw, wh, load_id),
                          lambda: load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end))
-        # Lines, not orders, are looked up: a load stopped while its files were being published may
-        # have left some lines of an order behind, and the next run adds the rest.
-        load_fact(spark, keyed_fact_rows(spark, raw, fact, wh), wh, load_id, key=["order_id", "order_item_id"])
+        load_fact(spark, keyed_fact_rows(spark, raw, fact, wh), wh, load_id)
         nested = quality.nested_quality_report(quality.quality_report(raw, fact))
         run_concurrently(
             lambda: dropped_lines(raw).write.mode("overwrite").parquet(
                 table_path(wh, f"reports/dropped_lines/load_id={load_id}")),
-            lambda: conflicting_members(raw).write.mode("overwrite").parquet(
-                table_path(wh, f"reports/conflicting_ids/load_id={load_id}")),
+            lambda: write_conflicts(raw, wh, load_id),
             lambda: nested.coalesce(1).write.mode("overwrite").json(
                 table_path(wh, f"reports/quality/load_id={load_id}")),
         )
         summary.quality_score = spark.read.json(table_path(wh, f"reports/quality/load_id={load_id}")) \
             .first()["data_quality_score"]
+        loads = {name: finished_loads(spark, table_path(wh, name)) for name in ("dim_customer", "dim_product", "fact_sales")}
+        summary.total_customers, summary.total_products, summary.total_orders = (
+            sum(mark["rows"] for mark in marks) for marks in loads.values())
+        summary.lines_added = sum(mark["rows"] for mark in loads["fact_sales"] if mark["load_id"] == load_id)
     except Exception as exc:  # the summary reports the failure; the caller decides what to do
         log.exception("load failed")
         summary.status = "failed"
-        summary.error = str(exc)
+        summary.error = str(exc) or type(exc).__name__
     summary.seconds = time.time() - started
+    _log_run(spark, summary, wh, started)
     return summary
 
 
+def write_conflicts(raw: RawTables, wh: str, load_id: str) -> None:
+    """Store the ids that the exports send with differing rows beside the dimensions."""
+    conflicting_members(raw).write.parquet(table_path(wh, f"reports/conflicting_ids/load_id={load_id}"))
+
+
+RUN = """load_id string, started_at double, status string, total_customers long, total_products long, total_orders long,
+    lines_added long, quality_score double, error string, processing_time_seconds double"""
+
+
+def _log_run(spark: SparkSession, summary: LoadSummary, wh: str, started: float) -> None:
+    row = (summary.load_id, started, summary.status, summary.total_customers, summary.total_products,
+           summary.total_orders, summary.lines_added, summary.quality_score, summary.error, summary.seconds)
+    spark.createDataFrame([row], RUN).coalesce(1).write.mode("append").json(table_path(wh, "load_runs"))
+
+
+def load_runs(spark: SparkSession, wh: str) -> DataFrame:
+    """The log of a warehouse: one row per run, numbered from 1, with counts of what was stored after it."""
+    runs = spark.read.schema(RUN).json(table_path(wh, "load_runs"))
+    # One small row per run ever made.
+    number = F.row_number().over(Window.orderBy("started_at"))
+    return runs.select(number.alias("run_number"), "load_id", *runs.columns[2:])
+
+
 def stored_fact(spark: SparkSession, wh: str) -> DataFrame:
     """The fact table as stored, with the columns of a fact line."""
-    return spark.read.parquet(table_path(wh, "fact_sales")).select(*FACT_COLUMNS)
+    stored = read_table(spark, table_path(wh, "fact_sales"))
+    return (spark.createDataFrame([], schemas.FACT_SALES) if stored is None else stored).select(*FACT_COLUMNS)
 
 
 def stored_sales(spark: SparkSession, wh: str) -> DataFrame:
     """Stored fact lines, with ids read from the dimensions through their keys, and the load that added each."""
-    lines = spark.read.parquet(table_path(wh, "fact_sales")).drop("customer_id", "product_id", "seller_id")
+    lines = read_table(spark, table_path(wh, "fact_sales")).drop("customer_id", "product_id", "seller_id")
     for name in ("customer", "product", "seller"):
-        members = spark.read.parquet(table_path(wh, f"dim_{name}")).select(f"{name}_key", f"{name}_id")
+        members = read_table(spark, table_path(wh, f"dim_{name}")).select(f"{name}_key", f"{name}_id")
         lines = lines.join(members, f"{name}_key", "left")
     return lines.select("order_id", "order_item_id", "customer_id", "product_id", "seller_id", "total_value", "load_id")
 

@@ -11,9 +11,16 @@ from martlake.operators.segments import SEGMENT_NAMES
 
 MODEL_VERSION = "v1.0"
 
+# What the customer view reads of the stored segments, churn risks and lifetime values.
+PREDICTIONS = [
+    "customer_key long, predicted_date timestamp_ntz, segment_name string",
+    "customer_key long, prediction_date timestamp_ntz, churn_probability double, churn_risk_level string",
+    "customer_key long, prediction_date timestamp_ntz, predicted_clv_12m double",
+]
 
-def store_churn_predictions(pred: DataFrame, importance: dict[str, float], customer_keys: DataFrame, path: str) -> None:
-    """Replace stored churn predictions; the feature importance is the model's, on every row."""
+
+def churn_rows(pred: DataFrame, importance: dict[str, float], customer_keys: DataFrame) -> DataFrame:
+    """Rows of the churn prediction table; the feature importance is the model's, on every row."""
     imp = F.create_map(*[x for k, v in importance.items() for x in (F.lit(k), F.lit(float(v)))])
     now = F.current_timestamp().cast("timestamp_ntz")
     rows = pred.join(customer_keys.select("customer_id", "customer_key"), "customer_id", "left").select(
@@ -21,17 +28,18 @@ def store_churn_predictions(pred: DataFrame, importance: dict[str, float], custo
         "churn_probability", "churn_risk_level", imp.alias("feature_importance"),
         now.alias("prediction_date"), now.alias("created_date"), F.lit(MODEL_VERSION).alias("model_version"),
     )
-    assign_keys(rows, "customer_id", "churn_key").write.mode("overwrite").parquet(path)
+    return assign_keys(rows, "customer_id", "churn_key")
 
 
-def store_clv_predictions(pred: DataFrame, customer_keys: DataFrame, path: str) -> None:
+def clv_rows(pred: DataFrame, customer_keys: DataFrame) -> DataFrame:
+    """Rows of the lifetime-value table."""
     now = F.current_timestamp().cast("timestamp_ntz")
     rows = pred.join(customer_keys.select("customer_id", "customer_key"), "customer_id", "left").select(
         "customer_key", "customer_id",
         "predicted_clv_12m", "predicted_clv_24m", "current_clv", "clv_tier",
         now.alias("prediction_date"), now.alias("created_date"), F.lit(MODEL_VERSION).alias("model_version"),
     )
-    assign_keys(rows, "customer_id", "clv_key").write.mode("overwrite").parquet(path)
+    return assign_keys(rows, "customer_id", "clv_key")
 
 
 def latest(stored: DataFrame, when: str, *columns: str) -> DataFrame:

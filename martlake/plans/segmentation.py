@@ -28,14 +28,8 @@ def segmented_buyers(spark: SparkSession, scores: DataFrame, k: int = 4, restart
     return segments.segment_buyers(scores, k, restarts, seed).checkpoint()
 
 
-def store_segments(
-    spark: SparkSession,
-    segmented: DataFrame,
-    customer_keys: DataFrame,
-    path: str,
-    predicted_at: str | None = None,
-) -> DataFrame:
-    """Replace the stored segments with one row per buyer, stamped with model version and time."""
+def segment_rows(segmented: DataFrame, customer_keys: DataFrame, predicted_at: str | None = None) -> DataFrame:
+    """Rows of the segment table: one per buyer, stamped with model version and time."""
     when = F.lit(predicted_at).cast("timestamp_ntz") if predicted_at else F.current_timestamp().cast("timestamp_ntz")
     rows = segmented.join(customer_keys.select("customer_id", "customer_key"), "customer_id", "left").select(
         "customer_key", "customer_id",
@@ -46,6 +40,4 @@ def store_segments(
         F.current_timestamp().cast("timestamp_ntz").alias("created_date"),
         F.lit(MODEL_VERSION).alias("model_version"),
     )
-    keyed = assign_keys(rows, "customer_id", "segment_key")
-    keyed.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return assign_keys(rows, "customer_id", "segment_key")

@@ -1,36 +1,89 @@
-"""Insert-only Parquet tables of the warehouse.
+"""Insert-only Parquet tables of the warehouse, with a commit mark for every append.
 
-Each table lives in its own folder under the warehouse path. Appends never rewrite
-stored rows; every append stamps a ``load_id`` so the rows of one load can be read back.
+A table's folder holds one folder per load, and ``<table>_loads`` beside it holds one small row
+per finished append: its load, number of rows and last key. Readers take only the loads that
+are marked there. A load that stops while its files are being published leaves nothing that
+anyone reads, and the next load writes those rows again. Appends never rewrite stored rows.
 Assumes a single writer per table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.keys import assign_keys
+from martlake.session import materialize
 
 
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def new_load_id() -> str:
+    # The letters keep Spark from reading the folder names as numbers.
+    return f"load-{uuid.uuid4().hex}"
+
+
+MARK = "load_id string, rows long, last_key long, finished_at timestamp_ntz"
+
+
+def finished_loads(spark: SparkSession, path: str) -> list[Row]:
+    """The marks of all finished appends to a table, oldest first (one small row each)."""
     try:
-        return spark.read.parquet(path)
+        marks = spark.read.schema(MARK).json(f"{path}_loads").collect()
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return None
+        if "PATH_NOT_FOUND" in str(exc):
+            return []
         raise
+    return sorted(marks, key=lambda mark: mark["finished_at"])
 
 
-def new_load_id() -> str:
-    return uuid.uuid4().hex
+def read_table(spark: SparkSession, path: str, load_ids: list[str] | None = None) -> DataFrame | None:
+    """Rows of a table's finished loads (or of some of them); None if it has none."""
+    finished = [mark["load_id"] for mark in finished_loads(spark, path)]
+    if not finished:
+        return None
+    wanted = finished if load_ids is None else [i for i in load_ids if i in finished]
+    return spark.read.parquet(path).where(F.col("load_id").isin(wanted))
+
+
+def read_newest(spark: SparkSession, path: str, prefix: str = "") -> DataFrame | None:
+    """Rows of the last finished load whose id begins with ``prefix``: what replaces the earlier ones."""
+    finished = [mark["load_id"] for mark in finished_loads(spark, path) if mark["load_id"].startswith(prefix)]
+    return read_table(spark, path, finished[-1:]) if finished else None
+
+
+def append(spark: SparkSession, rows: DataFrame, path: str, load_id: str,
+           last_key: int = 0, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``rows`` as one load of a table and mark it as finished; returns them as stored."""
+    stamped = rows.drop("load_id").withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
+    target = f"{path}/load_id={load_id}"
+    if partition_by:
+        # Adaptive rebalancing before a partitioned write: few files per partition value,
+        # while a very large value (a busy month) is still split across several tasks.
+        stamped.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(target)
+    else:
+        stamped.write.parquet(target)
+    # Counted from the files' footers.
+    count = spark.read.schema(stamped.schema).parquet(target).count()
+    mark_finished(spark, path, load_id, count, last_key)
+    return read_table(spark, path, [load_id])
+
+
+def mark_finished(spark: SparkSession, path: str, load_id: str, rows: int, last_key: int) -> None:
+    """Make a load visible. The mark is one file, which appears whole or not at all."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(load_id, rows, last_key, now)], MARK).coalesce(1).write.mode("append").json(f"{path}_loads")
+
+
+def last_key(spark: SparkSession, path: str) -> int:
+    """The greatest key given so far."""
+    return max((mark["last_key"] for mark in finished_loads(spark, path)), default=0)
 
 
 def insert_new_members(
@@ -46,34 +99,23 @@ def insert_new_members(
     """Append rows whose ``id_columns`` are not stored yet, with keys after the stored maximum.
 
     Keys follow ``key_order`` (default ``id_columns``), which must be unique per row.
-    Returns the rows appended by this load (read back from the table).
+    Returns the rows appended by this load; without new rows nothing is written.
     """
-    existing = read_if_exists(spark, path)
-    start = 0
-    new = rows
-    if existing is not None:
-        stored_ids = existing.select(*id_columns).distinct()
-        new = rows.join(stored_ids, id_columns, "left_anti")
-        if key_column:
-            start = existing.agg(F.max(key_column)).first()[0] or 0
+    stored = read_table(spark, path)
+    new = rows if stored is None else rows.join(stored.select(*id_columns).distinct(), id_columns, "left_anti")
+    # Numbering reads the new rows twice, so they are computed once and kept.
+    new = materialize(new)
+    count = new.count()
+    if not count and (stored is not None or partition_by):
+        empty = new.withColumn("load_id", F.lit(load_id))
+        return empty.withColumn(key_column, F.lit(None).cast("bigint")) if key_column else empty
+    start = last_key(spark, path)
     if key_column:
-        order_cols = key_order or id_columns
-        order = order_cols[0] if len(order_cols) == 1 else "__order"
+        order = "__order" if len(key_order or id_columns) > 1 else (key_order or id_columns)[0]
         if order == "__order":
-            new = new.withColumn("__order", F.to_json(F.struct(*order_cols)))
-        new = assign_keys(new, order, key_column, start_after=int(start))
-        if order == "__order":
-            new = new.drop("__order")
-    stamped = new.withColumn("load_id", F.lit(load_id)).withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
-    if partition_by:
-        # Adaptive rebalancing before a partitioned write: few files per partition value,
-        # while a very large value (a busy month) is still split across several tasks.
-        stamped = stamped.hint("rebalance", *partition_by)
-    writer = stamped.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path).where(F.col("load_id") == F.lit(load_id))
+            new = new.withColumn("__order", F.to_json(F.struct(*(key_order or id_columns))))
+        new = assign_keys(new, order, key_column, start_after=start).drop("__order")
+    return append(spark, new, path, load_id, start + count, partition_by)
 
 
 def overwrite_snapshot(df: DataFrame, path: str, snapshot: str) -> str:
@@ -112,7 +154,8 @@ def register_warehouse(spark: SparkSession, warehouse: str, names=None) -> list[
     for name in names or ["dim_customer", "dim_product", "dim_seller", "dim_date", "dim_location",
                           "fact_sales", "ml_customer_segments", "ml_churn_predictions",
                           "ml_clv_predictions", "ml_market_basket_rules"]:
-        df = read_if_exists(spark, table_path(warehouse, name))
+        read = read_newest if name.startswith("ml_") else read_table
+        df = read(spark, table_path(warehouse, name))
         if df is not None:
             df.createOrReplaceTempView(name)
             registered.append(name)

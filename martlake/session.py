@@ -71,6 +71,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def kept_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The folder where every run over the same exports keeps ``name``.
+
+    It lies under ``spark.martlake.warehouse`` if that is set, else under the shared folder
+    that ``spark.checkpoint.dir`` names.
+    """
+    import hashlib
+
+    root = spark.conf.get("spark.martlake.warehouse", None) or spark.conf.get("spark.checkpoint.dir", None)
+    exports = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(root or checkpoint_root(spark), "martlake", exports, name)
+
+
 def materialize(df):
     """Checkpoint ``df`` into the checkpoint folder (reliable; survives executor loss)."""
     checkpoint_root(df.sparkSession)
