@@ -53,6 +53,21 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def row_slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices with about ``size`` bytes of text in one column.
+
+    Work on Python strings needs several times the memory of the text, so it goes slice by
+    slice; a single text is never split.
+    """
+    for batch in batches:
+        first = held = 0
+        for i, length in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist(), 1):
+            held += length
+            if held >= size or i == batch.num_rows:
+                yield batch.slice(first, i - first)
+                first, held = i, 0
+
+
 class RangeHash:
     """Hashes of arbitrary ranges of a sequence of 64-bit values."""
 

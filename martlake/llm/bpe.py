@@ -16,11 +16,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from martlake.llm.blocks import row_slices
+
 # How byte-level vocabularies of this family cut texts into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A single space between visible characters always begins a word.
@@ -238,18 +239,6 @@ class Encoder:
         return [b"".join(parts) for parts in out]
 
 
-def _groups(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Consecutive rows (first, number) with about a slice of text in all."""
-    first = size = 0
-    for i, length in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
-        size += length
-        if size > SLICE_CHARACTERS:
-            yield first, i + 1 - first
-            first, size = i + 1, 0
-    if first < len(column):
-        yield first, len(column) - first
-
-
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
     """The table with its texts replaced by ``ids_column``, an array of token ids.
 
@@ -263,13 +252,11 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text_column: str = "text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
-        for batch in batches:
-            for first, n in _groups(batch.column(0)):
-                rows = batch.slice(first, n)
-                spelled = encoder.encode([t or "" for t in rows.column(0).to_pylist()])
-                ends = np.cumsum([0, *(len(s) // 4 for s in spelled)])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(spelled), np.int32)))
-                yield pa.RecordBatch.from_arrays([ids, *rows.columns[1:]], [ids_column, *rows.schema.names[1:]])
+        for rows in row_slices(batches, 0):
+            spelled = encoder.encode([t or "" for t in rows.column(0).to_pylist()])
+            ends = np.cumsum([0, *(len(s) // 4 for s in spelled)])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(spelled), np.int32)))
+            yield pa.RecordBatch.from_arrays([ids, *rows.columns[1:]], [ids_column, *rows.schema.names[1:]])
 
     rest = [f for f in docs.schema if f.name not in (text_column, ids_column)]
     return docs.select(text_column, *(f.name for f in rest)).mapInArrow(

@@ -13,6 +13,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.llm.blocks import row_slices
 from martlake.session import materialize
 
 # How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_TOKEN = np.uint32(0).tobytes()
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 100_000  # about 25 MB
+# Special tokens of these vocabularies; a text may hold them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
@@ -37,8 +41,10 @@ class ChunkCache(dict):
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self._encode = tiktoken.Encoding(
-            "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding(
+            "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+        self._encode = encoding.encode_ordinary
+        self._encode_special = partial(encoding.encode, allowed_special="all")
 
     def __missing__(self, chunk: str) -> bytes:
         ids = np.array(self._encode(chunk), np.uint32).tobytes()
@@ -51,6 +57,8 @@ class ChunkCache(dict):
     def encode(self, text: str) -> bytes:
         """Ids of a whole text. A lone space before a visible character always starts a new
         token, so the text may be cut there and each chunk looked up on its own."""
+        if any(token in text for token in SPECIAL_TOKENS):
+            return np.array(self._encode_special(text), np.uint32).tobytes()
         if "  " in text or " \n" in text or "\n " in text or OTHER_SPACE.search(text):
             return np.array(self._encode(text), np.uint32).tobytes()
         head, *rest = text.split(" ")
@@ -66,7 +74,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, max_tokens: int, id_column: s
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = ChunkCache(ranks.value)
         seen = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in row_slices(batches, 1):
             rows, source = [], []
             for i, text in enumerate(batch.column(1)):
                 ids = cache.encode(text.as_py() or "") + END_TOKEN

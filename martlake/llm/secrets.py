@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.llm.blocks import row_slices
 from martlake.llm.spans import Finder, Span, digest, find_all, join, overlaps
 
 KINDS = ("assign", "access", "hex")
@@ -225,18 +226,11 @@ def find_secrets(
     model = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs, sample_texts, id_column, text_column))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tagger = model.value
-        for batch in batches:
-            text_array = batch.column(1)
-            all_spans = [base_spans(x) for x in find_all(text_array, FINDERS)]
-            firsts, digests = [list(x) for x in all_spans], [digest(x) for x in all_spans]
-            other = pc.fill_null(pc.match_substring_regex(text_array, OTHER_SCREEN), False)
-            for i in pc.indices_nonzero(other).to_pylist():
-                all_spans[i] = sorted(all_spans[i] + tagged_spans(text_array[i].as_py(), firsts[i], tagger),
-                                      key=lambda x: (x[1], (*KINDS, "tagged").index(x[0])))
+        for batch in row_slices(batches, 1):
+            firsts, all_spans = all_secrets(batch.column(1), model.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array([sum(s[0] == k for s in x) for x in firsts], pa.int64()) for k in KINDS),
-                 pa.array(digests), pa.array([join(x) for x in all_spans]), *batch.columns[2:]], names)
+                 pa.array([digest(x) for x in firsts]), pa.array([join(x) for x in all_spans]), *batch.columns[2:]], names)
 
     names = [id_column, "n_assign", "n_access", "n_hex", "base_sha256", "spans", *keep]
     chosen = docs.select(id_column, text_column, *keep)
@@ -246,6 +240,16 @@ def find_secrets(
               f"n_hex long, base_sha256 string, spans string{kept}")
 
 
+def all_secrets(texts: pa.Array, tagger: TokenTagger) -> tuple[list[list[Span]], list[list[Span]]]:
+    """Per text, the fixed patterns' spans, and these with the random field's among them."""
+    firsts = [base_spans(x) for x in find_all(texts, FINDERS)]
+    found = list(firsts)
+    for i in pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, OTHER_SCREEN), False)).to_pylist():
+        found[i] = sorted(firsts[i] + tagged_spans(texts[i].as_py(), firsts[i], tagger),
+                          key=lambda x: (x[1], (*KINDS, "tagged").index(x[0])))
+    return firsts, found
+
+
 def tagged_spans(text: str, base: list[Span], tagger: TokenTagger) -> list[Span]:
     """Secrets that the random field finds beside the fixed patterns' spans."""
     runs, out = list(token_runs(text)), []
@@ -261,26 +265,32 @@ def tagged_spans(text: str, base: list[Span], tagger: TokenTagger) -> list[Span]
     return out
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[secret]", **options) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask`` and ``n_chars`` brought up to date."""
+def mask_secrets(
+    docs: DataFrame, mask: str = "[secret]", sample_texts: int = 2000, id_column: str = "doc_id", text_column: str = "text",
+) -> DataFrame:
+    """``docs`` with every secret in its texts replaced by ``mask``, and ``n_chars`` (if there) brought up to date.
+
+    NULL and empty texts stay as they are; repeated rows are masked each; texts of any length are
+    searched whole; an empty table stays empty; further columns of any name are kept.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs, sample_texts, id_column, text_column))
     columns = docs.columns
-    found = find_secrets(docs, keep=tuple(c for c in columns if c != "doc_id"), **options)
+    place = columns.index(text_column)
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+        for batch in row_slices(batches, place):
+            texts = batch.column(place).to_pylist()
+            for i, spans in enumerate(all_secrets(batch.column(place), model.value)[1]):
                 if spans:
                     parts, at = [], 0
-                    for _, start, end in sorted((s.split(":") for s in spans.split(",")), key=lambda s: int(s[1])):
-                        if int(start) >= at:
-                            parts += [text[at:int(start)], mask]
-                        at = max(at, int(end))
-                    text = "".join([*parts, text[at:]])
-                texts.append(text)
-            new = {"text": pa.array(texts, pa.string())}
+                    for _, start, end in spans:
+                        if start >= at:
+                            parts += [texts[i][at:start], mask]
+                        at = max(at, end)
+                    texts[i] = "".join([*parts, texts[i][at:]])
+            new = {text_column: pa.array(texts, pa.string())}
             if "n_chars" in columns:
-                new["n_chars"] = pc.cast(pc.utf8_length(new["text"]), batch.column("n_chars").type)
-            yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in columns], columns)
+                new["n_chars"] = pc.cast(pc.utf8_length(new[text_column]), batch.column(columns.index("n_chars")).type)
+            yield pa.RecordBatch.from_arrays([new.get(c, batch.column(i)) for i, c in enumerate(columns)], columns)
 
-    return found.mapInArrow(cover, docs.schema)
+    return docs.mapInArrow(cover, docs.schema)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -134,6 +135,23 @@ def test_packing_keeps_every_token_in_place(docs):
     assert len(places) <= sum(places.values()) / 256 * 1.1 + 1
 
 
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="TOKENIZER_DIR has no rank file")
+def test_packed_pieces_hold_the_ids_of_the_library(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(RANKS.replace("tiktoken", "json"))
+    texts = [t for _, t, *_ in made_up_rows()] + ["<|endoftext|>", "a <|endoftext|>b  c", "odd\n \u2003 spaces", "very long " * 40_000]
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), RANKS).collect()
+    want = {}
+    for i, text in enumerate(texts):
+        ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [0], np.uint32)
+        first = (len(ids) - 1) % 2048 + 1
+        for piece, start in enumerate([0, *range(first, len(ids), 2048)]):
+            end = first if piece == 0 else start + 2048
+            want[i, piece] = start, end - start, zlib.crc32(ids[start:end].tobytes())
+    assert {(p["doc_id"], p["piece"]): (p["start"], p["length"], p["ids_crc32"]) for p in pieces} == want
+
+
 def test_scores_prefer_seen_texts(docs):
     texts = docs.select("doc_id", "text")
     rows = scoring.score_texts(texts, texts.where("doc_id < 30")).collect()
@@ -170,8 +188,8 @@ def test_leaks_with_edits_are_found(spark):
 
 def test_secrets_are_masked(spark):
     # Invented credentials.
-    texts = [(1, 'say token = "abcdef123456" now', 0), (2, "AKIA" + "Q7" * 8, 0), (3, None, None), (4, "plain words", 0)]
-    df = spark.createDataFrame(texts, "doc_id long, text string, n_chars long")
+    texts = [(1, 'say token = "abcdef123456" now', 0, "s"), (2, "AKIA" + "Q7" * 8, 0, "s"), (3, None, None, None), (4, "plain words", 0, "s")]
+    df = spark.createDataFrame(texts, "doc_id long, text string, n_chars long, spans string")
     got = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(df).collect()}
     assert "abcdef123456" not in got[1] and "AKIA" not in got[2] and got[3] is None and got[4] == "plain words"
 
@@ -207,5 +225,6 @@ def test_empty_tables(spark, docs):
                  scoring.score_texts(none, none), decontaminate.find_leaks(none, items), secrets.find_secrets(none),
                  pii.find_personal_data(none), quality.judge(none, labels), lattice.near_vectors(vectors)):
         assert made.count() == 0
+    assert secrets.mask_secrets(none).count() == 0
     assert decontaminate.find_leaks(docs, items).count() == 0
     assert quality.judge(docs, labels).where("not kept").count() == 0
