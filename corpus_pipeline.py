@@ -9,6 +9,7 @@ and the folder of the other tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.llm.decontaminate import find_leaks
 from martlake.llm.neardup import near_duplicates
@@ -27,7 +28,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates, and one of repeated rows."""
+    """One document of every group of near-duplicates, and one of repeated rows.
+
+    Documents are near-duplicates with 80 % of their shingles in common: training data loses
+    little by a copy too many, unlike the stricter reports on single groups.
+    """
     return without(docs, near_duplicates(keyed(docs), keep=(KEY,)).where("not kept"), single=True)
 
 
@@ -56,10 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``; tables between them go to the shared scratch folder."""
-    docs = table(spark, folder, "documents")
+    """Apply all stages to the documents in ``folder``; tables between them go to the shared scratch folder.
+
+    Returns the places of all pieces in the sequences, with the folder of the texts that were
+    packed: their token ids from ``start`` on, ``length`` of them, belong there.
+    """
+    docs, path = table(spark, folder, "documents"), folder
     for name, stage in STAGES:
-        path = scratch_path(spark, f"corpus-{name}")
+        packed, path = path, scratch_path(spark, f"corpus-{name}")
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.withColumn("texts", F.lit(packed))
