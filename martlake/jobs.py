@@ -45,34 +45,39 @@ def _both(first, second):
         return a.result(), b.result()
 
 
-def fact_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines kept by a load, with their order attributes and parsed times."""
-    return factmod.order_lines(load(spark, source_dir))
+def fact_lines(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Order lines kept by a load, with their keys and the named columns (default: all)."""
+    return factmod.order_lines(load(spark, source_dir), columns or factmod.FACT_COLUMNS)
+
+
+# What the reports on buyers and on products read of a fact line.
+BUYER_COLUMNS = ["customer_id", "total_value", "purchase_time"]
+PRODUCT_COLUMNS = ["product_id", "customer_id", "price", "delivered_time"]
 
 
 # ---------------------------------------------------------------- views
 def customer_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
-    return views.customer_analytics(factmod.order_lines(raw), raw["customers"], raw["state_regions"])
+    return views.customer_analytics(factmod.order_lines(raw, BUYER_COLUMNS), raw["customers"], raw["state_regions"])
 
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
-    return views.customer_features(factmod.order_lines(raw), raw["customers"], raw["state_regions"])
+    return views.customer_features(factmod.order_lines(raw, BUYER_COLUMNS), raw["customers"], raw["state_regions"])
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
-    return views.product_performance(factmod.order_lines(raw), raw["products"], raw["category_labels"])
+    return views.product_performance(factmod.order_lines(raw, PRODUCT_COLUMNS), raw["products"], raw["category_labels"])
 
 
 def product_features(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
-    return views.product_features(factmod.order_lines(raw), raw["products"], raw["category_labels"])
+    return views.product_features(factmod.order_lines(raw, PRODUCT_COLUMNS), raw["products"], raw["category_labels"])
 
 
 def time_series_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.time_series_sales(fact_lines(spark, source_dir))
+    return views.time_series_sales(fact_lines(spark, source_dir, *BUYER_COLUMNS))
 
 
 # ---------------------------------------------------------------- customer lookups
@@ -114,12 +119,12 @@ def market_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exploration
 def _features(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
-    return views.customer_features(factmod.order_lines(raw), raw["customers"], raw["state_regions"])
+    return views.customer_features(factmod.order_lines(raw, BUYER_COLUMNS), raw["customers"], raw["state_regions"])
 
 
 def _product_features(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
-    return views.product_features(factmod.order_lines(raw), raw["products"], raw["category_labels"])
+    return views.product_features(factmod.order_lines(raw, PRODUCT_COLUMNS), raw["products"], raw["category_labels"])
 
 
 def customer_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,47 +166,48 @@ def top_categories_by_products(spark: SparkSession, source_dir: str) -> DataFram
 def top_categories_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
     catalog = views.product_catalog(raw["products"], raw["category_labels"])
-    return explore.top_categories_by_revenue(factmod.order_lines(raw), catalog)
+    return explore.top_categories_by_revenue(factmod.order_lines(raw, ["product_id", "price"]), catalog)
 
 
 def monthly_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.monthly_order_volume(fact_lines(spark, source_dir))
+    return explore.monthly_order_volume(fact_lines(spark, source_dir, "order_status", "purchase_time"))
 
 
 def hourly_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.hourly_order_volume(fact_lines(spark, source_dir))
+    return explore.hourly_order_volume(fact_lines(spark, source_dir, "order_status", "purchase_time"))
 
 
 def order_value_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    values = explore.delivered_order_values(fact_lines(spark, source_dir))
+    values = explore.delivered_order_values(fact_lines(spark, source_dir, "order_status", "price"))
     return explore.equal_width_histogram(spark, values, "order_value", 50)
 
 
 def items_per_order_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    values = explore.delivered_order_values(fact_lines(spark, source_dir))
+    values = explore.delivered_order_values(fact_lines(spark, source_dir, "order_status", "price"))
     return explore.equal_width_histogram(spark, values, "lines", 20)
 
 
 def delivered_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
-    return explore.delivered_order_items(factmod.order_lines(raw), raw["products"])
+    return explore.delivered_order_items(
+        factmod.order_lines(raw, ["product_id", "order_status", "price", "purchase_time"]), raw["products"])
 
 
 def order_time_parts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.order_time_parts(fact_lines(spark, source_dir))
+    return explore.order_time_parts(fact_lines(spark, source_dir, "order_status", "purchase_time"))
 
 
 def delivery_date_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.delivery_date_keys(fact_lines(spark, source_dir), "2020-01-01", "2025-12-31")
+    return explore.delivery_date_keys(fact_lines(spark, source_dir, "purchase_time", "delivered_time"), "2020-01-01", "2025-12-31")
 
 
 def delivery_performance_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.delivery_performance_monthly(fact_lines(spark, source_dir))
+    return explore.delivery_performance_monthly(fact_lines(spark, source_dir, "purchase_time", "delivered_time", "estimated_time"))
 
 
 def region_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load(spark, source_dir)
-    return explore.region_monthly_revenue(factmod.order_lines(raw), raw["customers"], raw["state_regions"])
+    return explore.region_monthly_revenue(factmod.order_lines(raw, BUYER_COLUMNS), raw["customers"], raw["state_regions"])
 
 
 # ---------------------------------------------------------------- sellers, reviews, payments, cohorts
@@ -226,7 +232,7 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marketplace.cohort_retention(fact_lines(spark, source_dir))
+    return marketplace.cohort_retention(fact_lines(spark, source_dir, "customer_id", "purchase_time"))
 
 
 # ---------------------------------------------------------------- quality
@@ -334,11 +340,11 @@ def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- RFM and segments
 def _measures(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return rfm.rfm_measures(fact_lines(spark, source_dir)).checkpoint()
+    return rfm.rfm_measures(fact_lines(spark, source_dir, *BUYER_COLUMNS)).checkpoint()
 
 
 def _scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segmentation.scored_buyers(spark, fact_lines(spark, source_dir))
+    return segmentation.scored_buyers(spark, fact_lines(spark, source_dir, *BUYER_COLUMNS))
 
 
 def _segmented(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,7 +360,7 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.rfm_ranges(rfm.rfm_measures(fact_lines(spark, source_dir)))
+    return rfm.rfm_ranges(rfm.rfm_measures(fact_lines(spark, source_dir, *BUYER_COLUMNS)))
 
 
 def rfm_scores_approx(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ keys would reject them.
 
 Plan shape: lines and headers are both hash-partitioned on ``order_id`` once; the
 de-duplication of each side and their join reuse that partitioning, so the largest table
-is shuffled a single time. Product, seller and customer checks are semi joins whose
+is shuffled a single time. Only the columns a caller names go through it: a distinct needs all
+of its input, so unused columns must be left out before it. Product, seller and customer checks are semi joins whose
 broadcast is size-checked (see ``joins.keep_known``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +29,27 @@ LINE_KEY = ["order_id", "order_item_id"]
 LINE_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
 
 
-def distinct_lines(order_items: DataFrame) -> DataFrame:
+# Where each column of a fact line comes from.
+LINE_SOURCES = {
+    "product_id": ["product_id"], "seller_id": ["seller_id"], "price": ["price"], "freight_value": ["freight_value"],
+    "total_value": ["price", "freight_value"],
+}
+TIME_SOURCES = {
+    "purchase_time": "order_purchase_timestamp", "approved_time": "order_approved_at",
+    "carrier_time": "order_delivered_carrier_date", "delivered_time": "order_delivered_customer_date",
+    "estimated_time": "order_estimated_delivery_date",
+}
+FACT_COLUMNS = [*LINE_SOURCES, "customer_id", "order_status", *TIME_SOURCES]
+
+
+def distinct_lines(order_items: DataFrame, columns: list[str] = LINE_COLUMNS) -> DataFrame:
     """One row per (order_id, order_item_id); repeated export rows count once.
 
     Rows equal in the key are copies, so a whole-row distinct over the needed columns
     equals a key de-duplication but runs as a hash aggregate. Partitioning on
     ``order_id`` alone lets the later join with headers reuse this shuffle.
     """
-    return order_items.select(*LINE_COLUMNS).repartition("order_id").distinct()
+    return order_items.select(*columns).repartition("order_id").distinct()
 
 
 def distinct_orders(order_headers: DataFrame) -> DataFrame:
@@ -47,42 +63,34 @@ def distinct_orders(order_headers: DataFrame) -> DataFrame:
 
 def order_lines(
     raw: RawTables,
+    columns: Sequence[str] = FACT_COLUMNS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Fact lines with order attributes and parsed times.
 
-    Columns: order_id, order_item_id, product_id, seller_id, price,
+    Columns: order_id, order_item_id and those named of product_id, seller_id, price,
     freight_value, total_value (price + freight, NULL if either is NULL), customer_id,
     order_status, purchase_time, approved_time, carrier_time, delivered_time,
-    estimated_time.
+    estimated_time (default: all).
     """
+    if unknown := set(columns) - set(FACT_COLUMNS):
+        raise ValueError(f"fact lines have no columns {sorted(unknown)}")
+    wanted = [c for c in FACT_COLUMNS if c in columns]
+    line_columns = {source for c in wanted for source in LINE_SOURCES.get(c, ())}
     headers = keep_known(
         raw["order_headers"], "customer_id", raw["customers"], max_broadcast_rows=max_broadcast_rows
     )
-    orders = distinct_orders(headers)
+    orders = distinct_orders(headers.select(
+        "order_id", *(TIME_SOURCES.get(c, c) for c in wanted if c not in LINE_SOURCES)))
     # Product and seller checks come first: when a dimension is too large to broadcast,
     # each check shuffles the lines by its own key, and the order_id shuffle of the
     # de-duplication is then the last one, shared by the header join and order-level
     # aggregates downstream.
     items = keep_known(raw["order_items"], "product_id", raw["products"], max_broadcast_rows=max_broadcast_rows)
     items = keep_known(items, "seller_id", raw["sellers"], max_broadcast_rows=max_broadcast_rows)
-    joined = distinct_lines(items).join(orders, "order_id", "inner")
-    return joined.select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        "price",
-        "freight_value",
-        (F.col("price") + F.col("freight_value")).alias("total_value"),
-        "customer_id",
-        "order_status",
-        parse_time("order_purchase_timestamp").alias("purchase_time"),
-        parse_time("order_approved_at").alias("approved_time"),
-        parse_time("order_delivered_carrier_date").alias("carrier_time"),
-        parse_time("order_delivered_customer_date").alias("delivered_time"),
-        parse_time("order_estimated_delivery_date").alias("estimated_time"),
-    )
+    lines = distinct_lines(items, [c for c in LINE_COLUMNS if c in (*LINE_KEY, *line_columns)])
+    values = {"total_value": F.col("price") + F.col("freight_value")} | {c: parse_time(t) for c, t in TIME_SOURCES.items()}
+    return lines.join(orders, "order_id", "inner").select(*LINE_KEY, *(values.get(c, F.col(c)).alias(c) for c in wanted))
 
 
 # DuckDB form of the same fact-line rule, used by the tests as an independent oracle.

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from martlake import schemas
+from martlake import jobs
 from martlake.functions import calendar_days, elapsed_days, elapsed_hours, parse_time
 from martlake.operators import explore, fact as factmod, quality, rfm, segments, views, warehouse
 from martlake.plans import etl
@@ -184,3 +185,10 @@ def test_deferred_size_checks_run_once_for_the_group(spark):
     assert joins.row_count_at_most(a, 4) is True
     assert 4 in joins._checked[b] and joins._checked[b][4] is False
     assert joins.row_count_at_most(b, 4) is False
+
+
+def test_only_named_columns_are_shuffled(spark, small_dir):
+    plan = jobs.hourly_order_volume(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "order_purchase_timestamp" in plan
+    for unused in ("price", "freight_value", "order_delivered_customer_date", "order_approved_at"):
+        assert unused not in plan
