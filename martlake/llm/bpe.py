@@ -26,6 +26,7 @@ from martlake.llm.blocks import row_slices
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A single space between visible characters always begins a word.
 BREAK = regex.compile(r"(?<=\S) (?=\S)")
+OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 SLICE_CHARACTERS = 1 << 20
 KNOWN_WORDS = 400_000
 KNOWN_LENGTH = 32
@@ -179,30 +180,31 @@ class Encoder:
             start = cut.start()
         yield text[start:]
 
-    def _cut(self, text: str) -> list[str]:
+    @staticmethod
+    def _cut(text: str) -> list[str]:
         """The text in chunks that no word crosses: at its single spaces, if it has no wider gaps."""
-        first, *rest = text.split(" ")
-        chunks = [first, *[" " + chunk for chunk in rest]]
-        new = set(chunks).difference(self._known)
-        if any(chunk[-1:].isspace() or chunk[1:2].isspace() for chunk in new):
+        if "  " in text or " \n" in text or "\n " in text or any(space in text for space in OTHER_SPACES):
             return WORDS.findall(text)
-        return chunks
+        first, *rest = text.split(" ")
+        return [first, *[" " + chunk for chunk in rest]]
 
     def _spell(self, slices: list[str]) -> list[bytes]:
         known, letters = self._known, self._vocabulary.id_bytes
         chunks = [self._cut(s) for s in slices]
         distinct = set().union(*chunks)
-        words = {chunk: WORDS.findall(chunk) for chunk in distinct.difference(known)}
-        new = sorted(set().union(*words.values()).difference(known))
+        missing = distinct.difference(known)
+        mixed = {chunk: WORDS.findall(chunk) for chunk in missing if not (chunk[1:].isalpha() and chunk.isascii() and
+                                                                          (chunk[0] == " " or chunk[0].isalpha()))}
+        new = sorted((missing - mixed.keys()).union(*mixed.values()).difference(known))
         for word, tokens in zip(new, self._vocabulary.encode_words((w.encode() for w in new), self._pairs)):
             known[word] = b"".join([letters[t] for t in tokens])
-        for chunk, parts in words.items():
+        for chunk, parts in mixed.items():
             known[chunk] = b"".join([known[w] for w in parts])
         spelled = [b"".join(map(known.__getitem__, found)) for found in chunks]
         if len(known) > KNOWN_WORDS:  # common words are among the latest
             self._known = known = {w: known[w] for w in distinct}
-        for word in {*new, *words} & known.keys():
-            if len(word) > KNOWN_LENGTH or word.isspace():  # _cut must see chunks that end with a gap
+        for word in missing.union(new) & known.keys():
+            if len(word) > KNOWN_LENGTH:
                 del known[word]
         if len(self._pairs) > KNOWN_PAIRS:
             self._pairs.clear()

@@ -46,6 +46,11 @@ def test_any_ids_decode_like_the_library(spark):
         i: library.decode(ids, skip_special_tokens=False) for i, ids in rows} | {999: None}
 
 
+def test_every_space_of_the_pattern_is_known():
+    spaces = {chr(c) for c in range(0x110000) if bpe.regex.match(r"\s", chr(c))}
+    assert spaces <= {" ", "\n", *bpe.OTHER_SPACES}
+
+
 def test_shared_prefixes_are_encoded_once():
     with open(PATH, encoding="utf-8") as file:
         vocabulary = bpe.Vocabulary(file.read())
