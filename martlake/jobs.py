@@ -527,8 +527,8 @@ def market_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to five products per buyer that others bought together with theirs."""
     fact = fact_lines(spark, source_dir)
-    rules = baskets.association_rules(materialize(baskets.baskets(fact, None, "product_id")),
-                                      min_support=0.00005, min_confidence=0.05, min_count=5)
+    rules = baskets.pair_rules(materialize(baskets.baskets(fact, None, "product_id")),
+                               min_support=0.00005, min_confidence=0.05, min_count=5)
     return baskets.recommend(fact, rules)
 
 

@@ -83,6 +83,29 @@ def association_rules(
                       strength.alias("rule_strength"))
 
 
+def pair_rules(basket_df: DataFrame, min_support: float, min_confidence: float, min_count: int = 1) -> DataFrame:
+    """Rules with one item on each side, by counting pairs: antecedent, consequent, confidence.
+
+    Equal to the rules of ``association_rules`` with single items, but the work grows with the
+    pairs in a basket and not with its subsets, so repeated large baskets stay cheap. Each pair
+    is counted once, in item order, and turned both ways after the count.
+    """
+    baskets_held = basket_df.agg(F.count("*").alias("baskets"))
+    need = F.greatest(F.lit(min_count), F.ceil(F.lit(min_support) * F.col("baskets") - 1e-9))
+    singles = basket_df.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq_x"))
+    pairs = (
+        basket_df.where(F.size("items") >= 2).select("items", F.posexplode("items").alias("at", "item"))
+        .select("item", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("other"))
+        .groupBy("item", "other").agg(F.count("*").alias("freq"))
+        .join(F.broadcast(baskets_held), F.col("freq") >= need)
+    )
+    both = pairs.select("freq", F.explode(F.array(
+        F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))).alias("way"))
+    confidence = F.col("freq") / F.col("freq_x")
+    return both.select("freq", "way.*").join(singles, "item").where(confidence >= min_confidence).select(
+        F.array("item").alias("antecedent"), F.array("other").alias("consequent"), confidence.alias("confidence"))
+
+
 def recommend(fact: DataFrame, rules: DataFrame, most: int = 5) -> DataFrame:
     """Up to ``most`` products per buyer that follow from bought ones by rule, best confidence first.
 

@@ -94,6 +94,26 @@ def test_rules_match_brute_force_with_multi_item_sides(spark):
         assert got[k] == pytest.approx(want[k])
 
 
+def test_pair_rules_equal_single_item_rules(spark):
+    # Made-up baskets.
+    import random
+
+    rnd = random.Random(5)
+    df = spark.createDataFrame([(sorted(rnd.sample("abcdefg", rnd.randint(1, 5))),) for _ in range(200)], "items array<string>")
+    every = baskets.association_rules(df, 0.05, 0.3, 5).where("size(antecedent) = 1 AND size(consequent) = 1")
+    want = {(r["antecedent"][0], r["consequent"][0]): r["confidence"] for r in every.collect()}
+    got = {(r["antecedent"][0], r["consequent"][0]): r["confidence"] for r in baskets.pair_rules(df, 0.05, 0.3, 5).collect()}
+    assert got == want and got
+    assert baskets.pair_rules(df.limit(0), 0.05, 0.3, 5).count() == 0
+
+
+def test_pair_rules_of_repeated_large_baskets(spark):
+    # Made-up baskets: five equal ones of 60 products have 2^60 common subsets, but only 60 * 59 rules of pairs.
+    df = spark.createDataFrame([([f"p{i:02}" for i in range(60)],)] * 5, "items array<string>")
+    got = baskets.pair_rules(df, 0.00005, 0.05, 5).collect()
+    assert len(got) == 60 * 59 and {r["confidence"] for r in got} == {1.0}
+
+
 def test_category_rules_match_pairs_oracle(spark, sf_dir, duck):
     rules = jobs.category_basket_rules(spark, sf_dir)
     pairs = rules.where((F.size("antecedent") == 1) & (F.size("consequent") == 1))
