@@ -3,13 +3,15 @@
 Fixed patterns find e-mail and IP addresses, payment cards and phone numbers. Those seed a
 bootstrapping search: the words around a seed form a lexical pattern, and every other
 identifier-like token that stands in the same surroundings is an instance of it. Spark
-scores the graph of patterns and instances in turns: a pattern is as good as the share of
-its instances that are known to be personal data, an instance as good as the patterns that
-vouch for it. Instances that reach a high score are reported as ``learned``.
+scores the graph of patterns and instances in rounds: a pattern is as good as the share of
+its instances that are known to be personal data. The other instances of good patterns become
+known in turn, and bring in the patterns around their other places. They are reported as
+``learned``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -30,8 +32,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Tokens that could identify somebody: they hold a digit or an at sign.
-CANDIDATE = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+# Tokens that could identify somebody: they hold a digit, an at sign or an underscore.
+CANDIDATE = re.compile(r"[^\x20\x09-\x0D]*[0-9@_][^\x20\x09-\x0D]*")
 CONTEXT = re.compile(r"[^\x20\x09-\x0D]+")
 EDGE = ".,;:!?()[]{}<>\"'"
 
@@ -88,44 +90,47 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     return out + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
-def instance_name(text: str) -> str:
-    return text.strip(EDGE).lower()[:200]
+def instance_name(text: str) -> int:
+    """A 64-bit hash of the whole identifier, in whatever case it is written."""
+    return int.from_bytes(hashlib.blake2b(text.strip(EDGE).lower().encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def places(text: str, base: list[Span]) -> list[tuple[int, int, str, list[str], bool]]:
+def places(text: str, base: list[Span]) -> list[tuple[int, int, int, list[str], bool]]:
     """Candidate places of a text: start, end, instance, patterns, and whether it is a seed."""
     out = [(s, e, instance_name(text[s:e]), contexts(text, s, e), True) for _, s, e in base]
     for m in CANDIDATE.finditer(text):
         core = m[0].strip(EDGE)
         start = m.start() + m[0].find(core) if core else m.start()
-        if len(core) >= 5 and not overlaps(start, start + len(core), base):
+        if core and not overlaps(start, start + len(core), base):
             out.append((start, start + len(core), instance_name(core), contexts(text, start, start + len(core)), False))
     return out
 
 
-def score_graph(edges: DataFrame, rounds: int, min_support: int) -> DataFrame:
-    """Score every instance by the patterns it occurs with, and these by their instances.
+def learn_instances(edges: DataFrame, rounds: int, min_support: int, min_score: float) -> DataFrame:
+    """Instances that the patterns around them show to be personal data, seeds left out.
 
-    ``edges`` has instance, pattern and seed (boolean), in any number of repeats. A pattern
-    counts only with ``min_support`` different seed instances; its score is the mean score
-    of its instances, damped by one unknown. An instance that is no seed takes the score of
-    its best pattern. Seeds keep 1.
+    ``edges`` has instance, pattern and seed (boolean), in any number of repeats. Every round
+    scores all patterns anew: the share of a pattern's different instances that are known,
+    damped by one unknown. Patterns with ``min_score`` and ``min_support`` known instances make
+    their other instances known too, and these count as support for further patterns in the
+    next round. The search ends after ``rounds`` or when a round learns nothing.
     """
-    graph = materialize(edges.groupBy("instance", "pattern").agg(F.max("seed").alias("seed")))
-    useful = graph.groupBy("pattern").agg(F.sum(F.col("seed").cast("int")).alias("seeds"), F.count("*").alias("n"))
-    useful = useful.where((F.col("seeds") >= min_support) & (F.col("n") > F.col("seeds"))).select("pattern")
-    graph = materialize(graph.join(useful, "pattern").withColumn("score", F.col("seed").cast("double")))
-    for _ in range(rounds if not graph.isEmpty() else 0):
-        patterns = graph.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"))
-        trusted = graph.drop("score").join(patterns, "pattern")
-        best = trusted.groupBy("instance").agg(F.max("trust").alias("best"), F.max("seed").alias("known"))
-        graph = materialize(graph.drop("score").join(best, "instance").select(
-            "instance", "pattern", "seed", F.when(F.col("known"), 1.0).otherwise(F.col("best")).alias("score")))
-    return graph.where(~F.col("seed")).groupBy("instance").agg(F.max("score").alias("score"))
+    graph = materialize(edges.groupBy("instance", "pattern").agg(F.max("seed").alias("seed")).withColumn("known", F.col("seed")))
+    for _ in range(rounds):
+        patterns = graph.groupBy("pattern").agg(F.count_if("known").alias("support"), F.count("*").alias("n"))
+        trusted = patterns.where((F.col("support") >= min_support) & (F.col("support") < F.col("n"))
+                                 & (F.col("support") / (F.col("n") + 1) >= min_score)).select("pattern")
+        new = materialize(graph.where(~F.col("known")).join(trusted, "pattern").select("instance").distinct())
+        if new.isEmpty():
+            break
+        graph = materialize(graph.join(new.withColumn("new", F.lit(True)), "instance", "left").select(
+            "instance", "pattern", "seed", (F.col("known") | F.coalesce("new", F.lit(False))).alias("known")))
+    return graph.groupBy("instance").agg(F.max("seed").alias("seed"), F.max("known").alias("known")).where(
+        "known AND NOT seed").select("instance")
 
 
 def find_personal_data(
-    docs: DataFrame, rounds: int = 3, min_support: int = 3, min_score: float = 0.7,
+    docs: DataFrame, rounds: int = 6, min_support: int = 3, min_score: float = 0.7,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Personal data of every text: one row per input row, in no order.
@@ -135,14 +140,14 @@ def find_personal_data(
     NULL and empty texts hold none; repeated rows are each answered; an empty table gives no
     rows; further columns are ignored.
     """
-    place = "struct<start:int,end:int,instance:string,patterns:array<string>,seed:boolean>"
+    place = "struct<start:int,end:int,instance:long,patterns:array<string>,seed:boolean>"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
             base = [base_spans(x) for x in find_all(texts, FINDERS)]
             found: list[list] = [[] for _ in base]
-            for i in pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False)).to_pylist():
+            for i in pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@_]"), False)).to_pylist():
                 found[i] = [dict(zip(("start", "end", "instance", "patterns", "seed"), x))
                             for x in places(texts[i].as_py(), base[i])]
             yield pa.RecordBatch.from_arrays(
@@ -150,15 +155,16 @@ def find_personal_data(
                  pa.array([digest(x) for x in base]), pa.array([join(x) for x in base]), pa.array(found, place_type)],
                 ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "base", "places"])
 
-    place_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("instance", pa.string()),
+    place_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("instance", pa.int64()),
                                      ("patterns", pa.list_(pa.string())), ("seed", pa.bool_())]))
     scanned = materialize(docs.select(id_column, text_column).mapInArrow(
         scan, f"doc_id {docs.schema[id_column].dataType.simpleString()}, n_email long, n_ip long, n_card long, "
               f"n_phone long, base_sha256 string, base string, places array<{place}>")
         .withColumn("row", F.monotonically_increasing_id()))
     every = scanned.select("row", F.explode("places").alias("place")).select("row", "place.*")
-    learned = score_graph(every.select("instance", F.explode("patterns").alias("pattern"), "seed"), rounds, min_support)
-    new = (every.where(~F.col("seed")).join(learned.where(F.col("score") >= min_score), "instance")
+    learned = learn_instances(
+        every.select("instance", F.explode("patterns").alias("pattern"), "seed"), rounds, min_support, min_score)
+    new = (every.where(~F.col("seed")).join(learned, "instance")
            .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("new")))
     extra = F.transform("new", lambda x: F.concat(F.lit("learned:"), x["start"], F.lit(":"), x["end"]))
     parts = F.concat(F.when(F.col("base") != "", F.array("base")).otherwise(F.array()), F.coalesce(extra, F.array()))

@@ -203,6 +203,16 @@ def test_personal_data_patterns_and_learned_identifiers(spark):
     assert (got[22]["n_card"], got[22]["n_ip"], got[21]["spans"]) == (1, 0, "")
 
 
+def test_personal_data_shares_contexts_only_with_learned_identifiers(spark):
+    # Invented people: members 0-7 stand where addresses do, member 9999 only where other members do.
+    texts = [f"please write to user{i}@mail.example.com today" for i in range(30)]
+    texts += [f"please write to m_{i} today" for i in range(8)] + [f"the card of m_{i} has expired" for i in range(8)]
+    texts += ["the card of m_9999 has expired", "about 17 people came", "about 18 people came"]
+    got = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r["doc_id"]: r["spans"] for r in got}
+    assert spans[46] == "learned:12:18" and spans[38] == "learned:12:15" and spans[47] == spans[48] == ""
+
+
 def test_quality_on_held_out_labels(spark):
     draw = random.Random(1)
     good = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(200)]
