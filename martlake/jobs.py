@@ -231,6 +231,13 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketplace.payment_reconciliation(raw["order_headers"], raw["order_items"], raw["order_payments"])
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales by region and category with every subtotal, as an extract for dashboards."""
+    raw = load(spark, source_dir)
+    fact = factmod.order_lines(raw, ["product_id", "customer_id", "purchase_time", "total_value"])
+    return marketplace.sales_cube(fact, raw["products"], raw["customers"], raw["state_regions"], raw["category_labels"])
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketplace.cohort_retention(fact_lines(spark, source_dir, "customer_id", "purchase_time"))
 

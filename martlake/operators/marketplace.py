@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions import parse_time
+from martlake.operators.customers import with_region
 from martlake.operators.fact import FACT_LINES_SQL, distinct_lines
+from martlake.operators.joins import lookup
 
 
 def _month(time: str) -> Column:
@@ -102,6 +104,39 @@ def payment_reconciliation(order_headers: DataFrame, order_items: DataFrame, pay
                         .when(difference > 0, "overpaid").otherwise("unknown")))
 
 
+def sales_cube(
+    fact: DataFrame, products: DataFrame, customers: DataFrame, state_regions: DataFrame, category_labels: DataFrame,
+) -> DataFrame:
+    """Sales by month, region and category with every subtotal; a flag tells a total from a missing value.
+
+    Distinct orders and buyers are counted without sets: lines are summed per order, orders per
+    buyer, and a buyer has one region. Each step first adds the rows of its own totals, so every
+    later shuffle carries summed rows only.
+    """
+
+    def totalled(rows: DataFrame, column: str, flag: str) -> DataFrame:
+        both = rows.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True))))
+        return both.withColumn(column, F.when(~F.col(flag), F.col(column)))
+
+    labels = lookup(products.select("product_id", "product_category_name").dropDuplicates(["product_id"]), category_labels,
+                    "product_category_name", "category_code", {"category_l1": "category_l1"}).select("product_id", "category_l1")
+    states = with_region(customers.select("customer_id", "customer_state"), state_regions, "customer_state", "region")
+    regions = (states.where("region is not null").groupBy("customer_id")
+               .agg(F.min(F.struct("customer_state", "region"))["region"].alias("customer_region")))
+    sums = F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue")
+    per_label = (fact.join(labels, "product_id", "left")
+                 .groupBy("order_id", "customer_id", _month("purchase_time").alias("order_month"), "category_l1")
+                 .agg(F.count("*").alias("line_count"), F.sum("total_value").alias("revenue")))
+    per_order = totalled(per_label, "category_l1", "all_categories").groupBy(
+        "order_id", "customer_id", "order_month", "category_l1", "all_categories").agg(*sums)
+    per_buyer = totalled(per_order, "order_month", "all_months").groupBy(
+        "customer_id", "order_month", "category_l1", "all_months", "all_categories").agg(F.count("*").alias("orders"), *sums)
+    groups = "order_month", "customer_region", "category_l1", "all_months", "all_regions", "all_categories"
+    return totalled(per_buyer.join(regions, "customer_id", "left"), "customer_region", "all_regions").groupBy(*groups).agg(
+        F.sum("line_count").alias("line_count"), F.sum("orders").alias("total_orders"),
+        F.count("*").alias("unique_customers"), F.sum("revenue").cast("decimal(23,2)").alias("total_revenue"))
+
+
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """Share of the buyers who first bought in a month that buy again, by months since then."""
     active = (fact.where("purchase_time is not null")
@@ -182,3 +217,14 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, pur
     count(DISTINCT customer_id) AS active_customers, any_value(cohort_customers) AS cohort_customers,
     count(DISTINCT customer_id) / any_value(cohort_customers) AS retention
 FROM fact JOIN firsts USING (customer_id) JOIN sizes USING (cohort) WHERE purchase_time IS NOT NULL GROUP BY 1, 2"""
+
+SALES_CUBE_SQL = FACT_LINES_SQL + """
+, p AS (SELECT DISTINCT product_id, category_l1 FROM products LEFT JOIN category_labels ON category_code = product_category_name)
+, c AS (SELECT customer_id, arg_min(region_name, state_code) AS customer_region
+        FROM customers LEFT JOIN state_regions ON state_code = customer_state GROUP BY 1)
+, x AS (SELECT *, strftime(purchase_time, '%Y-%m') AS order_month FROM fact LEFT JOIN p USING (product_id) LEFT JOIN c USING (customer_id))
+SELECT order_month, customer_region, category_l1, grouping(order_month) = 1 AS all_months,
+    grouping(customer_region) = 1 AS all_regions, grouping(category_l1) = 1 AS all_categories, count(*) AS line_count,
+    count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+    CAST(sum(total_value) AS DECIMAL(23,2)) AS total_revenue
+FROM x GROUP BY CUBE (order_month, customer_region, category_l1)"""

@@ -14,6 +14,7 @@ CASES = [
     (jobs.payment_mix_monthly, marketplace.PAYMENT_MIX_MONTHLY_SQL),
     (jobs.payment_reconciliation, marketplace.PAYMENT_RECONCILIATION_SQL),
     (jobs.cohort_retention, marketplace.COHORT_RETENTION_SQL),
+    (jobs.sales_cube, marketplace.SALES_CUBE_SQL),
 ]
 
 
