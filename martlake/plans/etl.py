@@ -3,8 +3,13 @@
 Order of writes: dimensions first, then the fact, then the reports. Every write is an
 insert of members or orders not stored yet and counts only once it is marked as finished
 (see ``tables``), so a rerun on the same inputs adds nothing, a run stopped midway completes
-cleanly when started again, and stored orders never gain lines. Every run, failed ones too,
-adds a row to the warehouse's log.
+cleanly when started again, and stored orders gain no lines but those held for them. Every run,
+failed ones too, adds a row to the warehouse's log.
+
+Two more steps keep the fact right over many loads. Orders whose status or times differ in a later
+export are corrected in place, under their old keys (``correct_orders``). Lines whose order,
+product, seller or customer is unknown are held with their reasons, and join the fact in the load
+that finds everything they lack (``held_lines``). The export loaded last counts as the newest.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +29,8 @@ from martlake.operators.joins import drop_known
 from martlake.operators.keys import assign_keys
 from martlake import schemas
 from martlake.plans.tables import (
-    append, conform, finished_loads, insert_new_members, last_key, new_load_id, read_table, table_path,
+    append, append_numbered, conform, finished_loads, insert_new_members, last_key, new_load_id, read_newest,
+    read_table, table_path,
 )
 from martlake.session import materialize
 from martlake.sources.raw import RawTables, read_exports
@@ -52,25 +59,58 @@ class LoadSummary:
     error: str | None = None
 
 
-def dropped_lines(raw: RawTables) -> DataFrame:
-    """Distinct order lines a load drops, counted per reason (a line can have several)."""
+def _unknown_parts(raw: RawTables) -> dict[str, DataFrame]:
+    """Distinct order lines that a load can't store, by what is unknown (a line can be in several)."""
     lines = factmod.distinct_lines(raw["order_items"])
     headers = factmod.distinct_orders(raw["order_headers"].select("order_id", "customer_id"))
-    unknown_order = drop_known(lines, "order_id", raw["order_headers"])
-    unknown_product = drop_known(lines, "product_id", raw["products"])
-    unknown_seller = drop_known(lines, "seller_id", raw["sellers"])
     orders_without_customer = drop_known(headers, "customer_id", raw["customers"])
-    unknown_customer = lines.join(orders_without_customer.select("order_id"), "order_id", "left_semi")
-    parts = [
-        unknown_order.agg(F.lit("unknown_order").alias("reason"), F.count("*").alias("lines")),
-        unknown_product.agg(F.lit("unknown_product").alias("reason"), F.count("*").alias("lines")),
-        unknown_seller.agg(F.lit("unknown_seller").alias("reason"), F.count("*").alias("lines")),
-        unknown_customer.agg(F.lit("unknown_customer").alias("reason"), F.count("*").alias("lines")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return {
+        "order": drop_known(lines, "order_id", raw["order_headers"]),
+        "product": drop_known(lines, "product_id", raw["products"]),
+        "seller": drop_known(lines, "seller_id", raw["sellers"]),
+        "customer": lines.join(orders_without_customer.select("order_id"), "order_id", "left_semi"),
+    }
+
+
+def dropped_lines(raw: RawTables) -> DataFrame:
+    """Distinct order lines a load drops, counted per reason (a line can have several)."""
+    parts = [lines.agg(F.lit(f"unknown_{what}").alias("reason"), F.count("*").alias("lines"))
+             for what, lines in _unknown_parts(raw).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def lacking_lines(raw: RawTables) -> DataFrame:
+    """Distinct order lines that a load can't store, with ``missing``: all that is unknown, in alphabetical order."""
+    parts = [lines.withColumn("what", F.lit(what)) for what, lines in _unknown_parts(raw).items()]
+    return reduce(DataFrame.unionByName, parts).groupBy(*factmod.LINE_COLUMNS).agg(
+        F.sort_array(F.collect_set("what")).alias("missing"))
+
+
+def held_lines(spark: SparkSession, wh: str) -> DataFrame | None:
+    """The lines that wait for something unknown, with ``missing``; None before any was held."""
+    return read_newest(spark, table_path(wh, "held_lines"))
+
+
+def with_held_lines(spark: SparkSession, raw: RawTables, wh: str) -> RawTables:
+    """The exports, with the held lines that they don't send again added to the order lines."""
+    held = held_lines(spark, wh)
+    if held is None:
+        return raw
+    sent = raw["order_items"].select(*factmod.LINE_COLUMNS)
+    waiting = held.select(*factmod.LINE_COLUMNS).join(sent.select(*factmod.LINE_KEY), factmod.LINE_KEY, "left_anti")
+    return RawTables({**raw.frames, "order_items": sent.unionByName(waiting)}, raw.missing)
+
+
+def hold_lines(spark: SparkSession, lines: DataFrame, wh: str, load_id: str) -> None:
+    """Make ``lines`` the held ones; nothing is written if they are held already."""
+    held = held_lines(spark, wh)
+    if held is None:
+        changed = not lines.isEmpty()
+    else:
+        held = held.select(*lines.columns)
+        changed = not (lines.exceptAll(held).isEmpty() and held.exceptAll(lines).isEmpty())
+    if changed:
+        append(spark, lines, table_path(wh, "held_lines"), load_id)
 
 
 def conflicting_members(raw: RawTables) -> DataFrame:
@@ -192,9 +232,60 @@ def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: st
 
 
 def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str) -> DataFrame:
-    """Append fact rows of orders not stored yet; returns this load's rows."""
-    return insert_new_members(spark, keyed, table_path(wh, "fact_sales"), ["order_id"], "sales_key",
-                              load_id, partition_by=["purchase_month"], key_order=["order_id", "order_item_id"])
+    """Append fact rows of orders not stored yet, and held lines of stored orders; returns this load's rows."""
+    path = table_path(wh, "fact_sales")
+    stored, held = read_table(spark, path), held_lines(spark, wh)
+    if stored is not None and held is None:
+        keyed = keyed.join(stored.select("order_id").distinct(), "order_id", "left_anti")
+    elif stored is not None:
+        waiting = held.select(*factmod.LINE_KEY, F.lit(True).alias("__held"))
+        rows, old = keyed.join(waiting, factmod.LINE_KEY, "left"), stored.select(*factmod.LINE_KEY)
+        # A stored order is closed, except for a held line that isn't stored itself.
+        closed = (rows["order_id"] == old["order_id"]) & (
+            rows["__held"].isNull() | (rows["order_item_id"] == old["order_item_id"]))
+        keyed = rows.join(old, closed, "left_anti").drop("__held")
+    return append_numbered(spark, keyed, path, factmod.LINE_KEY, "sales_key", load_id, ["purchase_month"])
+
+
+# What a later export may change about a stored order, and what follows from it.
+ORDER_STATE = ["order_status", "approved_time", "carrier_time", "delivered_time", "estimated_time"]
+DERIVED_STATE = ["delivery_date_key", "delivery_delay_days", "is_delivered_ontime", "is_fast_delivery",
+                 "processing_time_hours"]
+
+
+def correct_orders(spark: SparkSession, fact: DataFrame, wh: str, load_id: str) -> None:
+    """Bring stored orders to the status and times that ``fact`` gives them.
+
+    Only months that hold a changed order are written again, as one load that replaces them. Keys,
+    prices, payments and the load that added a line stay; ``corrected_by`` names this load. An order
+    is known by its id and purchase month, so a new purchase time in another month changes nothing.
+    """
+    path = table_path(wh, "fact_sales")
+    stored = read_table(spark, path)
+    if stored is None:
+        return
+    month = F.coalesce(F.date_format("purchase_time", "yyyy-MM"), F.lit("unknown")).alias("purchase_month")
+    sent = fact.select("order_id", month, "purchase_time", *ORDER_STATE).distinct()
+    # One value per month, so the stored table is read for the export's months only.
+    months = [r[0] for r in sent.select("purchase_month").distinct().collect()]
+    known = stored.where(F.col("purchase_month").isin(months)).select(
+        "order_id", "purchase_month", F.struct(*ORDER_STATE).alias("old")).distinct()
+    changed = sent.join(known, ["order_id", "purchase_month"]).where(~F.struct(*ORDER_STATE).eqNullSafe(F.col("old")))
+    changed = materialize(warehouse.fact_rows(changed.drop("old"), None).withColumn(
+        "processing_time_hours", F.floor("processing_hours").cast("int")))
+    months = [r[0] for r in changed.select("purchase_month").distinct().collect()]
+    if not months:
+        return
+    new = changed.select("order_id", F.struct(*ORDER_STATE, *DERIVED_STATE).alias("new"))
+    rows = stored.where(F.col("purchase_month").isin(months)).join(new, "order_id", "left")
+    is_changed = F.col("new").isNotNull()
+    rows = rows.withColumns({
+        **{c: F.when(is_changed, F.col(f"new.{c}")).otherwise(F.col(c)) for c in ORDER_STATE + DERIVED_STATE},
+        "updated_date": F.when(is_changed, F.current_timestamp().cast("timestamp_ntz")).otherwise(F.col("updated_date")),
+        "added_by": F.coalesce("added_by", "load_id"),
+        "corrected_by": F.when(is_changed, F.lit(load_id)).otherwise(F.col("corrected_by")),
+    }).drop("new")
+    append(spark, rows, path, new_load_id(), partition_by=["purchase_month"], replaced=months)
 
 
 REQUIRED = ["customers", "products", "sellers", "order_headers", "order_items", "state_regions", "category_labels"]
@@ -228,11 +319,22 @@ def run_etl(
         summary.missing_exports = list(raw.missing)
         _check_exports(spark, source_dir, fmt, raw)
         # Calendar, fact and report all read the lines; they are joined once.
-        fact = materialize(factmod.order_lines(raw))
+        complete = with_held_lines(spark, raw, wh)
+        fact, lacking = materialize(factmod.order_lines(complete)), materialize(lacking_lines(complete))
         # Dimensions and the calendar are independent of each other; the fact needs them all.
         run_concurrently(*dimension_steps(spark, raw, wh, load_id),
                          lambda: load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end))
+        correct_orders(spark, fact, wh, load_id)
+        # Lines stay held until the fact has them, so a stopped load loses none.
+        held = held_lines(spark, wh)
+        if held is not None:
+            due = held.join(lacking, factmod.LINE_KEY, "left_anti").select(*factmod.LINE_COLUMNS)
+            hold_lines(spark, lacking.unionByName(due.withColumn("missing", F.array().cast("array<string>"))),
+                       wh, f"{load_id}-due")
+        else:
+            hold_lines(spark, lacking, wh, load_id)
         load_fact(spark, keyed_fact_rows(spark, raw, fact, wh), wh, load_id)
+        hold_lines(spark, lacking, wh, load_id)
         nested = quality.nested_quality_report(quality.quality_report(raw, fact))
         run_concurrently(
             lambda: dropped_lines(raw).write.mode("overwrite").parquet(
@@ -291,7 +393,37 @@ def stored_sales(spark: SparkSession, wh: str) -> DataFrame:
     for name in ("customer", "product", "seller"):
         members = read_table(spark, table_path(wh, f"dim_{name}")).select(f"{name}_key", f"{name}_id")
         lines = lines.join(members, f"{name}_key", "left")
-    return lines.select("order_id", "order_item_id", "customer_id", "product_id", "seller_id", "total_value", "load_id")
+    return lines.select("order_id", "order_item_id", "customer_id", "product_id", "seller_id", "total_value",
+                        F.coalesce("added_by", "load_id").alias("load_id"))
+
+
+def corrected_orders(spark: SparkSession, wh: str) -> DataFrame:
+    """Stored orders that a later load corrected, as they stand now, with their number of lines."""
+    lines = read_table(spark, table_path(wh, "fact_sales")).where(F.col("corrected_by").isNotNull())
+    return lines.groupBy("order_id", "order_status", "delivered_time", "delivery_delay_days").agg(
+        F.count("*").alias("updated_lines"))
+
+
+def received_lines(spark: SparkSession, wh: str) -> DataFrame:
+    """Every order line that is stored or held: what it lacked when it first came and lacks now, and its load.
+
+    ``load_number`` is the number of the run that stored the line, NULL while it is held.
+    """
+    runs = load_runs(spark, wh).select(F.col("load_id").alias("run_id"), F.col("run_number").alias("load_number"))
+    stored = read_table(spark, table_path(wh, "fact_sales")).select(
+        *factmod.LINE_KEY, F.coalesce("added_by", "load_id").alias("run_id"))
+    stored = stored.join(F.broadcast(runs), "run_id", "left").drop("run_id")
+    nothing = F.array().cast("array<string>")
+    held = held_lines(spark, wh)
+    if held is None:
+        return stored.select(*factmod.LINE_KEY, nothing.alias("missing_first"), nothing.alias("missing_now"), "load_number")
+    # Earlier states of the held lines stay readable.
+    first = read_table(spark, table_path(wh, "held_lines")).groupBy(*factmod.LINE_KEY).agg(
+        F.min_by("missing", "loaded_at").alias("missing_first"))
+    now = held.select(*factmod.LINE_KEY, F.col("missing").alias("missing_now"))
+    return stored.join(now, factmod.LINE_KEY, "full").join(first, factmod.LINE_KEY, "left").select(
+        *factmod.LINE_KEY, F.coalesce("missing_first", nothing).alias("missing_first"),
+        F.coalesce("missing_now", nothing).alias("missing_now"), "load_number")
 
 
 # DuckDB oracle of the stored fact lines after one load.

@@ -4,6 +4,8 @@ A table's folder holds one folder per load, and ``<table>_loads`` beside it hold
 per finished append: its load, number of rows and last key. Readers take only the loads that
 are marked there. A load that stops while its files are being published leaves nothing that
 anyone reads, and the next load writes those rows again. Appends never rewrite stored rows.
+A load may also replace whole partitions: its mark names them, and readers then skip those
+partitions of earlier loads, so a correction appears whole or not at all.
 Assumes a single writer per table.
 """
 
@@ -29,7 +31,8 @@ def new_load_id() -> str:
     return f"load-{uuid.uuid4().hex}"
 
 
-MARK = "load_id string, rows long, last_key long, finished_at timestamp_ntz"
+MARK = """load_id string, rows long, last_key long, finished_at timestamp_ntz,
+    partition_column string, replaced array<string>"""
 
 
 def finished_loads(spark: SparkSession, path: str) -> list[Row]:
@@ -45,11 +48,18 @@ def finished_loads(spark: SparkSession, path: str) -> list[Row]:
 
 def read_table(spark: SparkSession, path: str, load_ids: list[str] | None = None) -> DataFrame | None:
     """Rows of a table's finished loads (or of some of them); None if it has none."""
-    finished = [mark["load_id"] for mark in finished_loads(spark, path)]
+    marks = finished_loads(spark, path)
+    finished = [mark["load_id"] for mark in marks]
     if not finished:
         return None
     wanted = finished if load_ids is None else [i for i in load_ids if i in finished]
-    return spark.read.parquet(path).where(F.col("load_id").isin(wanted))
+    rows = spark.read.parquet(path).where(F.col("load_id").isin(wanted))
+    # These conditions name partition columns only, so replaced files are never opened.
+    for i, mark in enumerate(marks):
+        if mark["replaced"]:
+            rows = rows.where(~(F.col("load_id").isin(finished[:i])
+                                & F.col(mark["partition_column"]).isin(mark["replaced"])))
+    return rows
 
 
 def read_newest(spark: SparkSession, path: str, prefix: str = "") -> DataFrame | None:
@@ -58,9 +68,13 @@ def read_newest(spark: SparkSession, path: str, prefix: str = "") -> DataFrame |
     return read_table(spark, path, finished[-1:]) if finished else None
 
 
-def append(spark: SparkSession, rows: DataFrame, path: str, load_id: str,
-           last_key: int = 0, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``rows`` as one load of a table and mark it as finished; returns them as stored."""
+def append(spark: SparkSession, rows: DataFrame, path: str, load_id: str, last_key: int = 0,
+           partition_by: list[str] | None = None, replaced: list[str] | None = None) -> DataFrame:
+    """Write ``rows`` as one load of a table and mark it as finished; returns them as stored.
+
+    With ``replaced``, the rows take the place of what these values of the partition column held
+    before; they count as no added rows.
+    """
     stamped = rows.drop("load_id").withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
     target = f"{path}/load_id={load_id}"
     if partition_by:
@@ -71,14 +85,19 @@ def append(spark: SparkSession, rows: DataFrame, path: str, load_id: str,
         stamped.write.parquet(target)
     # Counted from the files' footers.
     count = spark.read.schema(stamped.schema).parquet(target).count()
-    mark_finished(spark, path, load_id, count, last_key)
+    if replaced:
+        mark_finished(spark, path, load_id, 0, last_key, partition_by[0], replaced)
+    else:
+        mark_finished(spark, path, load_id, count, last_key)
     return read_table(spark, path, [load_id])
 
 
-def mark_finished(spark: SparkSession, path: str, load_id: str, rows: int, last_key: int) -> None:
+def mark_finished(spark: SparkSession, path: str, load_id: str, rows: int, last_key: int,
+                  partition_column: str | None = None, replaced: list[str] | None = None) -> None:
     """Make a load visible. The mark is one file, which appears whole or not at all."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(load_id, rows, last_key, now)], MARK).coalesce(1).write.mode("append").json(f"{path}_loads")
+    mark = (load_id, rows, last_key, now, partition_column, replaced)
+    spark.createDataFrame([mark], MARK).coalesce(1).write.mode("append").json(f"{path}_loads")
 
 
 def last_key(spark: SparkSession, path: str) -> int:
@@ -94,26 +113,40 @@ def insert_new_members(
     key_column: str | None,
     load_id: str,
     partition_by: list[str] | None = None,
-    key_order: list[str] | None = None,
 ) -> DataFrame:
     """Append rows whose ``id_columns`` are not stored yet, with keys after the stored maximum.
 
-    Keys follow ``key_order`` (default ``id_columns``), which must be unique per row.
     Returns the rows appended by this load; without new rows nothing is written.
     """
     stored = read_table(spark, path)
     new = rows if stored is None else rows.join(stored.select(*id_columns).distinct(), id_columns, "left_anti")
+    return append_numbered(spark, new, path, id_columns, key_column, load_id, partition_by)
+
+
+def append_numbered(
+    spark: SparkSession,
+    new: DataFrame,
+    path: str,
+    key_order: list[str],
+    key_column: str | None,
+    load_id: str,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Append ``new`` with keys after the stored maximum; ``key_order`` must be unique per row.
+
+    Returns the rows as stored; without any nothing is written, except to make a new dimension.
+    """
     # Numbering reads the new rows twice, so they are computed once and kept.
     new = materialize(new)
     count = new.count()
-    if not count and (stored is not None or partition_by):
+    if not count and (partition_by or finished_loads(spark, path)):
         empty = new.withColumn("load_id", F.lit(load_id))
         return empty.withColumn(key_column, F.lit(None).cast("bigint")) if key_column else empty
     start = last_key(spark, path)
     if key_column:
-        order = "__order" if len(key_order or id_columns) > 1 else (key_order or id_columns)[0]
+        order = "__order" if len(key_order) > 1 else key_order[0]
         if order == "__order":
-            new = new.withColumn("__order", F.to_json(F.struct(*(key_order or id_columns))))
+            new = new.withColumn("__order", F.to_json(F.struct(*key_order)))
         new = assign_keys(new, order, key_column, start_after=start).drop("__order")
     return append(spark, new, path, load_id, start + count, partition_by)
 

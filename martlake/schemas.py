@@ -106,7 +106,7 @@ FACT_SALES = _schema(
     ("freight_value", MONEY), ("total_value", T.DecimalType(13, 2)), ("payment_installments", L),
     ("purchase_time", TS), ("approved_time", TS), ("carrier_time", TS), ("delivered_time", TS),
     ("estimated_time", TS), ("delivery_delay_days", I), ("processing_time_hours", I),
-    ("is_delivered_ontime", I), ("is_fast_delivery", I), ("purchase_month", S), *AUDIT,
+    ("is_delivered_ontime", I), ("is_fast_delivery", I), ("purchase_month", S), ("added_by", S), ("corrected_by", S), *AUDIT,
 )
 
 # Declared warehouse tables and the defaults a load fills in for omitted columns.

@@ -61,6 +61,46 @@ def test_stored_orders_never_gain_lines(spark, small_dir, tmp_path):
     assert second.status == "success" and lines_of(etl.stored_fact(spark, wh)) == before and second.lines_added == 0
 
 
+def test_later_exports_correct_and_complete_stored_orders(spark, small_dir, tmp_path, monkeypatch):
+    """A made-up first export without the products ending in 0, and with every order still on its way."""
+    exports, wh = tmp_path / "exports", str(tmp_path / "wh")
+    exports.mkdir()
+    for name in schemas.ALL_TABLES:
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "products":
+            rows.where("product_id NOT LIKE '%0'").write.parquet(str(exports / f"{name}.parquet"))
+        elif name == "order_headers":
+            rows.withColumns({"order_status": F.lit("shipped"), "order_delivered_customer_date": F.lit(None).cast("string")}
+                             ).write.parquet(str(exports / f"{name}.parquet"))
+        else:
+            os.symlink(f"{small_dir}/{name}.parquet", exports / f"{name}.parquet")
+    assert etl.run_etl(spark, str(exports), wh).status == "success"
+    path = f"{wh}/fact_sales"
+    keys = {tuple(r) for r in tables.read_table(spark, path).select("sales_key", *LINE).collect()}
+    mark = tables.mark_finished
+
+    def stop(session, marked, load_id, *rest):
+        # The correction is finished, the lines that follow it are not.
+        if marked == path and len(rest) == 2:
+            raise OSError("stopped")
+        mark(session, marked, load_id, *rest)
+
+    monkeypatch.setattr(tables, "mark_finished", stop)
+    assert etl.run_etl(spark, small_dir, wh).status == "failed"
+    monkeypatch.undo()
+    assert etl.run_etl(spark, small_dir, wh).status == "success"
+    assert etl.run_etl(spark, small_dir, str(tmp_path / "clean")).status == "success"
+    want = etl.stored_fact(spark, str(tmp_path / "clean"))
+    got = etl.stored_fact(spark, wh)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert keys < {tuple(r) for r in tables.read_table(spark, path).select("sales_key", *LINE).collect()}
+    assert etl.held_lines(spark, wh).where("size(missing) = 0").isEmpty()
+    before = [tables.finished_loads(spark, f"{wh}/{name}") for name in ("fact_sales", "held_lines")]
+    again = etl.run_etl(spark, small_dir, wh)
+    assert again.lines_added == 0 and again.total_orders == want.count()
+    assert [tables.finished_loads(spark, f"{wh}/{name}") for name in ("fact_sales", "held_lines")] == before
+
+
 def test_every_run_is_logged(spark, small_dir, tmp_path):
     wh = str(tmp_path / "wh")
     summaries = [etl.run_etl(spark, folder, wh) for folder in (small_dir, str(tmp_path), small_dir)]
