@@ -8,6 +8,7 @@ find them (see ``session.kept_path``).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from martlake import schemas
 from martlake.operators import customers as cust
-from martlake.operators import accounts, baskets, explore, generate, marketplace, predict, quality, rfm, segments, warehouse
+from martlake.operators import accounts, baskets, explore, forecast, generate, marketplace, predict, quality, rfm
+from martlake.operators import segments, warehouse
 from martlake.operators import fact as factmod
 from martlake.operators.joins import defer_size_checks
 from martlake.operators import views
@@ -238,6 +240,13 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketplace.sales_cube(fact, raw["products"], raw["customers"], raw["state_regions"], raw["category_labels"])
 
 
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly revenue of every category in the last quarter of 2024, forecast from the sales before it."""
+    raw = load(spark, source_dir)
+    fact = factmod.order_lines(raw, ["product_id", "purchase_time", "total_value"])
+    return forecast.forecast_revenue(fact, raw["products"], raw["category_labels"], dt.date(2024, 10, 2))
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketplace.cohort_retention(fact_lines(spark, source_dir, "customer_id", "purchase_time"))
 
@@ -589,7 +598,7 @@ def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dropped_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct order lines a load drops, per reason (unknown order, product, seller, customer)."""
-    return etl.dropped_lines(load(spark, source_dir))
+    return etl.dropped_lines(etl.lacking_lines(load(spark, source_dir)))
 
 
 def conflicting_ids_report(spark: SparkSession, source_dir: str) -> DataFrame:

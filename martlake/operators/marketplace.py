@@ -104,6 +104,12 @@ def payment_reconciliation(order_headers: DataFrame, order_items: DataFrame, pay
                         .when(difference > 0, "overpaid").otherwise("unknown")))
 
 
+def category_of_products(products: DataFrame, category_labels: DataFrame) -> DataFrame:
+    """One row per product with its top-level category, NULL if its code has no label."""
+    return lookup(products.select("product_id", "product_category_name").dropDuplicates(["product_id"]), category_labels,
+                  "product_category_name", "category_code", {"category_l1": "category_l1"}).select("product_id", "category_l1")
+
+
 def sales_cube(
     fact: DataFrame, products: DataFrame, customers: DataFrame, state_regions: DataFrame, category_labels: DataFrame,
 ) -> DataFrame:
@@ -118,8 +124,7 @@ def sales_cube(
         both = rows.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True))))
         return both.withColumn(column, F.when(~F.col(flag), F.col(column)))
 
-    labels = lookup(products.select("product_id", "product_category_name").dropDuplicates(["product_id"]), category_labels,
-                    "product_category_name", "category_code", {"category_l1": "category_l1"}).select("product_id", "category_l1")
+    labels = category_of_products(products, category_labels)
     states = with_region(customers.select("customer_id", "customer_state"), state_regions, "customer_state", "region")
     regions = (states.where("region is not null").groupBy("customer_id")
                .agg(F.min(F.struct("customer_state", "region"))["region"].alias("customer_region")))

@@ -59,31 +59,28 @@ class LoadSummary:
     error: str | None = None
 
 
-def _unknown_parts(raw: RawTables) -> dict[str, DataFrame]:
-    """Distinct order lines that a load can't store, by what is unknown (a line can be in several)."""
+def lacking_lines(raw: RawTables) -> DataFrame:
+    """Distinct order lines that a load can't store, with ``missing``: all that is unknown, in alphabetical order."""
     lines = factmod.distinct_lines(raw["order_items"])
     headers = factmod.distinct_orders(raw["order_headers"].select("order_id", "customer_id"))
     orders_without_customer = drop_known(headers, "customer_id", raw["customers"])
-    return {
+    parts = {
         "order": drop_known(lines, "order_id", raw["order_headers"]),
         "product": drop_known(lines, "product_id", raw["products"]),
         "seller": drop_known(lines, "seller_id", raw["sellers"]),
         "customer": lines.join(orders_without_customer.select("order_id"), "order_id", "left_semi"),
     }
+    named = [part.withColumn("what", F.lit(what)) for what, part in parts.items()]
+    return reduce(DataFrame.unionByName, named).groupBy(*factmod.LINE_COLUMNS).agg(
+        F.sort_array(F.collect_set("what")).alias("missing"))
 
 
-def dropped_lines(raw: RawTables) -> DataFrame:
-    """Distinct order lines a load drops, counted per reason (a line can have several)."""
-    parts = [lines.agg(F.lit(f"unknown_{what}").alias("reason"), F.count("*").alias("lines"))
-             for what, lines in _unknown_parts(raw).items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def lacking_lines(raw: RawTables) -> DataFrame:
-    """Distinct order lines that a load can't store, with ``missing``: all that is unknown, in alphabetical order."""
-    parts = [lines.withColumn("what", F.lit(what)) for what, lines in _unknown_parts(raw).items()]
-    return reduce(DataFrame.unionByName, parts).groupBy(*factmod.LINE_COLUMNS).agg(
-        F.sort_array(F.collect_set("what")).alias("missing"))
+def dropped_lines(lacking: DataFrame) -> DataFrame:
+    """The lines a load drops, counted per reason (a line can have several)."""
+    reasons = "order", "product", "seller", "customer"
+    counts = lacking.agg(*(F.count_if(F.array_contains("missing", what)).alias(what) for what in reasons))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(f"unknown_{what}").alias("reason"), F.col(what).alias("lines")) for what in reasons))))
 
 
 def held_lines(spark: SparkSession, wh: str) -> DataFrame | None:
@@ -320,7 +317,8 @@ def run_etl(
         _check_exports(spark, source_dir, fmt, raw)
         # Calendar, fact and report all read the lines; they are joined once.
         complete = with_held_lines(spark, raw, wh)
-        fact, lacking = materialize(factmod.order_lines(complete)), materialize(lacking_lines(complete))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            fact, lacking = pool.map(materialize, (factmod.order_lines(complete), lacking_lines(complete)))
         # Dimensions and the calendar are independent of each other; the fact needs them all.
         run_concurrently(*dimension_steps(spark, raw, wh, load_id),
                          lambda: load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end))
@@ -337,7 +335,7 @@ def run_etl(
         hold_lines(spark, lacking, wh, load_id)
         nested = quality.nested_quality_report(quality.quality_report(raw, fact))
         run_concurrently(
-            lambda: dropped_lines(raw).write.mode("overwrite").parquet(
+            lambda: dropped_lines(lacking).write.mode("overwrite").parquet(
                 table_path(wh, f"reports/dropped_lines/load_id={load_id}")),
             lambda: write_conflicts(raw, wh, load_id),
             lambda: nested.coalesce(1).write.mode("overwrite").json(

@@ -80,7 +80,7 @@ def raw(spark):
 def test_fact_lines_drop_orphans_and_repeats(raw):
     lines = sorted((r["order_id"], r["order_item_id"]) for r in factmod.order_lines(raw).collect())
     assert lines == [("o1", 1), ("o1", 2), ("o2", 1), ("o3", 1), ("o4", 1)]
-    dropped = {r["reason"]: r["lines"] for r in etl.dropped_lines(raw).collect()}
+    dropped = {r["reason"]: r["lines"] for r in etl.dropped_lines(etl.lacking_lines(raw)).collect()}
     assert dropped == {"unknown_order": 1, "unknown_product": 0, "unknown_seller": 1, "unknown_customer": 1}
 
 
