@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators.keys import assign_keys
+from martlake.operators.keys import assign_keys, number_rows
 from martlake.session import materialize
 
 
@@ -131,19 +131,24 @@ def append_numbered(
     key_column: str | None,
     load_id: str,
     partition_by: list[str] | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Append ``new`` with keys after the stored maximum; ``key_order`` must be unique per row.
 
+    A partitioned table is too large to be sorted for its keys: they follow the rows as they lie.
     Returns the rows as stored; without any nothing is written, except to make a new dimension.
     """
     # Numbering reads the new rows twice, so they are computed once and kept.
-    new = materialize(new)
+    if not materialized:
+        new = materialize(new)
     count = new.count()
     if not count and (partition_by or finished_loads(spark, path)):
         empty = new.withColumn("load_id", F.lit(load_id))
         return empty.withColumn(key_column, F.lit(None).cast("bigint")) if key_column else empty
     start = last_key(spark, path)
-    if key_column:
+    if key_column and partition_by:
+        new = number_rows(new, key_column, start_after=start)
+    elif key_column:
         order = "__order" if len(key_order) > 1 else key_order[0]
         if order == "__order":
             new = new.withColumn("__order", F.to_json(F.struct(*key_order)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 from decimal import Decimal
 
@@ -49,3 +51,11 @@ def assert_same_rows(spark_df, con, sql, ordered=False):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"\nspark:  {g}\noracle: {w}\ncolumns: {cols}"
+
+
+def plan(df) -> str:
+    """The physical plan of ``df`` as text."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
