@@ -164,7 +164,8 @@ def location_dimension(customers: DataFrame, sellers: DataFrame, state_regions:
 # ---------------------------------------------------------------- fact rows
 def payment_installments(payments: DataFrame) -> DataFrame:
     """Per order: installments summed over distinct payment rows (0 when all are NULL)."""
-    return payments.distinct().groupBy("order_id").agg(
+    # Dealt by order first, so that the distinct and the sum share one shuffle.
+    return payments.repartition("order_id").distinct().groupBy("order_id").agg(
         F.coalesce(F.sum("payment_installments"), F.lit(0)).cast("bigint").alias("payment_installments")
     )
 

@@ -18,14 +18,12 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.operators import fact as factmod
 from martlake.operators import quality, warehouse
-from martlake.operators.joins import drop_known
 from martlake.operators.keys import assign_keys
 from martlake import schemas
 from martlake.plans.tables import (
@@ -59,20 +57,21 @@ class LoadSummary:
     error: str | None = None
 
 
+def export_members(raw: RawTables) -> dict[str, DataFrame]:
+    """The ids in the exports of customers, products and sellers, all under key 1."""
+    return {what: raw[f"{what}s"].select(f"{what}_id").where(F.col(f"{what}_id").isNotNull()).distinct()
+            .withColumn(f"{what}_key", F.lit(1)) for what in ("customer", "product", "seller")}
+
+
 def lacking_lines(raw: RawTables) -> DataFrame:
     """Distinct order lines that a load can't store, with ``missing``: all that is unknown, in alphabetical order."""
-    lines = factmod.distinct_lines(raw["order_items"])
-    headers = factmod.distinct_orders(raw["order_headers"].select("order_id", "customer_id"))
-    orders_without_customer = drop_known(headers, "customer_id", raw["customers"])
-    parts = {
-        "order": drop_known(lines, "order_id", raw["order_headers"]),
-        "product": drop_known(lines, "product_id", raw["products"]),
-        "seller": drop_known(lines, "seller_id", raw["sellers"]),
-        "customer": lines.join(orders_without_customer.select("order_id"), "order_id", "left_semi"),
-    }
-    named = [part.withColumn("what", F.lit(what)) for what, part in parts.items()]
-    return reduce(DataFrame.unionByName, named).groupBy(*factmod.LINE_COLUMNS).agg(
-        F.sort_array(F.collect_set("what")).alias("missing"))
+    return only_lacking(factmod.checked_lines(raw, export_members(raw)))
+
+
+def only_lacking(lines: DataFrame) -> DataFrame:
+    """The lines of ``lines`` with something missing, each once."""
+    return lines.where(F.size("missing") > 0).groupBy(*factmod.LINE_COLUMNS).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("missing")))).alias("missing"))
 
 
 def dropped_lines(lacking: DataFrame) -> DataFrame:
@@ -198,11 +197,13 @@ def load_calendar(spark: SparkSession, fact: DataFrame, wh: str, load_id: str,
     insert_new_members(spark, days, table_path(wh, "dim_date"), ["date_key"], None, load_id)
 
 
-def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: str) -> DataFrame:
-    """Fact rows with the dimensions' surrogate keys resolved from the stored dimensions."""
-    rows = warehouse.fact_rows(fact, raw.get("order_payments"))
-    customers = read_table(spark, table_path(wh, "dim_customer")).select(
-        "customer_id", "customer_key", "customer_zip_code_prefix", "customer_city", "customer_state")
+def stored_members(spark: SparkSession, raw: RawTables, wh: str) -> dict[str, DataFrame]:
+    """The customers, products and sellers of the exports with their stored keys, and the customers' places."""
+    members = {
+        what: read_table(spark, table_path(wh, f"dim_{what}")).join(
+            raw[f"{what}s"].select(f"{what}_id"), f"{what}_id", "left_semi")
+        for what in ("customer", "product", "seller")}
+    customers = members["customer"]
     places = read_table(spark, table_path(wh, "dim_location")).select(
         "location_key", "zip_code_prefix", "city", "state")
     # The buyer's place; places match with NULL-safe equality, unknown places get key 1.
@@ -213,13 +214,38 @@ def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: st
         & customers["customer_state"].eqNullSafe(places["state"]),
         "left",
     ).select("customer_id", "customer_key", F.coalesce("location_key", F.lit(1)).cast("bigint").alias("location_key"))
-    products = read_table(spark, table_path(wh, "dim_product")).select("product_id", "product_key")
-    sellers = read_table(spark, table_path(wh, "dim_seller")).select("seller_id", "seller_key")
-    keyed = rows.join(located, "customer_id", "left").join(products, "product_id", "left") \
-        .join(sellers, "seller_id", "left")
-    shaped = keyed.select(
-        *FACT_COLUMNS, "customer_key", "product_key", "seller_key",
-        F.coalesce("location_key", F.lit(1)).cast("bigint").alias("location_key"),
+    return {"customer": located, "product": members["product"].select("product_id", "product_key"),
+            "seller": members["seller"].select("seller_id", "seller_key")}
+
+
+def received_rows(spark: SparkSession, raw: RawTables, wh: str) -> DataFrame:
+    """All order lines of the exports as fact rows with keys, and what a load must know about each.
+
+    ``missing`` names what is unknown; ``is_new`` tells whether the line's order isn't stored or the line
+    was held, and ``may_differ`` whether the order may be stored with another status or other times. All that is known per order is
+    joined where lines meet their orders, so the lines themselves are not shuffled for it.
+    """
+    lines = warehouse.fact_rows(factmod.checked_lines(raw, stored_members(spark, raw, wh)), raw.get("order_payments"))
+    stored = read_table(spark, table_path(wh, "fact_sales"))
+    if stored is None:
+        return lines.withColumns({"is_new": F.lit(True), "may_differ": F.lit(False)})
+    state = F.struct(*ORDER_STATE)
+    orders = stored.groupBy("order_id").agg(F.min(state).alias("__least"), F.max(state).alias("__most"))
+    is_new, held = F.col("__least").isNull(), held_lines(spark, wh)
+    if held is not None:
+        lines = lines.join(held.groupBy("order_id").agg(F.collect_set("order_item_id").alias("__held")), "order_id", "left")
+        is_new = is_new | F.coalesce(F.array_contains("__held", F.col("order_item_id")), F.lit(False))
+    return lines.join(orders, "order_id", "left").withColumns({
+        "is_new": is_new,
+        "may_differ": F.col("__least").isNotNull() & ~(
+            state.eqNullSafe(F.col("__least")) & state.eqNullSafe(F.col("__most"))),
+    }).drop("__least", "__most", "__held")
+
+
+def conformed_fact(rows: DataFrame) -> DataFrame:
+    """Fact rows in the shape of the stored table, without their own key."""
+    shaped = rows.select(
+        *FACT_COLUMNS, "customer_key", "product_key", "seller_key", "location_key",
         "delivery_date_key", "carrier_time",
         F.floor("processing_hours").cast("int").alias("processing_time_hours"),
         F.coalesce(F.date_format("purchase_time", "yyyy-MM"), F.lit("unknown")).alias("purchase_month"),
@@ -228,8 +254,11 @@ def keyed_fact_rows(spark: SparkSession, raw: RawTables, fact: DataFrame, wh: st
                    schemas.DEFAULTS)
 
 
-def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str) -> DataFrame:
-    """Append fact rows of orders not stored yet, and held lines of stored orders; returns this load's rows."""
+def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str, materialized: bool = False) -> DataFrame:
+    """Append fact rows of orders not stored yet, and held lines of stored orders; returns this load's rows.
+
+    ``materialized`` says that ``keyed`` only selects from a materialized table, so a first load needn't copy it.
+    """
     path = table_path(wh, "fact_sales")
     stored, held = read_table(spark, path), held_lines(spark, wh)
     if stored is not None and held is None:
@@ -241,7 +270,8 @@ def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str) -> D
         closed = (rows["order_id"] == old["order_id"]) & (
             rows["__held"].isNull() | (rows["order_item_id"] == old["order_item_id"]))
         keyed = rows.join(old, closed, "left_anti").drop("__held")
-    return append_numbered(spark, keyed, path, factmod.LINE_KEY, "sales_key", load_id, ["purchase_month"])
+    return append_numbered(spark, keyed, path, factmod.LINE_KEY, "sales_key", load_id, ["purchase_month"],
+                           materialized and stored is None)
 
 
 # What a later export may change about a stored order, and what follows from it.
@@ -315,14 +345,12 @@ def run_etl(
         raw = read_exports(spark, source_dir, fmt=fmt)
         summary.missing_exports = list(raw.missing)
         _check_exports(spark, source_dir, fmt, raw)
-        # Calendar, fact and report all read the lines; they are joined once.
-        complete = with_held_lines(spark, raw, wh)
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            fact, lacking = pool.map(materialize, (factmod.order_lines(complete), lacking_lines(complete)))
-        # Dimensions and the calendar are independent of each other; the fact needs them all.
-        run_concurrently(*dimension_steps(spark, raw, wh, load_id),
-                         lambda: load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end))
-        correct_orders(spark, fact, wh, load_id)
+        load_dimensions(spark, raw, wh, load_id)
+        # Calendar, fact, held lines and report all read the lines; they are joined once.
+        received = materialize(received_rows(spark, with_held_lines(spark, raw, wh), wh))
+        fact, lacking = received.where(F.size("missing") == 0), materialize(only_lacking(received))
+        load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end)
+        correct_orders(spark, fact.where("may_differ"), wh, load_id)
         # Lines stay held until the fact has them, so a stopped load loses none.
         held = held_lines(spark, wh)
         if held is not None:
@@ -331,7 +359,7 @@ def run_etl(
                        wh, f"{load_id}-due")
         else:
             hold_lines(spark, lacking, wh, load_id)
-        load_fact(spark, keyed_fact_rows(spark, raw, fact, wh), wh, load_id)
+        load_fact(spark, conformed_fact(fact.where("is_new")), wh, load_id, materialized=True)
         hold_lines(spark, lacking, wh, load_id)
         nested = quality.nested_quality_report(quality.quality_report(raw, fact))
         run_concurrently(
