@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlake import jobs
 from martlake.operators import baskets, predict
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan
 
 
 def test_churn_training_set_matches_oracle(spark, sf_dir, duck):
@@ -131,3 +131,9 @@ def test_customer_insights(spark, sf_dir):
     seg = jobs.segmentation_run(spark, sf_dir)
     assert row["vip_customers"] == seg.where("segment_name = 'VIP Customers'").count()
     assert row["total_revenue"] is not None and row["revenue_per_customer"] > 0
+
+
+def test_models_read_only_needed_order_columns(spark, small_dir):
+    text = plan(jobs.churn_training_set(spark, small_dir))
+    assert "order_purchase_timestamp" in text
+    assert "order_status" not in text and "order_approved_at" not in text
