@@ -137,3 +137,11 @@ def test_models_read_only_needed_order_columns(spark, small_dir):
     text = plan(jobs.churn_training_set(spark, small_dir))
     assert "order_purchase_timestamp" in text
     assert "order_status" not in text and "order_approved_at" not in text
+
+
+def test_value_view_reads_only_needed_order_columns(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "_members", lambda *_: spark.createDataFrame([], "customer_id string, customer_key long"))
+    monkeypatch.setattr(jobs, "_stored", lambda *_: None)
+    text = plan(jobs._value_view(spark, small_dir, predict_missing=False))
+    assert "order_purchase_timestamp" in text
+    assert "order_status" not in text and "order_approved_at" not in text
