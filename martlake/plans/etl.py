@@ -30,7 +30,7 @@ from martlake.plans.tables import (
     append, append_numbered, conform, finished_loads, insert_new_members, last_key, new_load_id, read_newest,
     read_table, table_path,
 )
-from martlake.session import materialize
+from martlake.session import materialize, written
 from martlake.sources.raw import RawTables, read_exports
 
 log = logging.getLogger(__name__)
@@ -97,15 +97,17 @@ def with_held_lines(spark: SparkSession, raw: RawTables, wh: str) -> RawTables:
     return RawTables({**raw.frames, "order_items": sent.unionByName(waiting)}, raw.missing)
 
 
+def checksum(rows: DataFrame) -> tuple:
+    """Number and summed hash of all rows: equal for equal tables, whatever the order of their rows."""
+    # A hash skips NULLs, so it also takes where they stand.
+    values = [value for c in rows.columns for value in (F.col(c), F.col(c).isNull())]
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first())
+
+
 def hold_lines(spark: SparkSession, lines: DataFrame, wh: str, load_id: str) -> None:
     """Make ``lines`` the held ones; nothing is written if they are held already."""
     held = held_lines(spark, wh)
-    if held is None:
-        changed = not lines.isEmpty()
-    else:
-        held = held.select(*lines.columns)
-        changed = not (lines.exceptAll(held).isEmpty() and held.exceptAll(lines).isEmpty())
-    if changed:
+    if not lines.isEmpty() if held is None else checksum(lines) != checksum(held.select(*lines.columns)):
         append(spark, lines, table_path(wh, "held_lines"), load_id)
 
 
@@ -221,25 +223,31 @@ def stored_members(spark: SparkSession, raw: RawTables, wh: str) -> dict[str, Da
 def received_rows(spark: SparkSession, raw: RawTables, wh: str) -> DataFrame:
     """All order lines of the exports as fact rows with keys, and what a load must know about each.
 
-    ``missing`` names what is unknown; ``is_new`` tells whether the line's order isn't stored or the line
-    was held, and ``may_differ`` whether the order may be stored with another status or other times. All that is known per order is
-    joined where lines meet their orders, so the lines themselves are not shuffled for it.
+    ``missing`` names what is unknown. ``place`` is ``lacking`` for lines with something missing, ``new`` for
+    those to store and ``stored`` for the rest: a stored order is closed, except for held lines that aren't
+    stored themselves. ``may_differ`` tells whether the order may be stored with another status or other times.
+    All that is known per order is joined where lines meet their orders, so the lines themselves are not
+    shuffled for it.
     """
     lines = warehouse.fact_rows(factmod.checked_lines(raw, stored_members(spark, raw, wh)), raw.get("order_payments"))
     stored = read_table(spark, table_path(wh, "fact_sales"))
+    is_lacking = F.size("missing") > 0
     if stored is None:
-        return lines.withColumns({"is_new": F.lit(True), "may_differ": F.lit(False)})
-    state = F.struct(*ORDER_STATE)
-    orders = stored.groupBy("order_id").agg(F.min(state).alias("__least"), F.max(state).alias("__most"))
-    is_new, held = F.col("__least").isNull(), held_lines(spark, wh)
+        return lines.withColumns({"place": F.when(is_lacking, "lacking").otherwise("new"), "may_differ": F.lit(False)})
+    # A hash stands for status and times, which are wide. It skips NULLs, so it also takes where they stand.
+    state = F.xxhash64(*ORDER_STATE, *(F.col(c).isNull() for c in ORDER_STATE))
+    known, held = [F.min(state).alias("__least"), F.max(state).alias("__most")], held_lines(spark, wh)
+    is_new = F.col("__least").isNull()
     if held is not None:
-        lines = lines.join(held.groupBy("order_id").agg(F.collect_set("order_item_id").alias("__held")), "order_id", "left")
-        is_new = is_new | F.coalesce(F.array_contains("__held", F.col("order_item_id")), F.lit(False))
-    return lines.join(orders, "order_id", "left").withColumns({
-        "is_new": is_new,
-        "may_differ": F.col("__least").isNotNull() & ~(
-            state.eqNullSafe(F.col("__least")) & state.eqNullSafe(F.col("__most"))),
-    }).drop("__least", "__most", "__held")
+        items = F.collect_set("order_item_id")
+        lines = lines.join(held.groupBy("order_id").agg(items.alias("__held")), "order_id", "left")
+        known.append(items.alias("__items"))
+        is_new = is_new | F.coalesce(F.array_contains("__held", F.col("order_item_id")) & ~F.array_contains(
+            "__items", F.col("order_item_id")), F.lit(False))
+    return lines.join(stored.groupBy("order_id").agg(*known), "order_id", "left").withColumns({
+        "place": F.when(is_lacking, "lacking").when(is_new, "new").otherwise("stored"),
+        "may_differ": F.coalesce((state != F.col("__least")) | (state != F.col("__most")), F.lit(False)),
+    }).drop("__least", "__most", "__held", "__items")
 
 
 def conformed_fact(rows: DataFrame) -> DataFrame:
@@ -254,13 +262,15 @@ def conformed_fact(rows: DataFrame) -> DataFrame:
                    schemas.DEFAULTS)
 
 
-def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str, materialized: bool = False) -> DataFrame:
-    """Append fact rows of orders not stored yet, and held lines of stored orders; returns this load's rows.
+def append_fact(spark: SparkSession, rows: DataFrame, wh: str, load_id: str, is_written: bool = False) -> DataFrame:
+    """Append fact rows, none of which is stored yet, under new keys; returns them as stored."""
+    return append_numbered(spark, rows, table_path(wh, "fact_sales"), factmod.LINE_KEY, "sales_key", load_id,
+                           ["purchase_month"], is_written)
 
-    ``materialized`` says that ``keyed`` only selects from a materialized table, so a first load needn't copy it.
-    """
-    path = table_path(wh, "fact_sales")
-    stored, held = read_table(spark, path), held_lines(spark, wh)
+
+def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str) -> DataFrame:
+    """Append fact rows of orders not stored yet, and held lines of stored orders; returns this load's rows."""
+    stored, held = read_table(spark, table_path(wh, "fact_sales")), held_lines(spark, wh)
     if stored is not None and held is None:
         keyed = keyed.join(stored.select("order_id").distinct(), "order_id", "left_anti")
     elif stored is not None:
@@ -270,8 +280,7 @@ def load_fact(spark: SparkSession, keyed: DataFrame, wh: str, load_id: str, mate
         closed = (rows["order_id"] == old["order_id"]) & (
             rows["__held"].isNull() | (rows["order_item_id"] == old["order_item_id"]))
         keyed = rows.join(old, closed, "left_anti").drop("__held")
-    return append_numbered(spark, keyed, path, factmod.LINE_KEY, "sales_key", load_id, ["purchase_month"],
-                           materialized and stored is None)
+    return append_fact(spark, keyed, wh, load_id)
 
 
 # What a later export may change about a stored order, and what follows from it.
@@ -298,7 +307,7 @@ def correct_orders(spark: SparkSession, fact: DataFrame, wh: str, load_id: str)
     known = stored.where(F.col("purchase_month").isin(months)).select(
         "order_id", "purchase_month", F.struct(*ORDER_STATE).alias("old")).distinct()
     changed = sent.join(known, ["order_id", "purchase_month"]).where(~F.struct(*ORDER_STATE).eqNullSafe(F.col("old")))
-    changed = materialize(warehouse.fact_rows(changed.drop("old"), None).withColumn(
+    changed = written(warehouse.fact_rows(changed.drop("old"), None).withColumn(
         "processing_time_hours", F.floor("processing_hours").cast("int")))
     months = [r[0] for r in changed.select("purchase_month").distinct().collect()]
     if not months:
@@ -318,37 +327,42 @@ def correct_orders(spark: SparkSession, fact: DataFrame, wh: str, load_id: str)
 REQUIRED = ["customers", "products", "sellers", "order_headers", "order_items", "state_regions", "category_labels"]
 
 
-def _check_exports(spark: SparkSession, source_dir: str, fmt: str, raw: RawTables) -> None:
+def _check_exports(spark: SparkSession, source: str | RawTables, fmt: str, raw: RawTables) -> None:
     """Fail early when an export or a column of the order lines is missing."""
     for name in REQUIRED:
         if name not in raw:
             raise FileNotFoundError(f"export {name} is required for the load")
-    reader = spark.read.option("header", True)
-    present = {c.lower() for c in reader.format(fmt).load(f"{source_dir.rstrip('/')}/order_items.{fmt}").columns}
+    # Tables read with the declared schemas have every column, so those of the file count.
+    sent = raw["order_items"] if isinstance(source, RawTables) else spark.read.option("header", True).format(fmt).load(
+        f"{source.rstrip('/')}/order_items.{fmt}")
+    present = {c.lower() for c in sent.columns}
     if absent := [c for c in factmod.LINE_COLUMNS if c not in present]:
         raise ValueError(f"export order_items lacks {', '.join(absent)}")
 
 
 def run_etl(
     spark: SparkSession,
-    source_dir: str,
+    source: str | RawTables,
     wh: str,
     fmt: str = "parquet",
     calendar_start: str | None = None,
     calendar_end: str | None = None,
 ) -> LoadSummary:
-    """Extract, transform, load and check. Returns a summary; errors give status ``failed``."""
+    """Extract, transform, load and check. Returns a summary; errors give status ``failed``.
+
+    ``source`` is the folder of the exports, or the exports themselves, which then needn't be written first.
+    """
     started = time.time()
     load_id = new_load_id()
     summary = LoadSummary(status="success", seconds=0.0, load_id=load_id)
     try:
-        raw = read_exports(spark, source_dir, fmt=fmt)
+        raw = source if isinstance(source, RawTables) else read_exports(spark, source, fmt=fmt)
         summary.missing_exports = list(raw.missing)
-        _check_exports(spark, source_dir, fmt, raw)
+        _check_exports(spark, source, fmt, raw)
         load_dimensions(spark, raw, wh, load_id)
         # Calendar, fact, held lines and report all read the lines; they are joined once.
-        received = materialize(received_rows(spark, with_held_lines(spark, raw, wh), wh))
-        fact, lacking = received.where(F.size("missing") == 0), materialize(only_lacking(received))
+        received = written(received_rows(spark, with_held_lines(spark, raw, wh), wh), partition_by="place")
+        fact, lacking = received.where("place != 'lacking'"), written(only_lacking(received.where("place = 'lacking'")))
         load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end)
         correct_orders(spark, fact.where("may_differ"), wh, load_id)
         # Lines stay held until the fact has them, so a stopped load loses none.
@@ -359,7 +373,7 @@ def run_etl(
                        wh, f"{load_id}-due")
         else:
             hold_lines(spark, lacking, wh, load_id)
-        load_fact(spark, conformed_fact(fact.where("is_new")), wh, load_id, materialized=True)
+        append_fact(spark, conformed_fact(received.where("place = 'new'")), wh, load_id, is_written=True)
         hold_lines(spark, lacking, wh, load_id)
         nested = quality.nested_quality_report(quality.quality_report(raw, fact))
         run_concurrently(

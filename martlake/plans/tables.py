@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.keys import assign_keys, number_rows
-from martlake.session import materialize
+from martlake.session import written
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -77,12 +77,14 @@ def append(spark: SparkSession, rows: DataFrame, path: str, load_id: str, last_k
     """
     stamped = rows.drop("load_id").withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
     target = f"{path}/load_id={load_id}"
+    # Ids of random digits, which fill most of these tables, take half the space of the default codec.
+    codec = {"compression": "zstd"}
     if partition_by:
         # Adaptive rebalancing before a partitioned write: few files per partition value,
         # while a very large value (a busy month) is still split across several tasks.
-        stamped.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(target)
+        stamped.hint("rebalance", *partition_by).write.options(**codec).partitionBy(*partition_by).parquet(target)
     else:
-        stamped.write.parquet(target)
+        stamped.write.options(**codec).parquet(target)
     # Counted from the files' footers.
     count = spark.read.schema(stamped.schema).parquet(target).count()
     if replaced:
@@ -131,23 +133,24 @@ def append_numbered(
     key_column: str | None,
     load_id: str,
     partition_by: list[str] | None = None,
-    materialized: bool = False,
+    is_written: bool = False,
 ) -> DataFrame:
     """Append ``new`` with keys after the stored maximum; ``key_order`` must be unique per row.
 
     A partitioned table is too large to be sorted for its keys: they follow the rows as they lie.
+    ``is_written`` says that ``new`` is read from Parquet files as a whole, so it needn't be written first.
     Returns the rows as stored; without any nothing is written, except to make a new dimension.
     """
     # Numbering reads the new rows twice, so they are computed once and kept.
-    if not materialized:
-        new = materialize(new)
+    if not is_written:
+        new = written(new)
     count = new.count()
     if not count and (partition_by or finished_loads(spark, path)):
         empty = new.withColumn("load_id", F.lit(load_id))
         return empty.withColumn(key_column, F.lit(None).cast("bigint")) if key_column else empty
     start = last_key(spark, path)
     if key_column and partition_by:
-        new = number_rows(new, key_column, start_after=start)
+        new = number_rows(new, key_column, start_after=start, in_files=True)
     elif key_column:
         order = "__order" if len(key_order) > 1 else key_order[0]
         if order == "__order":

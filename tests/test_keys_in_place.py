@@ -1,9 +1,13 @@
-"""Numbering keeps large tables where they lie."""
+"""Loads move and keep no more of large tables than they must."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from martlake.operators.keys import number_rows
-from martlake.session import materialize
+from martlake.plans import etl
+from martlake.session import materialize, written
+from martlake.sources.raw import read_exports
 from tests.compare import plan
 
 
@@ -13,3 +17,30 @@ def test_numbers_are_gapless_and_rows_stay(spark):
     assert sorted(r["key"] for r in numbered.collect()) == list(range(6, 6 + rows.count()))
     # The only shuffles are those of the counts.
     assert "hashpartitioning(id" not in plan(numbered) and "Sort [id" not in plan(numbered)
+
+
+def test_rows_of_files_get_gapless_numbers_however_they_are_read(spark):
+    rows = written(spark.range(0, 1000, numPartitions=7).withColumn("part", F.when(F.col("id") % 3 == 0, "a").otherwise("b")),
+                   partition_by="part").where("part = 'b'")
+    numbered = number_rows(rows.select("id"), "key", start_after=5, in_files=True)
+    first = {r["id"]: r["key"] for r in numbered.collect()}
+    assert sorted(first.values()) == list(range(6, 6 + rows.count()))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        again = number_rows(rows.select("id"), "key", start_after=5, in_files=True)
+        assert {r["id"]: r["key"] for r in again.collect()} == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_load_takes_unwritten_exports_and_keeps_no_checkpoint_of_lines(spark, small_dir, tmp_path, monkeypatch):
+    kept = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a: kept.append(df.columns) or checkpoint(df, *a))
+    raw = read_exports(spark, small_dir)
+    for _ in range(2):
+        load = etl.run_etl(spark, raw, str(tmp_path / "wh"))
+        assert load.status == "success", load.error
+    assert load.lines_added == 0 < load.total_orders
+    assert not [columns for columns in kept if "order_id" in columns]
