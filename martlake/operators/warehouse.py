@@ -29,9 +29,14 @@ SELLER_TIER_SHARES = [0.6, 0.3, 0.1]
 
 
 def conflicting_ids(df: DataFrame, key: str) -> DataFrame:
-    """Ids having two or more different rows, with the number of variants."""
+    """Ids having two or more different rows, with the number of variants.
+
+    The rows of one id are told apart by 64-bit hashes, so whole rows are not shuffled.
+    """
+    # A hash skips NULLs, so it also takes where they stand.
+    row = F.xxhash64(*(value for c in df.columns for value in (F.col(c), F.col(c).isNull())))
     return (
-        df.distinct().groupBy(key).agg(F.count("*").alias("variants"))
+        df.select(key, row.alias("__row")).repartition(key).distinct().groupBy(key).agg(F.count("*").alias("variants"))
         .where(F.col("variants") >= 2)
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from martlake.operators.keys import number_rows
+from martlake.operators.warehouse import conflicting_ids
 from martlake.plans import etl
 from martlake.session import materialize, written
 from martlake.sources.raw import read_exports
@@ -44,3 +45,13 @@ def test_load_takes_unwritten_exports_and_keeps_no_checkpoint_of_lines(spark, sm
         assert load.status == "success", load.error
     assert load.lines_added == 0 < load.total_orders
     assert not [columns for columns in kept if "order_id" in columns]
+
+
+def test_tables_and_rows_differ_by_where_nulls_stand(spark):
+    # Made-up rows.
+    left, right = (spark.createDataFrame([row], "id string, a int, b int") for row in (("x", None, 5), ("x", 5, None)))
+    assert etl.checksum(left) != etl.checksum(right)
+    found = conflicting_ids(left.union(right).union(left), "id")
+    assert [tuple(r) for r in found.collect()] == [("x", 2)]
+    assert "hashpartitioning(id#" in plan(found) and "a#" not in "".join(
+        line for line in plan(found).splitlines() if "hashpartitioning" in line)
