@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from martlake import schemas
 from martlake.streaming import daily_revenue, fact_ingest
 
@@ -46,3 +48,36 @@ def test_ingest_holds_lines_dedupes_and_resumes(spark, tmp_path):
     rows = daily_revenue.read_daily(spark, daily_path).collect()
     assert len(rows) == 1 and rows[0]["total_orders"] == 2 and rows[0]["line_count"] == 2
     assert rows[0]["total_revenue"] == Decimal("22.00")
+
+
+def test_batches_write_few_files_and_count_once(spark, tmp_path):
+    base = str(tmp_path)
+    items, headers, sink, ckpt = (os.path.join(base, name) for name in ("items", "headers", "fact", "ckpt"))
+    # Made-up ids and amounts for the test. A line without a number is still one line.
+    members = [spark.createDataFrame([(i,)], f"{what}_id string")
+               for i, what in (("p1", "product"), ("s1", "seller"), ("c1", "customer"))]
+    item = lambda o, n: (o, n, "p1", "s1", "2024-01-01 00:00:00", Decimal("10.00"), Decimal("1.00"))
+    header = lambda o: (o, "c1", "delivered", "2024-01-02 10:00:00", None, None, None, None)
+    orders = [f"o{i}" for i in range(40)]
+    _write(spark, [item(o, n) for o in orders for n in (1, None)], schemas.ORDER_ITEMS, items)
+    _write(spark, [header(o) for o in orders[:30]], schemas.ORDER_HEADERS, headers)
+
+    def run():
+        lines = fact_ingest.fact_line_stream(spark, items, headers, *members)
+        fact_ingest.start_fact_ingest(lines, sink, ckpt).awaitTermination()
+        return fact_ingest.read_fact_sink(spark, sink), lines
+
+    stored, _ = run()
+    assert stored.count() == 60
+    # One month's lines lie in one file, however many tasks joined them, and no state store holds them.
+    assert len(stored.inputFiles()) == 1 and not os.path.exists(os.path.join(ckpt, "state"))
+    _write(spark, [header(o) for o in orders], schemas.ORDER_HEADERS, headers)
+    _write(spark, [item(o, n) for o in orders for n in (1, None)], schemas.ORDER_ITEMS, items)
+    stored, lines = run()
+    assert stored.count() == 80 and stored.select("order_id", "order_item_id").distinct().count() == 80
+    # A batch that runs again after a stop adds nothing.
+    again = spark.read.schema(schemas.ORDER_ITEMS).parquet(items).select(
+        *fact_ingest.LINE_COLUMNS, *(F.lit(None).cast("string").alias(c) for c in ("customer_id", "order_status")),
+        F.lit(None).cast("timestamp_ntz").alias("purchase_time"), F.lit(False).alias("is_order"))
+    fact_ingest.ingest_batch(lines, again, 1, sink, f"{ckpt}/received")
+    assert fact_ingest.read_fact_sink(spark, sink).count() == 80
