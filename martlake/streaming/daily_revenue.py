@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.operators.views import daily_sales
+from martlake.streaming.fact_ingest import read_fact_sink
 
 
 def refresh_days(spark: SparkSession, touched: DataFrame, fact_path: str, daily_path: str) -> None:
@@ -28,7 +29,7 @@ def refresh_days(spark: SparkSession, touched: DataFrame, fact_path: str, daily_
         return
     months = sorted({d.strftime("%Y-%m") for d in days})
     fact = (
-        spark.read.parquet(fact_path)
+        read_fact_sink(spark, fact_path)
         .where(F.col("purchase_month").isin(months))
         .where(F.to_date("purchase_time").isin(days))
     )

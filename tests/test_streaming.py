@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from martlake import schemas
+from martlake.plans.tables import append
 from martlake.streaming import daily_revenue, fact_ingest
 
 
@@ -81,3 +82,17 @@ def test_batches_write_few_files_and_count_once(spark, tmp_path):
         F.lit(None).cast("timestamp_ntz").alias("purchase_time"), F.lit(False).alias("is_order"))
     fact_ingest.ingest_batch(lines, again, 1, sink, f"{ckpt}/received")
     assert fact_ingest.read_fact_sink(spark, sink).count() == 80
+
+
+def test_daily_totals_leave_out_a_stopped_batch(spark, tmp_path):
+    base = str(tmp_path)
+    sink, daily_path = os.path.join(base, "fact"), os.path.join(base, "daily")
+    # Made-up ids and amounts for the test.
+    rows = spark.sql("""SELECT 'o1' AS order_id, 1 AS order_item_id, 'c1' AS customer_id, 11.00BD AS total_value,
+        TIMESTAMP_NTZ '2024-01-02 10:00:00' AS purchase_time, '2024-01' AS purchase_month""")
+    stored = append(spark, rows, sink, "batch-0-whole", partition_by=["purchase_month"])
+    # The files that a batch left when it was stopped before its commit mark.
+    rows.withColumn("order_id", F.lit("o2")).write.partitionBy("purchase_month").parquet(f"{sink}/load_id=batch-1-stopped")
+    daily_revenue.start_daily_revenue(spark, sink, stored.schema, daily_path, os.path.join(base, "ckpt")).awaitTermination()
+    assert [(r["total_orders"], r["total_revenue"]) for r in daily_revenue.read_daily(spark, daily_path).collect()] == [
+        (1, Decimal("11.00"))]
