@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from martlake.operators import fact as factmod
 from martlake.operators import quality, warehouse
+from martlake.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, row_count_at_most
 from martlake.operators.keys import assign_keys
 from martlake import schemas
 from martlake.plans.tables import (
@@ -93,7 +94,10 @@ def with_held_lines(spark: SparkSession, raw: RawTables, wh: str) -> RawTables:
     if held is None:
         return raw
     sent = raw["order_items"].select(*factmod.LINE_COLUMNS)
-    waiting = held.select(*factmod.LINE_COLUMNS).join(sent.select(*factmod.LINE_KEY), factmod.LINE_KEY, "left_anti")
+    # Few lines are held as a rule, so those sent again are found first, without shuffling all that are sent.
+    again = sent.select(*factmod.LINE_KEY).join(
+        broadcast_if_small(held.select(*factmod.LINE_KEY)), factmod.LINE_KEY, "left_semi")
+    waiting = held.select(*factmod.LINE_COLUMNS).join(again, factmod.LINE_KEY, "left_anti")
     return RawTables({**raw.frames, "order_items": sent.unionByName(waiting)}, raw.missing)
 
 
@@ -139,15 +143,25 @@ def run_concurrently(*steps) -> None:
             future.result()
 
 
+def unstored_members(spark: SparkSession, sent: DataFrame, path: str, key: str) -> DataFrame:
+    """The rows of ``sent`` whose id a dimension lacks. Only ids are shuffled to find them, unless very many are new."""
+    stored = read_table(spark, path)
+    if stored is None:
+        return sent
+    new = written(sent.select(F.col(key).alias("__new")).distinct().join(stored, F.col("__new") == stored[key], "left_anti"))
+    return sent.join(broadcast_if_small(new), F.col(key).eqNullSafe(F.col("__new")), "left_semi")
+
+
 def load_dimension(spark: SparkSession, raw: RawTables, wh: str, name: str, load_id: str) -> DataFrame:
     """Insert the new members of ``dim_customer``, ``dim_product`` or ``dim_seller``; returns all stored ones."""
-    build = {
-        "dim_customer": lambda: warehouse.customer_dimension_rows(raw["customers"], raw["state_regions"]),
-        "dim_product": lambda: warehouse.product_dimension_rows(raw["products"], raw["category_labels"]),
-        "dim_seller": lambda: warehouse.seller_dimension_rows(raw["sellers"], raw["state_regions"]),
+    build, lookup = {
+        "dim_customer": (warehouse.customer_dimension_rows, "state_regions"),
+        "dim_product": (warehouse.product_dimension_rows, "category_labels"),
+        "dim_seller": (warehouse.seller_dimension_rows, "state_regions"),
     }[name]
     path, member = table_path(wh, name), name.removeprefix("dim_")
-    insert_new_members(spark, _conformed(build(), name), path, [f"{member}_id"], f"{member}_key", load_id)
+    rows = build(unstored_members(spark, raw[f"{member}s"], path, f"{member}_id"), raw[lookup])
+    append_numbered(spark, _conformed(rows, name), path, [f"{member}_id"], f"{member}_key", load_id)
     return read_table(spark, path)
 
 
@@ -250,6 +264,20 @@ def received_rows(spark: SparkSession, raw: RawTables, wh: str) -> DataFrame:
     }).drop("__least", "__most", "__held", "__items")
 
 
+def without_stored_values(received: DataFrame) -> DataFrame:
+    """``received_rows`` without what the fact table holds already: stored lines keep their customer and times.
+
+    Those of an order that may differ also keep its id.
+    """
+    is_wanted = F.col("place") != "stored"
+    return received.withColumns({
+        "order_id": F.when(is_wanted | F.col("may_differ"), F.col("order_id")),
+        **{c: F.when(is_wanted, F.col(c)) for c in (
+            "product_id", "seller_id", "price", "freight_value", "total_value", "customer_key", "product_key",
+            "seller_key", "location_key")},
+    })
+
+
 def conformed_fact(rows: DataFrame) -> DataFrame:
     """Fact rows in the shape of the stored table, without their own key."""
     shaped = rows.select(
@@ -301,19 +329,25 @@ def correct_orders(spark: SparkSession, fact: DataFrame, wh: str, load_id: str)
     if stored is None:
         return
     month = F.coalesce(F.date_format("purchase_time", "yyyy-MM"), F.lit("unknown")).alias("purchase_month")
-    sent = fact.select("order_id", month, "purchase_time", *ORDER_STATE).distinct()
+    sent = written(fact.select("order_id", month, "purchase_time", *ORDER_STATE).distinct())
     # One value per month, so the stored table is read for the export's months only.
     months = [r[0] for r in sent.select("purchase_month").distinct().collect()]
+    if not months:
+        return
     known = stored.where(F.col("purchase_month").isin(months)).select(
-        "order_id", "purchase_month", F.struct(*ORDER_STATE).alias("old")).distinct()
-    changed = sent.join(known, ["order_id", "purchase_month"]).where(~F.struct(*ORDER_STATE).eqNullSafe(F.col("old")))
-    changed = written(warehouse.fact_rows(changed.drop("old"), None).withColumn(
+        "order_id", "purchase_month", F.struct(*ORDER_STATE).alias("old"))
+    changed = known.join(broadcast_if_small(sent), ["order_id", "purchase_month"]).where(
+        ~F.struct(*ORDER_STATE).eqNullSafe(F.col("old"))).select(*sent.columns).distinct()
+    changed = written(warehouse.fact_rows(changed, None).withColumn(
         "processing_time_hours", F.floor("processing_hours").cast("int")))
     months = [r[0] for r in changed.select("purchase_month").distinct().collect()]
     if not months:
         return
     new = changed.select("order_id", F.struct(*ORDER_STATE, *DERIVED_STATE).alias("new"))
-    rows = stored.where(F.col("purchase_month").isin(months)).join(new, "order_id", "left")
+    stored = stored.where(F.col("purchase_month").isin(months))
+    # Stored rows are wide, so they stay where they lie unless very many orders have changed.
+    is_small = row_count_at_most(changed, DEFAULT_BROADCAST_ROWS)
+    rows = stored.join(F.broadcast(new) if is_small else new, "order_id", "left")
     is_changed = F.col("new").isNotNull()
     rows = rows.withColumns({
         **{c: F.when(is_changed, F.col(f"new.{c}")).otherwise(F.col(c)) for c in ORDER_STATE + DERIVED_STATE},
@@ -321,7 +355,8 @@ def correct_orders(spark: SparkSession, fact: DataFrame, wh: str, load_id: str)
         "added_by": F.coalesce("added_by", "load_id"),
         "corrected_by": F.when(is_changed, F.lit(load_id)).otherwise(F.col("corrected_by")),
     }).drop("new")
-    append(spark, rows, path, new_load_id(), partition_by=["purchase_month"], replaced=months)
+    append(spark, rows, path, new_load_id(), partition_by=["purchase_month"], replaced=months,
+           count_in_files=stored.count() if is_small else None)
 
 
 REQUIRED = ["customers", "products", "sellers", "order_headers", "order_items", "state_regions", "category_labels"]
@@ -361,7 +396,8 @@ def run_etl(
         _check_exports(spark, source, fmt, raw)
         load_dimensions(spark, raw, wh, load_id)
         # Calendar, fact, held lines and report all read the lines; they are joined once.
-        received = written(received_rows(spark, with_held_lines(spark, raw, wh), wh), partition_by="place")
+        received = written(without_stored_values(received_rows(spark, with_held_lines(spark, raw, wh), wh)),
+                           partition_by="place")
         fact, lacking = received.where("place != 'lacking'"), written(only_lacking(received.where("place = 'lacking'")))
         load_calendar(spark, fact, wh, load_id, calendar_start, calendar_end)
         correct_orders(spark, fact.where("may_differ"), wh, load_id)

@@ -12,6 +12,7 @@ Assumes a single writer per table.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -68,18 +69,27 @@ def read_newest(spark: SparkSession, path: str, prefix: str = "") -> DataFrame |
     return read_table(spark, path, finished[-1:]) if finished else None
 
 
+# Rows that one task sorts by partition value: few files per value, and little enough to need no disk.
+ROWS_PER_TASK = 500_000
+
+
 def append(spark: SparkSession, rows: DataFrame, path: str, load_id: str, last_key: int = 0,
-           partition_by: list[str] | None = None, replaced: list[str] | None = None) -> DataFrame:
+           partition_by: list[str] | None = None, replaced: list[str] | None = None,
+           count_in_files: int | None = None) -> DataFrame:
     """Write ``rows`` as one load of a table and mark it as finished; returns them as stored.
 
     With ``replaced``, the rows take the place of what these values of the partition column held
-    before; they count as no added rows.
+    before; they count as no added rows. ``count_in_files`` is the number of rows that are read
+    straight from files: every task then writes its own by partition value, and none are shuffled.
     """
     stamped = rows.drop("load_id").withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
     target = f"{path}/load_id={load_id}"
     # Ids of random digits, which fill most of these tables, take half the space of the default codec.
     codec = {"compression": "zstd"}
-    if partition_by:
+    if partition_by and count_in_files is not None:
+        tasks = max(1, math.ceil(count_in_files / ROWS_PER_TASK))
+        stamped.coalesce(tasks).write.options(**codec).partitionBy(*partition_by).parquet(target)
+    elif partition_by:
         # Adaptive rebalancing before a partitioned write: few files per partition value,
         # while a very large value (a busy month) is still split across several tasks.
         stamped.hint("rebalance", *partition_by).write.options(**codec).partitionBy(*partition_by).parquet(target)
@@ -156,7 +166,7 @@ def append_numbered(
         if order == "__order":
             new = new.withColumn("__order", F.to_json(F.struct(*key_order)))
         new = assign_keys(new, order, key_column, start_after=start).drop("__order")
-    return append(spark, new, path, load_id, start + count, partition_by)
+    return append(spark, new, path, load_id, start + count, partition_by, count_in_files=count)
 
 
 def overwrite_snapshot(df: DataFrame, path: str, snapshot: str) -> str:
